@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after proving its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for broadcasting a lookup side.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it as is.
+
+    The count is a cheap aggregate over the (usually filtered, column-pruned) side; when
+    the side is too large the join falls back to a shuffle join chosen by Spark, with
+    adaptive execution handling skew.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
