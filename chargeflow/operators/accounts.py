@@ -62,7 +62,6 @@ def resolve_accounts(df: DataFrame, accounts: DataFrame, max_rows: int = DEFAULT
         F.col("account_id").alias("__account_id"),
         F.col("sub_account_id").alias("__sub_account_id"),
     )
-    lookup = bounded_broadcast(lookup, max_rows)
     cond = None
     for k in LOOKUP_KEYS:
         c = df[k] == lookup[f"__{k}"]

@@ -1,20 +1,28 @@
-"""Join helpers that broadcast a side only after proving its size."""
+"""Broadcast decisions.
+
+Fixed-size reference lookups (code sets, attributes, the calendar, the run log) are
+joined without hints: Spark's planner broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans on the
+measured size, with a shuffle join beyond either bound. Sides cut from large tables by
+a run window carry the whole table's size estimate, so for those the size is proven by
+counting (``bounded_broadcast``) before they are broadcast.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default row bound for broadcasting a lookup side.
+# Default row bound for broadcasting a counted side.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it as is.
 
-    The count is a cheap aggregate over the (usually filtered, column-pruned) side; when
-    the side is too large the join falls back to a shuffle join chosen by Spark, with
-    adaptive execution handling skew.
+    The count is one aggregate over the (filtered, column-pruned) side; when the side is
+    too large the join falls back to a shuffle join, with adaptive execution handling
+    skew.
     """
     if df.count() <= max_rows:
         return F.broadcast(df)

@@ -42,7 +42,7 @@ def with_rounded_amount(df: DataFrame, code_sets: DataFrame, exact_col: str = "e
                         out_col: str = "amount", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Round ``exact_col`` half away from zero to ``min(2, currency scale)`` places (2 when
     the currency is unknown or null) into ``out_col``; the price is not rounded."""
-    places = bounded_broadcast(currency_places(code_sets), max_rows)
+    places = currency_places(code_sets)
     out = df.join(places, df["currency"] == places["__currency"], "left")
     return out.withColumn(out_col, round_half_up(exact_col, F.coalesce("__places", F.lit(2)))).drop(
         "__currency", "__places")

@@ -64,7 +64,7 @@ def publish_lines(lines: DataFrame, ctx: RunContext) -> DataFrame:
 def publish_charge_traits(items: DataFrame, product_attrs: DataFrame,
                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """A ``NON_ZERO`` trait, dated at the accrual day, per item of a flagged product."""
-    flagged = bounded_broadcast(non_zero_products(product_attrs), max_rows)
+    flagged = non_zero_products(product_attrs)
     hits = items.join(flagged, items["product_id"] == flagged["__product"], "left_semi")
     day = day_of("accrued_at")
     return hits.select(

@@ -43,7 +43,7 @@ def with_membership(df: DataFrame, column: str, code_sets: DataFrame, code_set:
 
     Case-sensitive; a null value is never a member.
     """
-    codes = bounded_broadcast(codes_of(code_sets, code_set).withColumn("__hit", F.lit(True)), max_rows)
+    codes = codes_of(code_sets, code_set).withColumn("__hit", F.lit(True))
     out = df.join(codes, df[column] == codes["__code"], "left")
     return out.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__code", "__hit")
 
@@ -71,7 +71,7 @@ def legal_entities(division_attrs: DataFrame) -> DataFrame:
 def with_legal_entity(charges: DataFrame, division_attrs: DataFrame,
                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Attach each charge's legal counterparty (``lcp``) from its division's attributes."""
-    entities = bounded_broadcast(legal_entities(division_attrs), max_rows)
+    entities = legal_entities(division_attrs)
     return charges.join(entities, charges["division"] == entities["__division"], "left").drop("__division")
 
 
@@ -89,7 +89,7 @@ def product_classes(product_attrs: DataFrame) -> DataFrame:
 def with_product_class(items: DataFrame, product_attrs: DataFrame,
                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``product_class``: the product's class, or ``NONE``. Each item stays once."""
-    classes = bounded_broadcast(product_classes(product_attrs), max_rows)
+    classes = product_classes(product_attrs)
     out = items.join(classes, items["product_id"] == classes["__product"], "left")
     return out.withColumn("product_class", F.coalesce(F.col("__class"), F.lit(NO_CLASS))).drop(
         "__product", "__class"

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.operators.joins import bounded_broadcast
 
 COMPLETED = "COMPLETED"
 STARTED = "STARTED"
@@ -44,8 +43,7 @@ def latest_completed_run(runs: DataFrame) -> DataFrame:
         .groupBy("batch_code", "attempt")
         .agg(F.max("created_at").alias("start_time"))
     )
-    return newest.join(F.broadcast(starts.join(newest.select("batch_code", "attempt"), ["batch_code", "attempt"], "left_semi")),
-                       ["batch_code", "attempt"], "left").select(
+    return newest.join(starts, ["batch_code", "attempt"], "left").select(
         "batch_code",
         "attempt",
         F.col("watermark_low").alias("low"),
@@ -72,13 +70,11 @@ def committed_rows(
     runs: DataFrame,
     batch_col: str = "batch_code",
     attempt_col: str = "batch_attempt",
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``df`` written by their batch's committed attempt; repeats are kept."""
     keys = committed_attempts(runs).select(
         F.col("batch_code").alias("__batch"), F.col("attempt").alias("__attempt")
     )
-    keys = bounded_broadcast(keys, max_rows) if max_rows else F.broadcast(keys)
     cond = (df[batch_col] == keys["__batch"]) & (df[attempt_col] == keys["__attempt"])
     return df.join(keys, cond, "left_semi")
 
@@ -96,7 +92,7 @@ def visible_subscriptions(subscriptions: DataFrame, runs: DataFrame) -> DataFram
         F.col("batch_code").alias("__batch"), F.col("attempt").alias("__attempt"),
         F.col("created_at").alias("__ilm"),
     )
-    keys = F.broadcast(committed.unionByName(started))
+    keys = committed.unionByName(started)
     cond = (
         (subscriptions["batch_code"] == keys["__batch"])
         & (subscriptions["batch_attempt"] == keys["__attempt"])

@@ -43,7 +43,7 @@ def current_cutoffs(cutoffs: DataFrame, runs: DataFrame) -> DataFrame:
         & (cutoffs["attempt"] == run["__attempt"])
         & (cutoffs["ingested_at"] == run["__started"])
     )
-    return cutoffs.join(F.broadcast(run), cond, "left_semi").select("source_id", "frequency", "cutoff")
+    return cutoffs.join(run, cond, "left_semi").select("source_id", "frequency", "cutoff")
 
 
 def last_cutoffs(cutoffs: DataFrame) -> DataFrame:
@@ -65,8 +65,7 @@ def subscription_schedule(subscriptions: DataFrame, bill_calendar: DataFrame, cu
                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every active subscription paired with each window of its frequency and its last cutoff."""
     subs = _with_last_cutoff(subscriptions.filter(F.col("status") == ACTIVE), cutoffs)
-    windows = bounded_broadcast(calendar_windows(bill_calendar).withColumnRenamed("frequency", "__freq"),
-                                max_rows)
+    windows = calendar_windows(bill_calendar).withColumnRenamed("frequency", "__freq")
     out = subs.join(windows, subs["frequency"] == windows["__freq"], "inner")
     return out.select("subscription_id", "source_id", "frequency", "cutoff", "last_cutoff")
 
@@ -112,7 +111,6 @@ def due_occurrences(subscriptions: DataFrame, bill_calendar: DataFrame, cutoffs:
         .select(F.col("frequency").alias("__freq"), "cutoff",
                 F.trunc(F.to_date("cutoff"), "month").alias("__wbin"))
     )
-    windows = bounded_broadcast(windows, max_rows)
     after_lower = F.when(
         F.col("last_cutoff").isNotNull(), F.col("cutoff") > F.col("__lower")
     ).otherwise(F.col("cutoff") >= F.col("__lower"))

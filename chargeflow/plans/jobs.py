@@ -133,12 +133,12 @@ def validate_occurrences(spark: SparkSession, tables_dir: str, ctx: RunContext |
 
 def quarantine_incomplete(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Valid rows lacking a required field, as ignored errors."""
-    return _plan(spark, tables_dir, ctx).quarantined
+    return _plan(spark, tables_dir, ctx, bill_from_merged=False).quarantined
 
 
 def price_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Exact amounts of valid one-offs and occurrences."""
-    plan = _plan(spark, tables_dir, ctx)
+    """Exact amounts of valid one-offs and occurrences (prior subscriptions)."""
+    plan = _plan(spark, tables_dir, ctx, bill_from_merged=False)
     one_off = plan.one_off_validated.filter(F.col("outcome") == val.OK)
     occ = plan.occurrences_validated.filter(F.col("outcome") == val.OK)
     return prc.price_charges(one_off, occ)
@@ -159,8 +159,8 @@ def one_off_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
 
 
 def recurring_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Items of every priced subscription occurrence."""
-    plan = _plan(spark, tables_dir, ctx)
+    """Items of every priced subscription occurrence (prior subscriptions)."""
+    plan = _plan(spark, tables_dir, ctx, bill_from_merged=False)
     return itm.recurring_items(plan.occurrences_priced_all).select(*ITEM_COLUMNS)
 
 
@@ -293,19 +293,27 @@ def one_off_error_rows(spark: SparkSession, tables_dir: str, ctx: RunContext | N
 
 
 def recurring_error_rows(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Error rows of ignored messages and failed occurrences."""
-    return _plan(spark, tables_dir, ctx).recurring_error_rows()
+    """Error rows of ignored messages and failed occurrences (prior subscriptions)."""
+    return _plan(spark, tables_dir, ctx, bill_from_merged=False).recurring_error_rows()
 
 
 def run_metrics(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """The run's eight counts."""
-    return _plan(spark, tables_dir, ctx).run_metrics()
+    """The run's eight counts: items as billed from the merged subscriptions; occurrence
+    failures and cutoffs over the prior subscriptions, as their own queries define them."""
+    return _metrics(spark, tables_dir, ctx)
+
+
+def _metrics(spark: SparkSession, tables_dir: str, ctx: RunContext | None) -> DataFrame:
+    merged = _plan(spark, tables_dir, ctx)
+    prior = _plan(spark, tables_dir, ctx, bill_from_merged=False)
+    return met.run_metrics(
+        merged.latest_subscriptions, merged.audited_subscriptions, merged.one_off_error_rows(True),
+        prior.recurring_error_rows(True), merged.bill_items, prior.advanced_cutoffs, merged.ctx)
 
 
 def failure_gate(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Whether the run's share of first failures breaches the threshold."""
-    plan = _plan(spark, tables_dir, ctx)
-    return met.failure_gate(plan.run_metrics(), plan.ctx)
+    return met.failure_gate(_metrics(spark, tables_dir, ctx), ctx or SAMPLE_RUN)
 
 
 # -- runs that store outputs ----------------------------------------------------------
@@ -336,3 +344,264 @@ def bill_recurring_charges(spark: SparkSession, tables_dir: str, ctx: RunContext
     plan = _plan(spark, tables_dir, ctx)
     plan.execute(_store(spark, store, "run"))
     return plan.recurring_items.select(*ITEM_COLUMNS)
+
+
+def _stored(store: Warehouse, table: str, ctx: RunContext) -> DataFrame:
+    df = store.read(table)
+    return df.filter((F.col("batch_code") == ctx.batch_code) & (F.col("attempt") == ctx.attempt))
+
+
+def audit_subscriptions(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                        store: Warehouse | None = None) -> DataFrame:
+    """Append every valid message of the run to the audit table; the rows stored."""
+    plan = _plan(spark, tables_dir, ctx)
+    store = _store(spark, store, "audit")
+    store.write(plan.audited_subscriptions, "subscription_audit")
+    return _stored(store, "subscription_audit", plan.ctx).select(*SUBSCRIPTION_COLUMNS)
+
+
+def _write_snapshot(plan: BatchPlan, store: Warehouse) -> DataFrame:
+    ctx = plan.ctx
+    store.write(plan.merged_subscriptions.withColumns({
+        "snapshot_batch": F.lit(ctx.batch_code), "snapshot_attempt": F.lit(ctx.attempt)}), "subscriptions")
+    snaps = store.read("subscriptions")
+    return snaps.filter((F.col("snapshot_batch") == ctx.batch_code)
+                        & (F.col("snapshot_attempt") == ctx.attempt)).select(*SUBSCRIPTION_COLUMNS)
+
+
+def merge_subscriptions(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                        store: Warehouse | None = None) -> DataFrame:
+    """Upsert the latest valid message per source id; the new snapshot as stored."""
+    plan = _plan(spark, tables_dir, ctx)
+    return _write_snapshot(plan, _store(spark, store, "subscriptions"))
+
+
+def maintain_subscriptions(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                           store: Warehouse | None = None) -> DataFrame:
+    """Audit every valid message, store failed messages as errors, write the new snapshot."""
+    plan = _plan(spark, tables_dir, ctx)
+    store = _store(spark, store, "subscriptions")
+    store.write(plan.audited_subscriptions, "subscription_audit")
+    ignored = plan.message_payloads.filter(F.col("outcome") == val.IGNORED)
+    empty_occ = plan.occurrences_validated.limit(0)
+    store.write(err.recurring_error_rows(ignored, empty_occ, plan.ctx), "recurring_errors")
+    return _write_snapshot(plan, store)
+
+
+def write_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                store: Warehouse | None = None) -> DataFrame:
+    """Run the batch; counts of the items and lines it stored."""
+    result = execute_run(spark, tables_dir, ctx, store)
+    items = result.table("items").select(F.lit("items").alias("t"))
+    lines = result.table("lines").select(F.lit("lines").alias("t"))
+    return items.unionByName(lines).agg(
+        F.count_if(F.col("t") == "items").cast("bigint").alias("items"),
+        F.count_if(F.col("t") == "lines").cast("bigint").alias("lines"))
+
+
+def write_errors(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                 store: Warehouse | None = None) -> DataFrame:
+    """Run the batch (occurrences of the prior subscriptions); counts of the one-off and
+    recurring error rows it appended."""
+    result = execute_run(spark, tables_dir, ctx, store, bill_from_merged=False)
+    a = result.table("one_off_errors").select(F.lit("one_off").alias("t"))
+    b = result.table("recurring_errors").select(F.lit("recurring").alias("t"))
+    return a.unionByName(b).agg(
+        F.count_if(F.col("t") == "one_off").cast("bigint").alias("one_off"),
+        F.count_if(F.col("t") == "recurring").cast("bigint").alias("recurring"))
+
+
+def write_cutoffs(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                  store: Warehouse | None = None) -> DataFrame:
+    """Store the advanced cutoff snapshot under this run; the rows stored."""
+    plan = _plan(spark, tables_dir, ctx, bill_from_merged=False)
+    c = plan.ctx
+    store = _store(spark, store, "cutoffs")
+    store.write(plan.advanced_cutoffs.withColumns({
+        "batch_code": F.lit(c.batch_code), "attempt": F.lit(c.attempt),
+        "ingested_at": F.lit(c.started_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")}), "cutoffs")
+    return _stored(store, "cutoffs", c).select("source_id", "frequency", "cutoff", "batch_code", "attempt",
+                                               "ingested_at")
+
+
+def _published_query(table: str):
+    from chargeflow.plans import publishing
+
+    def job(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+            store: Warehouse | None = None) -> DataFrame:
+        result = execute_run(spark, tables_dir, ctx, store)
+        publishing.publish_run(result.store, result.ctx, Tables(spark, tables_dir).product_attrs, [table])
+        return publishing.published(result.store, table, result.ctx)
+    return job
+
+
+def publish_headers(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                    store: Warehouse | None = None) -> DataFrame:
+    """Run the batch and publish one header per stored item."""
+    return _published_query("published_headers")(spark, tables_dir, ctx, store)
+
+
+def publish_attributes(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                       store: Warehouse | None = None) -> DataFrame:
+    """Run the batch and publish the attributes of its one-off items."""
+    return _published_query("published_attributes")(spark, tables_dir, ctx, store)
+
+
+def publish_lines(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                  store: Warehouse | None = None) -> DataFrame:
+    """Run the batch and publish one line per stored line."""
+    return _published_query("published_lines")(spark, tables_dir, ctx, store)
+
+
+def publish_charge_traits(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                          store: Warehouse | None = None) -> DataFrame:
+    """Run the batch and publish the NON_ZERO traits of its items."""
+    return _published_query("published_charge_traits")(spark, tables_dir, ctx, store)
+
+
+def publish_line_traits(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                        store: Warehouse | None = None) -> DataFrame:
+    """Run the batch and publish the key/value traits of its lines."""
+    return _published_query("published_line_traits")(spark, tables_dir, ctx, store)
+
+
+def item_attributes(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                    store: Warehouse | None = None) -> DataFrame:
+    """Run the batch; each stored item's flags next to its line amount."""
+    from chargeflow.plans import publishing
+
+    result = execute_run(spark, tables_dir, ctx, store)
+    return pub.item_attributes(publishing.run_items(result.store, result.ctx),
+                               publishing.run_lines(result.store, result.ctx))
+
+
+def retry_failed_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                         store: Warehouse | None = None) -> DataFrame:
+    """Re-bill retried one-offs only; repeated failures are appended as new error rows."""
+    plan = _plan(spark, tables_dir, ctx, include_new=False)
+    store = _store(spark, store, "retry")
+    store.write(plan.one_off_error_rows(), "one_off_errors")
+    return plan.one_off_items.select(*ITEM_COLUMNS)
+
+
+def _table_counts(store: Warehouse, ctx: RunContext, tables: list[str]) -> DataFrame:
+    """Rows per stored table of one run, as one small aggregate over a tagged union."""
+    parts = None
+    for name in tables:
+        df = store.read(name)
+        if name == "subscriptions":
+            df = df.filter((F.col("snapshot_batch") == ctx.batch_code) & (F.col("snapshot_attempt") == ctx.attempt))
+        else:
+            df = df.filter((F.col("batch_code") == ctx.batch_code) & (F.col("attempt") == ctx.attempt))
+        tagged = df.select(F.lit(name).alias("table"))
+        parts = tagged if parts is None else parts.unionByName(tagged)
+    return parts.groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
+
+
+RUN_TABLES = ["subscription_audit", "subscriptions", "items", "lines", "one_off_errors", "recurring_errors",
+              "cutoffs"]
+
+
+def run_batch(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+              store: Warehouse | None = None) -> DataFrame:
+    """Run one billing batch end to end; rows stored per output table, plus the run's
+    final state from the run log."""
+    result = execute_run(spark, tables_dir, ctx, store)
+    counts = _table_counts(result.store, result.ctx, RUN_TABLES)
+    state = result.store.read("runs").filter(
+        (F.col("batch_code") == result.ctx.batch_code) & (F.col("attempt") == result.ctx.attempt)
+        & (F.col("state") != rn.STARTED)
+    ).select(F.concat(F.lit("run:"), F.col("state")).alias("table"), F.lit(1).cast("bigint").alias("rows"))
+    return counts.unionByName(state)
+
+
+def publish_completed_run(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                          store: Warehouse | None = None) -> DataFrame:
+    """Run the batch, then publish its five downstream tables once it committed; rows
+    written per published table."""
+    from chargeflow.plans import publishing
+
+    result = execute_run(spark, tables_dir, ctx, store)
+    if result.state != rn.COMPLETED:
+        raise RuntimeError(f"run {result.ctx.batch_code}/{result.ctx.attempt} did not complete: {result.state}")
+    publishing.publish_run(result.store, result.ctx, Tables(spark, tables_dir).product_attrs)
+    return _table_counts(result.store, result.ctx, publishing.PUBLISHED_TABLES)
+
+
+def committed_exports(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                      store: Warehouse | None = None) -> DataFrame:
+    """Run the batch (an interrupted first attempt, then a complete second one) and
+    export header, line and trait shapes over every committed run of the store."""
+    from chargeflow.plans import publishing
+
+    store = _store(spark, store, "exports")
+    first = ctx or SAMPLE_RUN
+    _plan(spark, tables_dir, first).execute(store, record_completion=False)
+    second = first.with_changes(attempt=first.attempt + 1)
+    _plan(spark, tables_dir, second).execute(store)
+    return publishing.committed_exports(store, Tables(spark, tables_dir).product_attrs, second.description,
+                                        second.broadcast_rows)
+
+
+def restart_failed_attempt(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                           store: Warehouse | None = None) -> DataFrame:
+    """Rerun a batch whose first attempt stopped before completing.
+
+    Attempt 1 writes its outputs but never records ``COMPLETED``; attempt 2 runs from
+    the same prior state. Readers go through the committed-attempt semi-join, so the
+    result, the visible items, holds attempt 2's rows only.
+    """
+    store = _store(spark, store, "restart")
+    first = ctx or SAMPLE_RUN
+    _plan(spark, tables_dir, first).execute(store, record_completion=False)
+    second = first.with_changes(attempt=first.attempt + 1)
+    _plan(spark, tables_dir, second).execute(store)
+    runs = Tables(spark, tables_dir).batch_history.unionByName(store.read("runs"))
+    return rn.committed_rows(store.read("items"), runs, "batch_code", "attempt")
+
+
+def run_sequence(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                 store: Warehouse | None = None, days: int = 3) -> DataFrame:
+    """Run ``days`` consecutive daily batches, each reading the state the previous one
+    stored (subscriptions, cutoffs, errors, run log); the metrics of each run as
+    recorded in the run log."""
+    store = _store(spark, store, "sequence")
+    tables = Tables(spark, tables_dir)
+    run_ctx = ctx or SAMPLE_RUN
+    codes = []
+    for day in range(days):
+        if day:
+            run_ctx = run_ctx.next_day(f"{(ctx or SAMPLE_RUN).batch_code[:-3]}{day + 1:03d}")
+        BatchPlan(RunInputs.from_store(tables, store), run_ctx).execute(store)
+        codes.append(run_ctx.batch_code)
+    log = store.read("runs").filter(F.col("state") == rn.COMPLETED)
+    schema = "subscriptions_merged bigint, audited bigint, recurring_failures bigint, one_off_failures bigint, " \
+             "items bigint, cutoffs bigint, first_failures bigint, ignored bigint"
+    parsed = log.withColumn("m", F.from_json("metadata", schema))
+    return parsed.select("batch_code", "attempt", F.col("watermark_low").alias("low"),
+                         F.col("watermark_high").alias("high"), "m.*")
+
+
+def backfill_cutoffs(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                     store: Warehouse | None = None) -> DataFrame:
+    """Run the batch, then rebuild cutoff state from its committed recurring items for
+    every source id the delivered cutoff snapshot lacks."""
+    result = execute_run(spark, tables_dir, ctx, store)
+    plan = _plan(spark, tables_dir, ctx)
+    runs = plan.inputs.runs.unionByName(result.store.read("runs"))
+    history = rn.committed_rows(result.store.read("items"), runs, "batch_code", "attempt")
+    return sch.backfill_cutoffs(history, plan.current_cutoffs, result.ctx)
+
+
+def ingest_staging(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """Load staged charges into the typed staging table partitioned by ingest day."""
+    from chargeflow.streaming.staged import ingest_staging_job
+
+    return ingest_staging_job(spark, tables_dir, store)
+
+
+def stream_staged_charges(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
+    """Keep the table of new work current by streaming the staged charge files."""
+    from chargeflow.streaming.staged import stream_staged_charges_job
+
+    return stream_staged_charges_job(spark, tables_dir, store)

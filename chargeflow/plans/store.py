@@ -86,6 +86,14 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
                                         ("char_value", S), *_RUN_PARTS), ["batch_code", "attempt"]),
     "published_line_traits": (_schema(("item_id", S), ("char_type", S), ("char_val", S), ("adhoc_char_val", S),
                                       *_RUN_PARTS), ["batch_code", "attempt"]),
+    "staging": (_schema(
+        ("txn_id", S), ("sub_account_type", S), ("status", S), ("ingested_at", TS), ("party_id", S),
+        ("division", S), ("currency", S), ("product_id", S), ("quantity", LONG), ("price", MONEY),
+        ("recurring_id", S), ("recurring_rate", MONEY), ("frequency", S), ("cancel_flag", S),
+        ("valid_from", TS), ("valid_to", TS), ("adhoc_flag", S), ("fast_payment_flag", S),
+        ("individual_flag", S), ("release_reserve_flag", S), ("release_waf_flag", S), ("case_id", S),
+        ("narrative", S), ("event_id", S), ("source_type", S), ("source_id", S), ("debt_date", TS),
+        ("retry_count", INT), ("first_failure", DATE), ("ingest_date", DATE)), ["ingest_date"]),
     "accounts": (_schema(("party_id", S), ("division", S), ("currency", S), ("sub_account_type", S),
                          ("bill_cycle", S), ("account_id", S), ("sub_account_id", S)), []),
 }

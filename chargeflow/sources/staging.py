@@ -153,7 +153,7 @@ def pending_backlog(staging: DataFrame, division_attrs: DataFrame, subscriptions
     from chargeflow.operators.reference import legal_entities
 
     charges = normalize_charges(staging, map_recurring_type=False).filter(F.col("status") == UPLOADED)
-    entities = bounded_broadcast(legal_entities(division_attrs), max_rows)
+    entities = legal_entities(division_attrs)
     with_lcp = charges.join(entities, charges["division"] == entities["__division"], "left").drop("__division")
     subs = subscriptions_raw.select(
         clean("source_id").alias("__source"), F.col("subscription_id")

@@ -41,8 +41,9 @@ _PAYLOAD = [
 
 def _renamed(df: DataFrame, pairs: list[tuple[str, str]]) -> list:
     types = {f.name: f.dataType for f in df.schema.fields}
+    # Run stamps are compared exactly with the run log, so they are not trimmed.
     return [
-        (clean(old) if isinstance(types[old], T.StringType) else F.col(old)).alias(new)
+        (clean(old) if isinstance(types[old], T.StringType) and old != "batch_code" else F.col(old)).alias(new)
         for old, new in pairs
     ]
 
