@@ -41,6 +41,12 @@ def run_metrics(latest: DataFrame, audited: DataFrame, one_off_errors: DataFrame
         .unionByName(tag_errors(one_off_errors, "one_off"))
         .unionByName(tag_errors(recurring_errors, "recurring"))
     )
+    return tagged_counts(rows)
+
+
+def tagged_counts(rows: DataFrame) -> DataFrame:
+    """The eight counts over rows tagged ``__m`` (merged, audited, items, cutoffs, one_off,
+    recurring) with ``__retry`` and ``__first`` for error rows."""
     m = F.col("__m")
     is_error = m.isin("one_off", "recurring")
     not_ignored = F.col("__retry") != IGNORED_RETRY_COUNT

@@ -14,7 +14,6 @@ import json
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -360,59 +359,105 @@ class BatchPlan:
         )
 
     # -- execution -----------------------------------------------------------------
+    def _cut(self, name: str) -> DataFrame:
+        """Replace frame ``name`` by a reliable checkpoint of it (in the shared checkpoint
+        folder): it is computed once, survives executor loss, and later frames plan
+        against a short lineage."""
+        df = getattr(self, name).checkpoint(eager=True)
+        self.__dict__[name] = df
+        return df
+
     def execute(self, store: Warehouse, record_completion: bool = True) -> "RunResult":
         """Run the batch into ``store`` and record it in the store's run log.
 
         Order: ``STARTED``; the audit trail; the subscription snapshot, read back to bill
         from; items and lines; both error tables; the cutoff snapshot; then ``COMPLETED``
         with the run's metrics (``FAILED`` instead when the failure gate is enforced and
-        breached). Frames with several sinks are persisted for the run and released
-        after; a lost executor only makes Spark recompute them, since every step is
-        deterministic.
+        breached). Frames with several sinks (validated messages, one-offs and
+        occurrences, the latest messages, the built items) are checkpointed to the
+        shared checkpoint folder: each is computed once, and what follows plans against
+        a short lineage.
         """
         ctx = self.ctx
         spark = self.inputs.staging.sparkSession
+        _ensure_checkpoint_dir(spark, store)
         _append_run(store, ctx, STARTED, None)
-        shared = [self.one_off_validated, self.messages_validated]
-        for df in shared:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write(self.audited_subscriptions, "subscription_audit")
-            store.write(
-                self.merged_subscriptions.withColumns({
-                    "snapshot_batch": F.lit(ctx.batch_code), "snapshot_attempt": F.lit(ctx.attempt)}),
-                "subscriptions",
-            )
-            snapshot = store.read("subscriptions").filter(
+        self._cut("messages_validated")
+        store.write(self.audited_subscriptions, "subscription_audit")
+        self._cut("latest_subscriptions")
+        store.write(
+            self.merged_subscriptions.withColumns({
+                "snapshot_batch": F.lit(ctx.batch_code), "snapshot_attempt": F.lit(ctx.attempt)}),
+            "subscriptions",
+        )
+        if self.bill_from_merged:
+            self.use_subscriptions(store.read("subscriptions").filter(
                 (F.col("snapshot_batch") == ctx.batch_code) & (F.col("snapshot_attempt") == ctx.attempt)
-            ).drop("snapshot_batch", "snapshot_attempt")
-            self.use_subscriptions(snapshot if self.bill_from_merged else self.inputs.subscriptions)
-            occurrences = self.occurrences_validated.persist(StorageLevel.MEMORY_AND_DISK)
-            shared.append(occurrences)
-            with_ids = self.items_with_ids.persist(StorageLevel.MEMORY_AND_DISK)
-            shared.append(with_ids)
-            store.write(items.stamp_outputs(with_ids, ctx), "items")
-            store.write(items.item_lines(with_ids).withColumns({
-                "quantity": F.coalesce(F.col("quantity"), F.lit(1).cast("bigint")),
-                "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
-                "ingested_at": ts(ctx.started_at), "archive_flag": F.lit("Y"),
-            }), "lines")
-            store.write(self.one_off_error_rows(), "one_off_errors")
-            store.write(self.recurring_error_rows(), "recurring_errors")
-            store.write(self.advanced_cutoffs.withColumns({
-                "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
-                "ingested_at": ts(ctx.started_at)}), "cutoffs")
-            counts = self.run_metrics()
-            row = counts.first().asDict()
-            gate = metrics.failure_gate(counts.sparkSession.createDataFrame([row], counts.schema), ctx).first()
-            row.update({"failure_percent": gate["failure_percent"], "breached": gate["breached"]})
-        finally:
-            for df in shared:
-                df.unpersist()
-        state = FAILED if (ctx.enforce_failure_gate and row["breached"]) else COMPLETED
+            ).drop("snapshot_batch", "snapshot_attempt"))
+        self._cut("one_off_validated")
+        self._cut("occurrences_validated")
+        built = self._cut("items_with_ids")
+        store.write(items.stamp_outputs(built, ctx), "items")
+        store.write(items.item_lines(built).withColumns({
+            "quantity": F.coalesce(F.col("quantity"), F.lit(1).cast("bigint")),
+            "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
+            "ingested_at": ts(ctx.started_at), "archive_flag": F.lit("Y"),
+        }), "lines")
+        store.write(self.one_off_error_rows(), "one_off_errors")
+        store.write(self.recurring_error_rows(), "recurring_errors")
+        handled = self.occurrences_validated.select("source_id", "frequency", "cutoff")
+        store.write(schedule.advance_cutoffs(self.current_cutoffs, handled).withColumns({
+            "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
+            "ingested_at": ts(ctx.started_at)}), "cutoffs")
+        row = stored_metrics(store, ctx, self.latest_subscriptions).first().asDict()
+        percent = _percent(row["first_failures"], row["items"])
+        breached = (percent is not None and percent > ctx.failure_percent) or (
+            ctx.failure_count is not None and row["first_failures"] > ctx.failure_count)
+        row.update({"failure_percent": percent, "breached": breached})
+        state = FAILED if (ctx.enforce_failure_gate and breached) else COMPLETED
         if record_completion:
             _append_run(store, ctx, state, json.dumps(row, default=str, sort_keys=True))
-        return RunResult(spark, store, ctx, row, state if record_completion else STARTED)
+        return RunResult(spark, store, ctx, row, state if record_completion else STARTED, built)
+
+
+def _percent(first: int, items_count: int) -> float | None:
+    total = first + items_count
+    return None if total == 0 else 100.0 * first / total
+
+
+def _ensure_checkpoint_dir(spark: SparkSession, store: Warehouse) -> None:
+    """Checkpoints go to the cluster's ``spark.checkpoint.dir``; only when that is unset
+    (a local session) they go beside the store."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(store.path("_checkpoints"))
+
+
+def stored_metrics(store: Warehouse, ctx: RunContext, latest: DataFrame) -> DataFrame:
+    """The eight run metrics, counted from what the run stored.
+
+    A stored error's first failure is the failing row's own, or D when it had none, so
+    "first failure" (none before, or D) is exactly ``first_failure = D``.
+    """
+    def part(table: str) -> DataFrame:
+        return store.read(table).filter((F.col("batch_code") == ctx.batch_code) & (F.col("attempt") == ctx.attempt))
+
+    d = F.lit(ctx.logical_date.strftime("%Y-%m-%d")).cast("date")
+
+    def tag(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.lit(name).alias("__m"), F.lit(None).cast("int").alias("__retry"),
+                         F.lit(False).alias("__first"))
+
+    def tag_errors(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.lit(name).alias("__m"), F.col("retry_count").alias("__retry"),
+                         F.coalesce(F.col("first_failure") == d, F.lit(False)).alias("__first"))
+
+    rows = (
+        tag(latest, "merged").unionByName(tag(part("subscription_audit"), "audited"))
+        .unionByName(tag(part("items"), "items")).unionByName(tag(part("cutoffs"), "cutoffs"))
+        .unionByName(tag_errors(part("one_off_errors"), "one_off"))
+        .unionByName(tag_errors(part("recurring_errors"), "recurring"))
+    )
+    return metrics.tagged_counts(rows)
 
 
 @dataclass
@@ -424,6 +469,7 @@ class RunResult:
     ctx: RunContext
     metrics: dict
     state: str
+    built_items: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         """This run's rows of a stored table."""

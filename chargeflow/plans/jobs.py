@@ -325,25 +325,18 @@ def execute_run(spark: SparkSession, tables_dir: str, ctx: RunContext | None = N
     return _plan(spark, tables_dir, ctx, **kw).execute(store)
 
 
-def _run_items(result: RunResult, kind: str | None = None) -> DataFrame:
-    """The run's stored items as built (before storage defaults), by kind."""
-    return result.store.read("items")
-
-
 def bill_one_off_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                          store: Warehouse | None = None) -> DataFrame:
     """Run the batch; the billable one-off items it stored, as built."""
-    plan = _plan(spark, tables_dir, ctx)
-    plan.execute(_store(spark, store, "run"))
-    return plan.one_off_items.select(*ITEM_COLUMNS)
+    result = execute_run(spark, tables_dir, ctx, store)
+    return result.built_items.filter(F.col("kind") == "one_off").select(*ITEM_COLUMNS)
 
 
 def bill_recurring_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                            store: Warehouse | None = None) -> DataFrame:
     """Run the batch; the billable subscription occurrences it stored, as built."""
-    plan = _plan(spark, tables_dir, ctx)
-    plan.execute(_store(spark, store, "run"))
-    return plan.recurring_items.select(*ITEM_COLUMNS)
+    result = execute_run(spark, tables_dir, ctx, store)
+    return result.built_items.filter(F.col("kind") == "occurrence").select(*ITEM_COLUMNS)
 
 
 def _stored(store: Warehouse, table: str, ctx: RunContext) -> DataFrame:
