@@ -191,17 +191,75 @@ WHERE s.status = 'ACTIVE' AND w.cutoff <= {d} AND CAST(CAST(s.valid_from AS DATE
                                                        CAST(CAST(s.valid_from AS DATE) AS TIMESTAMP))))"""
 
 
-CTES["due"] = _due("subs", D)
-CTES["catch_up_due"] = _due("subs", _ts(CATCH_UP_RUN.logical_date))
-CTES["pending_occurrences"] = f"SELECT {OCC_COLS} FROM due UNION ALL SELECT {OCC_COLS} FROM retry_occurrences"
-CTES["occurrences_resolved"] = """SELECT o.*, a.account_id, a.sub_account_id FROM pending_occurrences o
+MESSAGE_RULES = _errors(
+    (f"NOT {_membership('product_id', 'PRICEITEM')}",
+     _invalid("INVALID_PRODUCT_IDENTIFIER", "invalid productIdentifier", "product_id")),
+    (f"NOT {_membership('sub_account_type', 'SA_TYPE')}",
+     _invalid("INVALID_SUBACCOUNT_TYPE", "invalid subAccountType", "sub_account_type")),
+    (f"NOT {_membership('currency', 'CURRENCY')}", _invalid("INVALID_CURRENCY", "invalid currency", "currency")),
+    (f"NOT {_membership('frequency', 'BILL_PERIOD')}",
+     _invalid("INVALID_FREQUENCY_IDENTIFIER", "invalid frequencyIdentifier", "frequency")),
+    ("recurring_rate IS NULL", _err("NULL", "'Unexpected null field `PRICE`'")),
+    ("recurring_id IS NULL", _err("NULL", "'Unexpected null field `SOURCEID`'")),
+    ("lcp IS NULL", _err("NULL", "'Unexpected null field `LEGALCOUNTERPARTY`'")),
+)
+OPEN_END = """CASE WHEN month(valid_to) = 1 AND day(valid_to) = 1 AND hour(valid_to) = 0 AND minute(valid_to) = 0
+  AND second(valid_to) = 0 AND year(valid_to) % 100 = 0 AND year(valid_to) >= 2000
+  THEN TIMESTAMP '2100-01-01 00:00:00' ELSE valid_to END"""
+CTES["messages_validated"] = f"""SELECT *, {MESSAGE_RULES} AS errors FROM with_lcp WHERE recurring_id IS NOT NULL"""
+CTES["message_payloads"] = f"""SELECT CAST(NULL AS VARCHAR) AS subscription_id, txn_id, recurring_id AS source_id, product_id, lcp,
+  division, party_id, 'CHRG' AS sub_account_type, frequency, currency, recurring_rate AS price, quantity, valid_from,
+  vt AS valid_to,
+  CASE WHEN coalesce(valid_from > vt, false) OR coalesce(upper({_c('cancel_flag')}) = 'Y', false)
+       THEN 'INACTIVE' ELSE 'ACTIVE' END AS status,
+  {STARTED} AS created_at, {STARTED} AS updated_at, {BATCH} AS batch_code, {ATTEMPT} AS attempt,
+  CASE WHEN len(errors) > 0 THEN 'ignored' ELSE 'ok' END AS outcome, errors, first_failure,
+  CASE WHEN len(errors) = 0 THEN coalesce(CASE WHEN txn_id IS NULL THEN 'txn_id' END,
+    CASE WHEN product_id IS NULL THEN 'product_id' END, CASE WHEN lcp IS NULL THEN 'lcp' END,
+    CASE WHEN division IS NULL THEN 'division' END, CASE WHEN party_id IS NULL THEN 'party_id' END,
+    CASE WHEN recurring_id IS NULL THEN 'source_id' END, CASE WHEN valid_from IS NULL THEN 'valid_from' END,
+    CASE WHEN vt IS NULL THEN 'valid_to' END) END AS missing
+FROM (SELECT *, {OPEN_END} AS vt FROM messages_validated)"""
+CTES["audited"] = f"SELECT {SUB_COLS} FROM message_payloads WHERE outcome = 'ok' AND missing IS NULL"
+CTES["latest"] = f"""SELECT source_id, m.txn_id, m.subscription_id, m.product_id, m.lcp, m.division, m.party_id,
+  m.sub_account_type, m.frequency, m.currency, m.price, m.quantity, m.valid_from, m.valid_to, m.status, m.created_at,
+  m.updated_at, m.batch_code, m.attempt
+FROM (SELECT source_id, max({{'txn_id': txn_id, 'subscription_id': subscription_id, 'product_id': product_id,
+  'lcp': lcp, 'division': division, 'party_id': party_id, 'sub_account_type': sub_account_type,
+  'frequency': frequency, 'currency': currency, 'price': price, 'quantity': quantity, 'valid_from': valid_from,
+  'valid_to': valid_to, 'status': status, 'created_at': created_at, 'updated_at': updated_at,
+  'batch_code': batch_code, 'attempt': attempt}}) AS m FROM audited GROUP BY source_id)"""
+_UUID = "sha256(concat_ws('|', {b}, '{a}', l.source_id))".format(b=BATCH, a=ATTEMPT)
+CTES["merged"] = f"""SELECT s.subscription_id,
+  CASE WHEN l.source_id IS NULL THEN s.txn_id ELSE l.txn_id END AS txn_id, s.source_id, s.product_id, s.lcp,
+  s.division, s.party_id, s.sub_account_type, s.frequency, s.currency,
+  CASE WHEN l.source_id IS NULL THEN s.price ELSE l.price END AS price,
+  CASE WHEN l.source_id IS NULL THEN s.quantity ELSE l.quantity END AS quantity,
+  CASE WHEN l.source_id IS NULL THEN s.valid_from ELSE l.valid_from END AS valid_from,
+  CASE WHEN l.source_id IS NULL THEN s.valid_to ELSE l.valid_to END AS valid_to,
+  CASE WHEN l.source_id IS NULL THEN s.status ELSE l.status END AS status, s.created_at,
+  CASE WHEN l.source_id IS NULL THEN s.updated_at ELSE {STARTED} END AS updated_at, s.batch_code, s.attempt
+FROM subs s LEFT JOIN latest l ON s.source_id = l.source_id
+UNION ALL
+SELECT substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-' || substr(d, 13, 4) || '-' || substr(d, 17, 4) || '-'
+  || substr(d, 21, 12), txn_id, source_id, product_id, lcp, division, party_id, sub_account_type, frequency, currency,
+  price, quantity, valid_from, valid_to, status, {STARTED}, {STARTED}, {BATCH}, {ATTEMPT}
+FROM (SELECT l.*, {_UUID} AS d FROM latest l WHERE NOT EXISTS (SELECT 1 FROM subs s WHERE s.source_id = l.source_id))"""
+
+
+def _occurrence_chain(subs: str, sfx: str, d: str) -> None:
+    """The occurrence steps over subscription source ``subs``, as CTEs suffixed ``sfx``."""
+    CTES[f"due{sfx}"] = _due(subs, d)
+    CTES[f"pending_occurrences{sfx}"] = (
+        f"SELECT {OCC_COLS} FROM due{sfx} UNION ALL SELECT {OCC_COLS} FROM retry_occurrences")
+    CTES[f"occurrences_resolved{sfx}"] = f"""SELECT o.*, a.account_id, a.sub_account_id FROM pending_occurrences{sfx} o
 LEFT JOIN accounts a ON o.party_id = a.party_id AND o.currency = a.currency
   AND o.sub_account_type = a.sub_account_type AND o.division = a.division"""
-CTES["occurrences_validated"] = "SELECT *, " + _errors(
-    ("account_id IS NULL OR sub_account_id IS NULL", ACCOUNT_NOT_FOUND),
-    ("source_id IS NULL", _err("NULL", "'Unexpected null field `SOURCEID`'")),
-) + " AS errors FROM occurrences_resolved"
-CTES["occurrences_ok"] = """SELECT *, price * quantity AS exact_amount,
+    CTES[f"occurrences_validated{sfx}"] = "SELECT *, " + _errors(
+        ("account_id IS NULL OR sub_account_id IS NULL", ACCOUNT_NOT_FOUND),
+        ("source_id IS NULL", _err("NULL", "'Unexpected null field `SOURCEID`'")),
+    ) + f" AS errors FROM occurrences_resolved{sfx}"
+    CTES[f"occurrences_ok{sfx}"] = f"""SELECT *, price * quantity AS exact_amount,
   coalesce(CASE WHEN txn_id IS NULL THEN 'txn_id' END, CASE WHEN party_id IS NULL THEN 'party_id' END,
     CASE WHEN lcp IS NULL THEN 'lcp' END, CASE WHEN division IS NULL THEN 'division' END,
     CASE WHEN sub_account_type IS NULL THEN 'sub_account_type' END,
@@ -209,9 +267,9 @@ CTES["occurrences_ok"] = """SELECT *, price * quantity AS exact_amount,
     CASE WHEN currency IS NULL THEN 'currency' END, CASE WHEN status IS NULL THEN 'status' END,
     CASE WHEN product_id IS NULL THEN 'product_id' END,
     CASE WHEN price IS NULL THEN 'price' END, CASE WHEN quantity IS NULL THEN 'quantity' END) AS missing
-FROM occurrences_validated WHERE len(errors) = 0"""
-CTES["recurring_items_all"] = """SELECT txn_id, party_id, lcp, division, sub_account_type, account_id, sub_account_id, currency,
-  status, product_id, coalesce(c.class, 'NONE') AS product_class, quantity,
+FROM occurrences_validated{sfx} WHERE len(errors) = 0"""
+    CTES[f"recurring_items_all{sfx}"] = f"""SELECT txn_id, party_id, lcp, division, sub_account_type, account_id,
+  sub_account_id, currency, status, product_id, coalesce(c.class, 'NONE') AS product_class, quantity,
   CASE WHEN coalesce(p.places, 2) = 0 THEN CAST(round(o.exact_amount, 0) AS DECIMAL(22,2))
     WHEN coalesce(p.places, 2) = 1 THEN CAST(round(o.exact_amount, 1) AS DECIMAL(22,2))
     ELSE CAST(round(o.exact_amount, 2) AS DECIMAL(22,2)) END AS amount,
@@ -219,7 +277,13 @@ CTES["recurring_items_all"] = """SELECT txn_id, party_id, lcp, division, sub_acc
   'N' AS release_waf_flag, 'N' AS narrative, CAST(NULL AS VARCHAR) AS case_id, 'N' AS case_flag,
   CAST(NULL AS TIMESTAMP) AS debt_date, 'REC_CHG' AS source_type, source_id, CAST(NULL AS VARCHAR) AS event_id,
   frequency, cutoff, cutoff AS accrued_at, '###' AS hash_string, missing, o.price AS unit_price
-FROM occurrences_ok o LEFT JOIN places p ON o.currency = p.place_currency LEFT JOIN classes c ON o.product_id = c.product"""
+FROM occurrences_ok{sfx} o LEFT JOIN places p ON o.currency = p.place_currency
+LEFT JOIN classes c ON o.product_id = c.product"""
+
+
+CTES["catch_up_due"] = _due("subs", _ts(CATCH_UP_RUN.logical_date))
+_occurrence_chain("subs", "", D)
+_occurrence_chain("merged", "_m", D)
 
 # Dependency order of the common table expressions.
 ORDER = list(CTES)
@@ -298,9 +362,6 @@ VALIDATE_OCCURRENCES_SQL = _sql("""SELECT subscription_id, source_id, cutoff, ac
                                 "occurrences_validated")
 ONE_OFF_ITEMS_SQL = _sql(f"SELECT {ITEM_COLS} FROM one_off_items_all", "one_off_items_all")
 RECURRING_ITEMS_SQL = _sql(f"SELECT {ITEM_COLS} FROM recurring_items_all", "recurring_items_all")
-BILL_ITEMS_SQL = _sql(f"""SELECT {ITEM_COLS} FROM one_off_items_all WHERE missing IS NULL
-UNION ALL SELECT {ITEM_COLS} FROM recurring_items_all WHERE missing IS NULL""",
-                      "one_off_items_all", "recurring_items_all")
 GROUPING_KEYS_SQL = _sql(f"""SELECT txn_id, hash_string,
   CASE WHEN coalesce(adhoc_flag, 'N') = 'N' AND coalesce({_c('narrative')}, 'N') = 'N'
         AND coalesce(release_reserve_flag, 'N') = 'N' AND coalesce(release_waf_flag, 'N') = 'N'
@@ -322,3 +383,64 @@ WHERE {_c('a.status')} = 'ACTIVE' AND {_c('s.status')} = 'ACTIVE'
   AND {_c('s.sub_acct_type')} IN ('CHRG', 'FUND', 'CHBK', 'CRWD')
   AND (s.valid_to IS NULL OR s.valid_to > {AS_OF})
 GROUP BY ALL"""
+
+VALIDATE_SUBSCRIPTIONS_SQL = _sql("""SELECT txn_id, sub_account_type, errors,
+  CASE WHEN len(errors) > 0 THEN 'ignored' ELSE 'ok' END AS outcome, recurring_id AS source_id
+FROM messages_validated""", "messages_validated")
+TO_SUBSCRIPTIONS_SQL = _sql(f"SELECT {SUB_COLS} FROM message_payloads WHERE outcome = 'ok'", "message_payloads")
+LATEST_SUBSCRIPTIONS_SQL = _sql(f"""SELECT {SUB_COLS} FROM (SELECT source_id, m.* FROM (
+  SELECT source_id, max({{'txn_id': txn_id, 'subscription_id': subscription_id, 'product_id': product_id,
+  'lcp': lcp, 'division': division, 'party_id': party_id, 'sub_account_type': sub_account_type,
+  'frequency': frequency, 'currency': currency, 'price': price, 'quantity': quantity, 'valid_from': valid_from,
+  'valid_to': valid_to, 'status': status, 'created_at': created_at, 'updated_at': updated_at,
+  'batch_code': batch_code, 'attempt': attempt}}) AS m
+  FROM message_payloads WHERE outcome = 'ok' GROUP BY source_id))""", "message_payloads")
+MERGE_SUBSCRIPTIONS_SQL = _sql("SELECT * FROM merged", "merged")
+AUDIT_SUBSCRIPTIONS_SQL = _sql("SELECT * FROM audited", "audited")
+ROUTE_OUTCOMES_SQL = _sql("""SELECT txn_id, sub_account_type, errors, outcome,
+  CASE WHEN len(errors) = 0 THEN 'ok' ELSE 'failed' END AS side FROM one_off_validated""", "one_off_validated")
+ONE_OFF_ERROR_ROWS_SQL = _sql(f"""SELECT txn_id, party_id, sub_account_type,
+  CASE WHEN outcome = 'ignored' THEN 999 ELSE retry_count + 1 END AS retry_count,
+  array_to_string(list_transform(errors, lambda e: e.code), chr(10)) AS code,
+  array_to_string(list_transform(errors, lambda e: substr(e.message, 1, 2048)), chr(10)) AS reason,
+  coalesce(first_failure, {DDATE}) AS first_failure, {BATCH} AS batch_code, {ATTEMPT} AS attempt,
+  {STARTED} AS ingested_at
+FROM one_off_validated WHERE outcome IN ('ignored', 'retryable')
+UNION ALL
+SELECT txn_id, party_id, sub_account_type, 999, 'UNHANDLED_EXCEPTION', 'missing required field ' || missing,
+  coalesce(first_failure, {DDATE}), {BATCH}, {ATTEMPT}, {STARTED}
+FROM one_off_ok WHERE missing IS NOT NULL""", "one_off_validated", "one_off_ok")
+RECURRING_ERROR_ROWS_SQL = _sql(f"""SELECT subscription_id, txn_id, source_id, product_id, lcp, division, party_id,
+  sub_account_type, frequency, currency, price, quantity, valid_from, valid_to, 'INACTIVE' AS status,
+  CAST(NULL AS TIMESTAMP) AS cutoff, 999 AS retry_count, coalesce(first_failure, {DDATE}) AS first_failure,
+  array_to_string(list_transform(errors, lambda e: e.code), chr(10)) AS code,
+  array_to_string(list_transform(errors, lambda e: substr(e.message, 1, 2048)), chr(10)) AS reason,
+  {BATCH} AS batch_code, {ATTEMPT} AS attempt, {STARTED} AS ingested_at
+FROM message_payloads WHERE outcome = 'ignored'
+UNION ALL
+SELECT subscription_id, txn_id, source_id, product_id, lcp, division, party_id, sub_account_type, frequency, currency,
+  price, quantity, valid_from, valid_to, status, cutoff, retry_count + 1, coalesce(first_failure, {DDATE}),
+  array_to_string(list_transform(errors, lambda e: e.code), chr(10)),
+  array_to_string(list_transform(errors, lambda e: substr(e.message, 1, 2048)), chr(10)),
+  {BATCH}, {ATTEMPT}, {STARTED}
+FROM occurrences_validated WHERE len(errors) > 0""", "message_payloads", "occurrences_validated")
+QUARANTINE_INCOMPLETE_SQL = _sql("""SELECT 'one_off' AS kind, txn_id, source_id, missing, 'UNHANDLED_EXCEPTION' AS code,
+  999 AS retry_count FROM one_off_ok WHERE missing IS NOT NULL
+UNION ALL SELECT 'occurrence', txn_id, source_id, missing, 'UNHANDLED_EXCEPTION', 999 FROM occurrences_ok
+  WHERE missing IS NOT NULL
+UNION ALL SELECT 'message', txn_id, source_id, missing, 'UNHANDLED_EXCEPTION', 999 FROM message_payloads
+  WHERE missing IS NOT NULL""", "one_off_ok", "occurrences_ok", "message_payloads")
+BILL_ITEMS_SQL = _sql(f"""SELECT {ITEM_COLS} FROM one_off_items_all WHERE missing IS NULL
+UNION ALL SELECT {ITEM_COLS} FROM recurring_items_all_m WHERE missing IS NULL""",
+                      "one_off_items_all", "recurring_items_all_m")
+WITH_PRODUCT_CLASS_SQL = _sql("""SELECT txn_id, product_id, product_class FROM one_off_items_all WHERE missing IS NULL
+UNION ALL SELECT txn_id, product_id, product_class FROM recurring_items_all_m WHERE missing IS NULL""",
+                              "one_off_items_all", "recurring_items_all_m")
+MATCH_SUBSCRIPTIONS_SQL = _sql(f"""SELECT p.*, s.subscription_id FROM pending p
+LEFT JOIN (SELECT {_c('source_id')} AS sid, subscription_id FROM recurring_charges) s
+  ON p.recurring_id = s.sid WHERE p.recurring_id IS NOT NULL""", "pending")
+PENDING_BACKLOG_SQL = f"""WITH n AS ({_normalized(_c('sa_type_cd'))})
+SELECT n.*, {_c('d.char_val')} AS lcp, s.subscription_id FROM n
+LEFT JOIN division_attrs d ON {_c('d.cis_division')} = n.division AND {_c('d.char_type_cd')} = 'BOLE'
+LEFT JOIN (SELECT {_c('source_id')} AS sid, subscription_id FROM recurring_charges) s ON n.recurring_id = s.sid
+WHERE n.status = 'UPLD'"""
