@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.functions.columns import clean, ts
-from chargeflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 ACCOUNT_COLUMNS = [
     "party_id", "division", "currency", "sub_account_type", "bill_cycle", "account_id", "sub_account_id",
@@ -50,11 +49,11 @@ def account_dimension(acct: DataFrame, sub_acct: DataFrame, as_of: dt.datetime)
     ).distinct()
 
 
-def resolve_accounts(df: DataFrame, accounts: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def resolve_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``account_id`` and ``sub_account_id`` by party, currency, type and division.
 
     Every match gives a row; no match gives one row with both ids null; a null key
-    never matches. The lookup is broadcast when its count allows; otherwise a shuffle
+    never matches. Spark broadcasts the lookup when its size allows; otherwise a shuffle
     join runs, and adaptive execution splits a hot party's partition.
     """
     lookup = accounts.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.functions.columns import EXACT_AMOUNT, exact_amount, round_half_up
-from chargeflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from chargeflow.operators.reference import currency_places
 
 ONE_OFF_LINE = "PI_MBA"
@@ -39,7 +38,7 @@ def price_charges(one_off: DataFrame, occurrences: DataFrame) -> DataFrame:
 
 
 def with_rounded_amount(df: DataFrame, code_sets: DataFrame, exact_col: str = "exact_amount",
-                        out_col: str = "amount", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        out_col: str = "amount") -> DataFrame:
     """Round ``exact_col`` half away from zero to ``min(2, currency scale)`` places (2 when
     the currency is unknown or null) into ``out_col``; the price is not rounded."""
     places = currency_places(code_sets)
@@ -48,8 +47,7 @@ def with_rounded_amount(df: DataFrame, code_sets: DataFrame, exact_col: str = "e
         "__currency", "__places")
 
 
-def round_amounts(priced: DataFrame, code_sets: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def round_amounts(priced: DataFrame, code_sets: DataFrame) -> DataFrame:
     """``price_charges`` rows with the amount replaced by its rounded value."""
-    out = with_rounded_amount(priced.withColumnRenamed("amount", "__exact"), code_sets, "__exact", "amount",
-                              max_rows)
+    out = with_rounded_amount(priced.withColumnRenamed("amount", "__exact"), code_sets, "__exact", "amount")
     return out.select(*PRICED_COLUMNS)

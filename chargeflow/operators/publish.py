@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from chargeflow.context import RunContext
 from chargeflow.functions.columns import day_of, plain_number, ts
 from chargeflow.operators.items import RECURRING_SOURCE, group_hash
-from chargeflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from chargeflow.operators.reference import NON_ZERO_ATTR, non_zero_products
 
 BLANK = " "
@@ -61,8 +60,7 @@ def publish_lines(lines: DataFrame, ctx: RunContext) -> DataFrame:
     )
 
 
-def publish_charge_traits(items: DataFrame, product_attrs: DataFrame,
-                          max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def publish_charge_traits(items: DataFrame, product_attrs: DataFrame) -> DataFrame:
     """A ``NON_ZERO`` trait, dated at the accrual day, per item of a flagged product."""
     flagged = non_zero_products(product_attrs)
     hits = items.join(flagged, items["product_id"] == flagged["__product"], "left_semi")

@@ -1,6 +1,6 @@
 """Reference data: code sets, legal entities and product attributes.
 
-All of these are small, fixed-size lookups; operators broadcast them after counting.
+All of these are small, fixed-size lookups; Spark broadcasts them from its size estimate.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.functions.columns import clean
-from chargeflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 CURRENCY = "CURRENCY"
 PRICEITEM = "PRICEITEM"
@@ -37,8 +36,7 @@ def codes_of(code_sets: DataFrame, code_set: str) -> DataFrame:
     return code_sets.filter(F.col("code_set") == code_set).select(F.col("code").alias("__code")).distinct()
 
 
-def with_membership(df: DataFrame, column: str, code_sets: DataFrame, code_set: str, flag: str,
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_membership(df: DataFrame, column: str, code_sets: DataFrame, code_set: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the (already trimmed) value is a code of ``code_set``.
 
     Case-sensitive; a null value is never a member.
@@ -68,8 +66,7 @@ def legal_entities(division_attrs: DataFrame) -> DataFrame:
     )
 
 
-def with_legal_entity(charges: DataFrame, division_attrs: DataFrame,
-                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_legal_entity(charges: DataFrame, division_attrs: DataFrame) -> DataFrame:
     """Attach each charge's legal counterparty (``lcp``) from its division's attributes."""
     entities = legal_entities(division_attrs)
     return charges.join(entities, charges["division"] == entities["__division"], "left").drop("__division")
@@ -86,8 +83,7 @@ def product_classes(product_attrs: DataFrame) -> DataFrame:
     )
 
 
-def with_product_class(items: DataFrame, product_attrs: DataFrame,
-                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_product_class(items: DataFrame, product_attrs: DataFrame) -> DataFrame:
     """Add ``product_class``: the product's class, or ``NONE``. Each item stays once."""
     classes = product_classes(product_attrs)
     out = items.join(classes, items["product_id"] == classes["__product"], "left")

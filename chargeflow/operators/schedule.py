@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
 from chargeflow.functions.columns import clean, day_of, ts
-from chargeflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from chargeflow.operators.runs import latest_completed_run
 from chargeflow.sources.state import OCCURRENCE_COLUMNS
 
@@ -61,8 +60,7 @@ def _with_last_cutoff(subscriptions: DataFrame, cutoffs: DataFrame) -> DataFrame
     return out.drop("__source")
 
 
-def subscription_schedule(subscriptions: DataFrame, bill_calendar: DataFrame, cutoffs: DataFrame,
-                          max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def subscription_schedule(subscriptions: DataFrame, bill_calendar: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Every active subscription paired with each window of its frequency and its last cutoff."""
     subs = _with_last_cutoff(subscriptions.filter(F.col("status") == ACTIVE), cutoffs)
     windows = calendar_windows(bill_calendar).withColumnRenamed("frequency", "__freq")
@@ -71,7 +69,7 @@ def subscription_schedule(subscriptions: DataFrame, bill_calendar: DataFrame, cu
 
 
 def due_occurrences(subscriptions: DataFrame, bill_calendar: DataFrame, cutoffs: DataFrame,
-                    logical_date: dt.datetime, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    logical_date: dt.datetime) -> DataFrame:
     """Every due, unbilled period of every active subscription, one row per window.
 
     Due means: cutoff <= D; the subscription started on or before D and is valid at D
@@ -84,7 +82,7 @@ def due_occurrences(subscriptions: DataFrame, bill_calendar: DataFrame, cutoffs:
     would test hundreds of daily windows per subscription; instead both sides are
     binned by month and joined on (frequency, month), each subscription listing only
     the months from its lower bound to D, with the exact bounds as a residual. The
-    calendar is small and fixed, so it is broadcast after its size is checked.
+    calendar is small and fixed, so Spark broadcasts it from its size estimate.
     """
     d = ts(logical_date)
     subs = _with_last_cutoff(

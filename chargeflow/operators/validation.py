@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.functions.columns import collect_errors, error_entry
-from chargeflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from chargeflow.operators.reference import (
     BILL_PERIOD, CURRENCY, PRICEITEM, SA_TYPE, with_membership,
 )
@@ -51,20 +50,20 @@ def _fixed(rule: tuple[str, str]) -> Column:
     return error_entry(rule[0], F.lit(rule[1]))
 
 
-def _members(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str, str, str]], max_rows: int) -> DataFrame:
+def _members(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
     for column, code_set, flag in checks:
-        df = with_membership(df, column, code_sets, code_set, flag, max_rows)
+        df = with_membership(df, column, code_sets, code_set, flag)
     return df
 
 
-def validate_one_off(charges: DataFrame, code_sets: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def validate_one_off(charges: DataFrame, code_sets: DataFrame) -> DataFrame:
     """Field rules first (any violation: ``ignored``); only a clean charge is then checked
     for an account (a miss is ``retryable``)."""
     df = _members(charges, code_sets, [
         ("product_id", PRICEITEM, "__ok_product"),
         ("sub_account_type", SA_TYPE, "__ok_type"),
         ("currency", CURRENCY, "__ok_currency"),
-    ], max_rows)
+    ])
     field_errors = collect_errors(
         (~F.col("__ok_product"), _invalid(INVALID_PRODUCT, "product_id")),
         (~F.col("__ok_type"), _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),
@@ -83,8 +82,7 @@ def validate_one_off(charges: DataFrame, code_sets: DataFrame, max_rows: int = D
     })
 
 
-def validate_subscriptions(messages: DataFrame, code_sets: DataFrame,
-                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def validate_subscriptions(messages: DataFrame, code_sets: DataFrame) -> DataFrame:
     """Seven rules over a subscription message; any violation makes it ``ignored``.
 
     Accounts are not checked. Adds ``source_id`` = recurring id.
@@ -94,7 +92,7 @@ def validate_subscriptions(messages: DataFrame, code_sets: DataFrame,
         ("sub_account_type", SA_TYPE, "__ok_type"),
         ("currency", CURRENCY, "__ok_currency"),
         ("frequency", BILL_PERIOD, "__ok_frequency"),
-    ], max_rows)
+    ])
     errors = collect_errors(
         (~F.col("__ok_product"), _invalid(INVALID_PRODUCT, "product_id")),
         (~F.col("__ok_type"), _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),

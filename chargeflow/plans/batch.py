@@ -146,10 +146,6 @@ class BatchPlan:
     def accounts(self) -> DataFrame:
         return accounts.account_dimension(self.inputs.acct, self.inputs.sub_acct, self.ctx.as_of)
 
-    @property
-    def limit(self) -> int:
-        return self.ctx.broadcast_rows
-
     # -- charges -------------------------------------------------------------------
     @cached_property
     def new_charges(self) -> DataFrame:
@@ -168,7 +164,7 @@ class BatchPlan:
 
     @cached_property
     def charges_with_lcp(self) -> DataFrame:
-        return reference.with_legal_entity(self.pending_charges, self.inputs.division_attrs, self.limit)
+        return reference.with_legal_entity(self.pending_charges, self.inputs.division_attrs)
 
     @cached_property
     def one_off_charges(self) -> DataFrame:
@@ -181,11 +177,11 @@ class BatchPlan:
     # -- one-off path --------------------------------------------------------------
     @cached_property
     def one_off_resolved(self) -> DataFrame:
-        return accounts.resolve_accounts(self.one_off_charges, self.accounts, self.limit)
+        return accounts.resolve_accounts(self.one_off_charges, self.accounts)
 
     @cached_property
     def one_off_validated(self) -> DataFrame:
-        return validation.validate_one_off(self.one_off_resolved, self.code_sets, self.limit)
+        return validation.validate_one_off(self.one_off_resolved, self.code_sets)
 
     @cached_property
     def one_off_checked(self) -> DataFrame:
@@ -198,8 +194,8 @@ class BatchPlan:
         return self.one_off_checked.filter(F.col("missing").isNotNull())
 
     def _finish_pricing(self, df: DataFrame) -> DataFrame:
-        rounded = pricing.with_rounded_amount(df, self.code_sets, max_rows=self.limit)
-        return reference.with_product_class(rounded, self.inputs.product_attrs, self.limit)
+        rounded = pricing.with_rounded_amount(df, self.code_sets)
+        return reference.with_product_class(rounded, self.inputs.product_attrs)
 
     @cached_property
     def one_off_priced(self) -> DataFrame:
@@ -218,7 +214,7 @@ class BatchPlan:
     # -- subscription messages -------------------------------------------------------
     @cached_property
     def messages_validated(self) -> DataFrame:
-        return validation.validate_subscriptions(self.messages, self.code_sets, self.limit)
+        return validation.validate_subscriptions(self.messages, self.code_sets)
 
     @cached_property
     def message_payloads(self) -> DataFrame:
@@ -271,7 +267,7 @@ class BatchPlan:
     @cached_property
     def due_occurrences(self) -> DataFrame:
         return schedule.due_occurrences(self.billing_subscriptions, self.inputs.bill_calendar,
-                                        self.current_cutoffs, self.ctx.logical_date, self.limit)
+                                        self.current_cutoffs, self.ctx.logical_date)
 
     @cached_property
     def retry_occurrences(self) -> DataFrame:
@@ -283,7 +279,7 @@ class BatchPlan:
 
     @cached_property
     def occurrences_resolved(self) -> DataFrame:
-        return accounts.resolve_accounts(self.pending_occurrences, self.accounts, self.limit)
+        return accounts.resolve_accounts(self.pending_occurrences, self.accounts)
 
     @cached_property
     def occurrences_validated(self) -> DataFrame:

@@ -20,7 +20,7 @@ from chargeflow.operators import (
 from chargeflow.plans.batch import BatchPlan, RunInputs, RunResult
 from chargeflow.plans.store import Warehouse
 from chargeflow.sources import staging as stg
-from chargeflow.sources.state import OCCURRENCE_COLUMNS, SUBSCRIPTION_COLUMNS
+from chargeflow.sources.state import SUBSCRIPTION_COLUMNS
 from chargeflow.sources.tables import Tables
 
 CHARGE_COLUMNS = stg.CHARGE_COLUMNS
@@ -88,7 +88,7 @@ def account_dimension(spark: SparkSession, tables_dir: str, ctx: RunContext | No
 def resolve_accounts(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Pending charges (with legal entity) with every matching account."""
     plan = _plan(spark, tables_dir, ctx)
-    return acc.resolve_accounts(plan.charges_with_lcp, plan.accounts, plan.limit)
+    return acc.resolve_accounts(plan.charges_with_lcp, plan.accounts)
 
 
 def refresh_accounts(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
@@ -147,7 +147,7 @@ def price_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
 def round_amounts(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Priced rows with amounts rounded to their currency's places."""
     plan = _plan(spark, tables_dir, ctx)
-    return prc.round_amounts(price_charges(spark, tables_dir, ctx), plan.code_sets, plan.limit)
+    return prc.round_amounts(price_charges(spark, tables_dir, ctx), plan.code_sets)
 
 
 # -- items -----------------------------------------------------------------------------
@@ -256,8 +256,7 @@ def current_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscription_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active subscriptions with every window of their frequency and their last cutoff."""
     plan = _plan(spark, tables_dir)
-    return sch.subscription_schedule(plan.inputs.subscriptions, plan.inputs.bill_calendar, plan.current_cutoffs,
-                                     plan.limit)
+    return sch.subscription_schedule(plan.inputs.subscriptions, plan.inputs.bill_calendar, plan.current_cutoffs)
 
 
 def due_occurrences(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
@@ -532,8 +531,7 @@ def committed_exports(spark: SparkSession, tables_dir: str, ctx: RunContext | No
     _plan(spark, tables_dir, first).execute(store, record_completion=False)
     second = first.with_changes(attempt=first.attempt + 1)
     _plan(spark, tables_dir, second).execute(store)
-    return publishing.committed_exports(store, Tables(spark, tables_dir).product_attrs, second.description,
-                                        second.broadcast_rows)
+    return publishing.committed_exports(store, Tables(spark, tables_dir).product_attrs, second.description)
 
 
 def restart_failed_attempt(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,

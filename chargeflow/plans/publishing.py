@@ -38,7 +38,7 @@ def published_frames(store: Warehouse, ctx: RunContext, product_attrs: DataFrame
         "published_headers": pub.publish_headers(items, ctx),
         "published_attributes": pub.publish_attributes(items),
         "published_lines": pub.publish_lines(lines, ctx),
-        "published_charge_traits": pub.publish_charge_traits(items, product_attrs, ctx.broadcast_rows),
+        "published_charge_traits": pub.publish_charge_traits(items, product_attrs),
         "published_line_traits": pub.publish_line_traits(lines),
     }
 
@@ -57,7 +57,7 @@ def publish_run(store: Warehouse, ctx: RunContext, product_attrs: DataFrame,
             "published_headers": lambda: pub.publish_headers(items, ctx),
             "published_attributes": lambda: pub.publish_attributes(items),
             "published_lines": lambda: pub.publish_lines(lines, ctx),
-            "published_charge_traits": lambda: pub.publish_charge_traits(items, product_attrs, ctx.broadcast_rows),
+            "published_charge_traits": lambda: pub.publish_charge_traits(items, product_attrs),
             "published_line_traits": lambda: pub.publish_line_traits(lines),
         }
         stamp = {"batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt)}
@@ -75,8 +75,7 @@ def published(store: Warehouse, table: str, ctx: RunContext) -> DataFrame:
         "batch_code", "attempt")
 
 
-def committed_exports(store: Warehouse, product_attrs: DataFrame, description: str,
-                      broadcast_rows: int) -> DataFrame:
+def committed_exports(store: Warehouse, product_attrs: DataFrame, description: str) -> DataFrame:
     """Export rows over every committed run: header fields, the line amount and the
     NON_ZERO trait value (null when the product has none), one row per stored item.
 
@@ -88,7 +87,6 @@ def committed_exports(store: Warehouse, product_attrs: DataFrame, description: s
     items = rn.committed_rows(store.read("items"), runs, "batch_code", "attempt")
     lines = rn.committed_rows(store.read("lines"), runs, "batch_code", "attempt")
     from chargeflow.operators.reference import non_zero_products
-    from chargeflow.operators.joins import bounded_broadcast
     from chargeflow.functions.columns import day_of
 
     flagged = non_zero_products(product_attrs).withColumn("__flag", F.lit(True))

@@ -143,8 +143,7 @@ def split_charges(charges: DataFrame) -> DataFrame:
     )
 
 
-def pending_backlog(staging: DataFrame, division_attrs: DataFrame, subscriptions_raw: DataFrame,
-                    max_rows: int = 2_000_000) -> DataFrame:
+def pending_backlog(staging: DataFrame, division_attrs: DataFrame, subscriptions_raw: DataFrame) -> DataFrame:
     """Every staged ``UPLD`` charge, any ingest time, with its legal entity and subscription.
 
     Unlike a run's view, the sub-account type is only trimmed. Several legal entities
