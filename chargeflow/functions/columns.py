@@ -20,10 +20,34 @@ EXACT_AMOUNT = T.DecimalType(38, 18)
 ROUNDED_AMOUNT = T.DecimalType(22, 2)
 
 
+# The same set as SQL unicode escapes, for expressions parsed by Spark SQL.
+_BLANK_ESCAPES = "".join("\\u%04x" % code for code in range(0x21))
+
+
+def name_ref(name: str) -> str:
+    """A column name quoted for a Spark SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def clean_sql(ref: str) -> str:
+    """SQL form of :func:`clean` over the expression ``ref``."""
+    return f"nullif(trim(BOTH '{_BLANK_ESCAPES}' FROM {ref}), '')"
+
+
 def clean(column: str | Column) -> Column:
-    """Trim control characters and spaces at both ends; a blank result becomes null."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.nullif(F.trim(col, F.lit(BLANK_CHARS)), F.lit(""))
+    """Trim control characters and spaces at both ends; a blank result becomes null.
+
+    Given a column name, the expression is built as one SQL expression (one call into
+    the JVM instead of one per function).
+    """
+    if isinstance(column, str):
+        return F.expr(clean_sql(name_ref(column)))
+    return F.nullif(F.trim(column, F.lit(BLANK_CHARS)), F.lit(""))
 
 
 def ts(value: dt.datetime | dt.date) -> Column:
@@ -44,12 +68,22 @@ def day_of(column: str | Column) -> Column:
     return F.to_date(col).cast(NTZ)
 
 
-def is_yes(column: str | Column) -> Column:
+def is_yes(column: str) -> Column:
     """True when the trimmed flag is Y in any case; null flags are not yes."""
-    return F.coalesce(F.upper(clean(column)) == F.lit("Y"), F.lit(False))
+    return F.expr(f"coalesce(upper({clean_sql(name_ref(column))}) = 'Y', false)")
 
 
-def exact_amount(price: str | Column, quantity: str | Column) -> Column:
+def exact_amount_sql(price: str, quantity: str) -> str:
+    """SQL form of :func:`exact_amount` over two SQL expressions."""
+    p = f"CAST({price} AS DECIMAL(28,18))"
+    whole = f"(CASE WHEN {p} >= 0 THEN floor({p}) ELSE ceil({p}) END)"
+    qty = f"CAST({quantity} AS DECIMAL(19,0))"
+    whole_product = f"try_cast(CAST({whole} AS DECIMAL(11,0)) * {qty} AS DECIMAL(37,18))"
+    fraction_product = f"CAST(CAST({p} - {whole} AS DECIMAL(18,18)) * {qty} AS DECIMAL(37,18))"
+    return f"CAST({whole_product} + {fraction_product} AS DECIMAL(38,18))"
+
+
+def exact_amount(price: str, quantity: str) -> Column:
     """``price x quantity`` exactly, as ``decimal(38,18)``.
 
     A plain ``decimal(28,18) * bigint`` product is typed ``decimal(38,6)`` and rounds
@@ -59,28 +93,20 @@ def exact_amount(price: str | Column, quantity: str | Column) -> Column:
     ``decimal(37,18)``, and their sum is typed ``decimal(38,18)``. A product of 10^19 or
     more does not fit and gives null.
     """
-    p = F.col(price) if isinstance(price, str) else price
-    q = F.col(quantity) if isinstance(quantity, str) else quantity
-    p = p.cast(MONEY)
-    whole = F.when(p >= 0, F.floor(p)).otherwise(F.ceil(p))
-    fraction = (p - whole).cast(T.DecimalType(18, 18))
-    qty = q.cast(T.DecimalType(19, 0))
-    whole_product = (whole.cast(T.DecimalType(11, 0)) * qty).try_cast(T.DecimalType(37, 18))
-    fraction_product = (fraction * qty).cast(T.DecimalType(37, 18))
-    return (whole_product + fraction_product).cast(EXACT_AMOUNT)
+    return F.expr(exact_amount_sql(name_ref(price), name_ref(quantity)))
 
 
-def round_half_up(amount: str | Column, places: str | Column) -> Column:
-    """Round half away from zero to 0, 1 or 2 places, typed ``decimal(22,2)``.
+def round_half_up(amount: str, places_sql: str) -> Column:
+    """Round column ``amount`` half away from zero to 0, 1 or 2 places (the SQL expression
+    ``places_sql``; anything else counts as 2), typed ``decimal(22,2)``.
 
     ``round`` needs a literal scale, hence one branch per allowed scale.
     """
-    a = F.col(amount) if isinstance(amount, str) else amount
-    n = F.col(places) if isinstance(places, str) else places
-    return (
-        F.when(n == 0, F.round(a, 0).cast(ROUNDED_AMOUNT))
-        .when(n == 1, F.round(a, 1).cast(ROUNDED_AMOUNT))
-        .otherwise(F.round(a, 2).cast(ROUNDED_AMOUNT))
+    a = name_ref(amount)
+    return F.expr(
+        f"CASE WHEN {places_sql} = 0 THEN CAST(round({a}, 0) AS DECIMAL(22,2)) "
+        f"WHEN {places_sql} = 1 THEN CAST(round({a}, 1) AS DECIMAL(22,2)) "
+        f"ELSE CAST(round({a}, 2) AS DECIMAL(22,2)) END"
     )
 
 
@@ -102,35 +128,38 @@ def md5_prefix_number(text: str | Column) -> Column:
     return F.conv(F.substring(F.md5(col.cast("binary")), 1, 8), 16, 10).cast("bigint")
 
 
-def error_entry(code: str, message: Column) -> Column:
-    return F.struct(F.lit(code).alias("code"), message.alias("message"))
-
-
 ERROR_TYPE = T.ArrayType(
     T.StructType([T.StructField("code", T.StringType()), T.StructField("message", T.StringType())])
 )
 
 
-def collect_errors(*rules: tuple[Column, Column]) -> Column:
-    """Ordered list of ``(code, message)`` structs, one per rule whose condition is true."""
-    entries = [F.when(F.coalesce(cond, F.lit(False)), entry) for cond, entry in rules]
-    return F.filter(F.array(*entries), lambda e: e.isNotNull()).cast(ERROR_TYPE)
+def error_sql(code: str, message_sql: str) -> str:
+    """SQL of one ``(code, message)`` entry."""
+    return f"named_struct('code', {sql_text(code)}, 'message', {message_sql})"
+
+
+def collect_errors_sql(*rules: tuple[str, str]) -> Column:
+    """Ordered list of ``(code, message)`` structs, one per rule whose SQL condition holds.
+
+    ``rules`` are (condition SQL, entry SQL from :func:`error_sql`) pairs.
+    """
+    entries = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN {entry} END" for cond, entry in rules)
+    return F.expr(f"filter(array({entries}), e -> e IS NOT NULL)").cast(ERROR_TYPE)
+
+
+def _parts_sql(parts: list[str]) -> str:
+    return ", ".join(f"coalesce(CAST({p} AS STRING), '\u2400')" for p in parts)
 
 
-def name_uuid(*parts: Column) -> Column:
-    """A UUID-formatted id from the SHA-256 of the delimited parts (nulls spelled out)."""
-    digest = F.sha2(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("␀")) for p in parts]), 256)
-    return F.concat_ws(
-        "-",
-        F.substring(digest, 1, 8),
-        F.substring(digest, 9, 4),
-        F.substring(digest, 13, 4),
-        F.substring(digest, 17, 4),
-        F.substring(digest, 21, 12),
+def name_uuid_sql(*parts: str) -> Column:
+    """A UUID-formatted id from the SHA-256 of the delimited SQL ``parts`` (nulls spelled out)."""
+    d = f"sha2(concat_ws('|', {_parts_sql(list(parts))}), 256)"
+    return F.expr(
+        f"concat_ws('-', substring({d}, 1, 8), substring({d}, 9, 4), substring({d}, 13, 4), "
+        f"substring({d}, 17, 4), substring({d}, 21, 12))"
     )
 
 
-def hashed_id(prefix: str, *parts: Column) -> Column:
-    """``prefix`` followed by 32 hex digits of the SHA-256 of the delimited parts."""
-    digest = F.sha2(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("␀")) for p in parts]), 256)
-    return F.concat(F.lit(prefix), F.substring(digest, 1, 32))
+def hashed_id_sql(prefix: str, *parts: str) -> Column:
+    """``prefix`` followed by 32 hex digits of the SHA-256 of the delimited SQL ``parts``."""
+    return F.expr(f"concat({sql_text(prefix)}, substring(sha2(concat_ws('|', {_parts_sql(list(parts))}), 256), 1, 32))")

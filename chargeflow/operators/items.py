@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
 from chargeflow.functions.columns import (
-    EXACT_AMOUNT, ROUNDED_AMOUNT, clean, hashed_id, is_yes, md5_prefix_number, ts,
+    EXACT_AMOUNT, ROUNDED_AMOUNT, clean, hashed_id_sql, is_yes, md5_prefix_number, name_ref, sql_text, ts,
 )
 
 ITEM_COLUMNS = [
@@ -110,11 +110,11 @@ def assign_ids(items: DataFrame, ctx: RunContext) -> DataFrame:
     cols = ITEM_COLUMNS + LINE_FIELDS
     counted = items.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     expanded = counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-    content = F.to_json(F.struct(*[F.col(c) for c in cols]))
-    parts = [F.lit(ctx.batch_code), F.lit(ctx.attempt), content, F.col("__copy")]
+    content = "to_json(struct(" + ", ".join(name_ref(c) for c in cols) + "))"
+    parts = [sql_text(ctx.batch_code), str(int(ctx.attempt)), content, "`__copy`"]
     return expanded.select(
-        hashed_id("U", *parts).alias("item_id"),
-        hashed_id("L", *parts).alias("line_id"),
+        hashed_id_sql("U", *parts).alias("item_id"),
+        hashed_id_sql("L", *parts).alias("line_id"),
         *cols,
     )
 

@@ -43,7 +43,7 @@ def with_rounded_amount(df: DataFrame, code_sets: DataFrame, exact_col: str = "e
     the currency is unknown or null) into ``out_col``; the price is not rounded."""
     places = currency_places(code_sets)
     out = df.join(places, df["currency"] == places["__currency"], "left")
-    return out.withColumn(out_col, round_half_up(exact_col, F.coalesce("__places", F.lit(2)))).drop(
+    return out.withColumn(out_col, round_half_up(exact_col, "coalesce(`__places`, 2)")).drop(
         "__currency", "__places")
 
 

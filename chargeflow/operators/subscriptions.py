@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
-from chargeflow.functions.columns import is_yes, name_uuid, ts
+from chargeflow.functions.columns import is_yes, name_uuid_sql, sql_text, ts
 from chargeflow.operators.joins import bounded_broadcast
 from chargeflow.sources.state import SUBSCRIPTION_COLUMNS
 
@@ -121,7 +121,7 @@ def merge_subscriptions(current: DataFrame, latest: DataFrame, ctx: RunContext)
     )
     inserts = latest.join(F.broadcast(matched_ids), latest["source_id"] == matched_ids["__hit"], "left_anti")
     inserts = inserts.select(*[
-        name_uuid(F.lit(ctx.batch_code), F.lit(ctx.attempt), F.col("source_id")).alias(c)
+        name_uuid_sql(sql_text(ctx.batch_code), str(int(ctx.attempt)), "source_id").alias(c)
         if c == "subscription_id"
         else ts(ctx.started_at).alias(c) if c in ("created_at", "updated_at")
         else F.lit(ctx.batch_code).alias(c) if c == "batch_code"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.functions.columns import collect_errors, error_entry
+from chargeflow.functions.columns import collect_errors_sql, error_sql, name_ref, sql_text
 from chargeflow.operators.reference import (
     BILL_PERIOD, CURRENCY, PRICEITEM, SA_TYPE, with_membership,
 )
@@ -42,12 +42,12 @@ SUBSCRIPTION_REQUIRED = [
 ]
 
 
-def _invalid(rule: tuple[str, str], value: str) -> Column:
-    return error_entry(rule[0], F.format_string(rule[1], F.col(value)))
+def _invalid(rule: tuple[str, str], value: str) -> str:
+    return error_sql(rule[0], f"format_string({sql_text(rule[1])}, {name_ref(value)})")
 
 
-def _fixed(rule: tuple[str, str]) -> Column:
-    return error_entry(rule[0], F.lit(rule[1]))
+def _fixed(rule: tuple[str, str]) -> str:
+    return error_sql(rule[0], sql_text(rule[1]))
 
 
 def _members(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
@@ -64,12 +64,12 @@ def validate_one_off(charges: DataFrame, code_sets: DataFrame) -> DataFrame:
         ("sub_account_type", SA_TYPE, "__ok_type"),
         ("currency", CURRENCY, "__ok_currency"),
     ])
-    field_errors = collect_errors(
-        (~F.col("__ok_product"), _invalid(INVALID_PRODUCT, "product_id")),
-        (~F.col("__ok_type"), _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),
-        (~F.col("__ok_currency"), _invalid(INVALID_CURRENCY, "currency")),
-        (F.col("price").isNull(), _fixed(NULL_PRICE)),
-        (F.col("lcp").isNull(), _fixed(NULL_LEGAL_ENTITY)),
+    field_errors = collect_errors_sql(
+        ("NOT __ok_product", _invalid(INVALID_PRODUCT, "product_id")),
+        ("NOT __ok_type", _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),
+        ("NOT __ok_currency", _invalid(INVALID_CURRENCY, "currency")),
+        ("price IS NULL", _fixed(NULL_PRICE)),
+        ("lcp IS NULL", _fixed(NULL_LEGAL_ENTITY)),
     )
     no_account = F.col("account_id").isNull() | F.col("sub_account_id").isNull()
     df = df.withColumn("errors", field_errors).drop("__ok_product", "__ok_type", "__ok_currency")
@@ -78,7 +78,7 @@ def validate_one_off(charges: DataFrame, code_sets: DataFrame) -> DataFrame:
         .when(no_account, F.lit(RETRYABLE))
         .otherwise(F.lit(OK)),
         "errors": F.when((F.size("errors") == 0) & no_account,
-                         collect_errors((F.lit(True), _fixed(ACCOUNT_NOT_FOUND)))).otherwise(F.col("errors")),
+                         collect_errors_sql(("true", _fixed(ACCOUNT_NOT_FOUND)))).otherwise(F.col("errors")),
     })
 
 
@@ -93,14 +93,14 @@ def validate_subscriptions(messages: DataFrame, code_sets: DataFrame) -> DataFra
         ("currency", CURRENCY, "__ok_currency"),
         ("frequency", BILL_PERIOD, "__ok_frequency"),
     ])
-    errors = collect_errors(
-        (~F.col("__ok_product"), _invalid(INVALID_PRODUCT, "product_id")),
-        (~F.col("__ok_type"), _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),
-        (~F.col("__ok_currency"), _invalid(INVALID_CURRENCY, "currency")),
-        (~F.col("__ok_frequency"), _invalid(INVALID_FREQUENCY, "frequency")),
-        (F.col("recurring_rate").isNull(), _fixed(NULL_PRICE)),
-        (F.col("recurring_id").isNull(), _fixed(NULL_SOURCE_ID)),
-        (F.col("lcp").isNull(), _fixed(NULL_LEGAL_ENTITY)),
+    errors = collect_errors_sql(
+        ("NOT __ok_product", _invalid(INVALID_PRODUCT, "product_id")),
+        ("NOT __ok_type", _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),
+        ("NOT __ok_currency", _invalid(INVALID_CURRENCY, "currency")),
+        ("NOT __ok_frequency", _invalid(INVALID_FREQUENCY, "frequency")),
+        ("recurring_rate IS NULL", _fixed(NULL_PRICE)),
+        ("recurring_id IS NULL", _fixed(NULL_SOURCE_ID)),
+        ("lcp IS NULL", _fixed(NULL_LEGAL_ENTITY)),
     )
     df = df.drop("source_id").withColumn("errors", errors).drop(
         "__ok_product", "__ok_type", "__ok_currency", "__ok_frequency")
@@ -112,9 +112,9 @@ def validate_subscriptions(messages: DataFrame, code_sets: DataFrame) -> DataFra
 
 def validate_occurrences(occurrences: DataFrame) -> DataFrame:
     """Account and source-id rules over resolved occurrences; both failures are retryable."""
-    errors = collect_errors(
-        (F.col("account_id").isNull() | F.col("sub_account_id").isNull(), _fixed(ACCOUNT_NOT_FOUND)),
-        (F.col("source_id").isNull(), _fixed(NULL_SOURCE_ID)),
+    errors = collect_errors_sql(
+        ("account_id IS NULL OR sub_account_id IS NULL", _fixed(ACCOUNT_NOT_FOUND)),
+        ("source_id IS NULL", _fixed(NULL_SOURCE_ID)),
     )
     return occurrences.withColumn("errors", errors).withColumn(
         "outcome", F.when(F.size("errors") > 0, F.lit(RETRYABLE)).otherwise(F.lit(OK))
@@ -129,6 +129,9 @@ def route_outcomes(checked: DataFrame) -> DataFrame:
 def first_missing(fields: list[str], overrides: dict[str, Column] | None = None) -> Column:
     """Name of the first listed field that is null, or null when all are present."""
     overrides = overrides or {}
+    if not overrides:
+        return F.expr("coalesce(" + ", ".join(f"CASE WHEN {name_ref(f)} IS NULL THEN {sql_text(f)} END"
+                                              for f in fields) + ")")
     checks = [F.when(overrides.get(f, F.col(f)).isNull(), F.lit(f)) for f in fields]
     return F.coalesce(*checks)
 

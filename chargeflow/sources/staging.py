@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeflow.context import RunContext
-from chargeflow.functions.columns import clean, ts
+from chargeflow.functions.columns import clean, clean_sql, name_ref, ts
 from chargeflow.operators.joins import bounded_broadcast
 from chargeflow.operators.runs import committed_rows
 
@@ -52,10 +52,15 @@ RECURRING_TYPE = "RECR"
 CHARGE_TYPE = "CHRG"
 
 
-def charge_type(column) -> F.Column:
+def charge_type_sql(ref: str) -> str:
+    """SQL of the trimmed sub-account type with the recurring type read as the charge type."""
+    value = clean_sql(ref)
+    return f"CASE WHEN {value} = '{RECURRING_TYPE}' THEN '{CHARGE_TYPE}' ELSE {value} END"
+
+
+def charge_type(column: str) -> F.Column:
     """Trimmed sub-account type with the recurring type read as the charge type."""
-    value = clean(column)
-    return F.when(value == RECURRING_TYPE, F.lit(CHARGE_TYPE)).otherwise(value)
+    return F.expr(charge_type_sql(name_ref(column)))
 
 
 def normalize_charges(staging: DataFrame, map_recurring_type: bool = True) -> DataFrame:
@@ -65,17 +70,19 @@ def normalize_charges(staging: DataFrame, map_recurring_type: bool = True) -> Da
     ``map_recurring_type`` is false. New rows carry retry count 0 and no first failure.
     """
     string_cols = {f.name for f in staging.schema.fields if isinstance(f.dataType, T.StringType)}
-    cols = []
+    exprs = []
     for old, new in STAGING_TO_CHARGE:
+        ref = name_ref(old)
         if old == "sa_type_cd" and map_recurring_type:
-            col = charge_type(old)
+            sql = charge_type_sql(ref)
         elif old in string_cols and new not in UNTRIMMED:
-            col = clean(old)
+            sql = clean_sql(ref)
         else:
-            col = F.col(old)
-        cols.append(col.alias(new))
-    cols += [F.lit(0).alias("retry_count"), F.lit(None).cast("date").alias("first_failure")]
-    return staging.select(*cols)
+            sql = ref
+        exprs.append(f"{sql} AS {name_ref(new)}")
+    exprs += ["CAST(0 AS INT) AS retry_count", "CAST(NULL AS DATE) AS first_failure"]
+    # One projection parsed by Spark SQL: a single call instead of one per column.
+    return staging.selectExpr(*exprs)
 
 
 def in_window(column: str, ctx: RunContext) -> F.Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeflow.functions.columns import clean
+from chargeflow.functions.columns import clean_sql, name_ref
 
 SUBSCRIPTION_COLUMNS = [
     "subscription_id", "txn_id", "source_id", "product_id", "lcp", "division", "party_id",
@@ -39,11 +39,13 @@ _PAYLOAD = [
 ]
 
 
-def _renamed(df: DataFrame, pairs: list[tuple[str, str]]) -> list:
+def _renamed(df: DataFrame, pairs: list[tuple[str, str]]) -> list[str]:
+    """SQL projections renaming ``pairs``, trimming strings. Run stamps are compared exactly
+    with the run log, so they are not trimmed."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    # Run stamps are compared exactly with the run log, so they are not trimmed.
     return [
-        (clean(old) if isinstance(types[old], T.StringType) and old != "batch_code" else F.col(old)).alias(new)
+        f"{clean_sql(name_ref(old)) if isinstance(types[old], T.StringType) and old != 'batch_code' else name_ref(old)}"
+        f" AS {name_ref(new)}"
         for old, new in pairs
     ]
 
@@ -54,14 +56,14 @@ def subscriptions_from_source(recurring_charges: DataFrame) -> DataFrame:
         ("cre_dttm", "created_at"), ("upd_dttm", "updated_at"), ("batch_code", "batch_code"),
         ("batch_attempt", "attempt"), ("ilm_dt", "ingested_at"),
     ]
-    return recurring_charges.select(*_renamed(recurring_charges, pairs))
+    return recurring_charges.selectExpr(*_renamed(recurring_charges, pairs))
 
 
 def cutoffs_from_source(recurring_cutoffs: DataFrame) -> DataFrame:
     """Cutoff snapshots with engine names."""
     pairs = [("source_id", "source_id"), ("bill_period_cd", "frequency"), ("cutoff_dt", "cutoff"),
              ("batch_code", "batch_code"), ("batch_attempt", "attempt"), ("ilm_dt", "ingested_at")]
-    return recurring_cutoffs.select(*_renamed(recurring_cutoffs, pairs))
+    return recurring_cutoffs.selectExpr(*_renamed(recurring_cutoffs, pairs))
 
 
 def one_off_errors_from_source(charge_errors: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def one_off_errors_from_source(charge_errors: DataFrame) -> DataFrame:
              ("retry_count", "retry_count"), ("code", "code"), ("reason", "reason"),
              ("first_failure_at", "first_failure"), ("batch_code", "batch_code"),
              ("batch_attempt", "attempt"), ("ilm_dt", "ingested_at")]
-    return charge_errors.select(*_renamed(charge_errors, pairs))
+    return charge_errors.selectExpr(*_renamed(charge_errors, pairs))
 
 
 def recurring_errors_from_source(recurring_errors: DataFrame) -> DataFrame:
@@ -80,4 +82,4 @@ def recurring_errors_from_source(recurring_errors: DataFrame) -> DataFrame:
         ("code", "code"), ("reason", "reason"), ("batch_code", "batch_code"),
         ("batch_attempt", "attempt"), ("ilm_dt", "ingested_at"),
     ]
-    return recurring_errors.select(*_renamed(recurring_errors, pairs)).select(*RECURRING_ERROR_COLUMNS)
+    return recurring_errors.selectExpr(*_renamed(recurring_errors, pairs)).select(*RECURRING_ERROR_COLUMNS)

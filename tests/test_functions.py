@@ -34,7 +34,8 @@ def test_exact_amount_is_exact_and_rounds_half_away_from_zero(spark):
     exact = [r[0] for r in df.select(exact_amount("price", "qty")).collect()]
     assert exact[5] == Decimal("0.000002")
     assert exact[6] == Decimal("10981820000000000")
-    rounded = [r[0] for r in df.select(round_half_up(exact_amount("price", "qty"), F.col("places"))).collect()]
+    rounded = [r[0] for r in df.withColumn("exact", exact_amount("price", "qty"))
+               .select(round_half_up("exact", "places")).collect()]
     assert [str(v) for v in rounded] == [want for *_, want in rows]
     assert out.schema["exact"].dataType.simpleString() == "decimal(38,18)"
 
