@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
 from chargeflow.functions.columns import (
-    EXACT_AMOUNT, ROUNDED_AMOUNT, clean, hashed_id_sql, is_yes, md5_prefix_number, name_ref, sql_text, ts,
+    EXACT_AMOUNT, ROUNDED_AMOUNT, clean, clean_sql, hashed_id_sql, md5_prefix_number, name_ref, sql_text, ts,
 )
 
 ITEM_COLUMNS = [
@@ -33,63 +33,64 @@ EVENT_SOURCE = "EVENT"
 RECURRING_HASH = "###"
 
 
+def _released_sql() -> str:
+    return " OR ".join(f"coalesce(upper({clean_sql(name_ref(c))}) = 'Y', false)"
+                       for c in ("release_reserve_flag", "release_waf_flag"))
+
+
 def case_flag() -> F.Column:
     """The case id (or N) when a release flag is Y in any case, else N."""
-    released = is_yes("release_reserve_flag") | is_yes("release_waf_flag")
-    return F.when(released, F.coalesce(F.col("case_id"), F.lit("N"))).otherwise(F.lit("N"))
+    return F.expr(f"CASE WHEN {_released_sql()} THEN coalesce(case_id, 'N') ELSE 'N' END")
+
+
+_HASH_PARTS = ["adhoc_flag", "narrative", "release_reserve_flag", "release_waf_flag", "fast_payment_flag", "case_flag"]
 
 
 def hash_string() -> F.Column:
     """Grouping text: the six grouping values concatenated, nulls skipped, before defaults."""
-    parts = ["adhoc_flag", "narrative", "release_reserve_flag", "release_waf_flag", "fast_payment_flag", "case_flag"]
-    return F.when(F.coalesce(*[F.col(p) for p in parts]).isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat_ws("", *[F.col(p) for p in parts]))
+    return F.expr(_hash_string_sql())
+
+
+def _hash_string_sql() -> str:
+    refs = ", ".join(name_ref(p) for p in _HASH_PARTS)
+    return f"CASE WHEN coalesce({refs}) IS NULL THEN CAST(NULL AS STRING) ELSE concat_ws('', {refs}) END"
 
 
 def one_off_items(priced: DataFrame, ctx: RunContext) -> DataFrame:
     """Items of priced one-off charges: ``ACTIVE``, accrued on D, no frequency or cutoff.
 
     A non-null event id makes the source (``EVENT``, event id). The line price of a
-    one-off is its unrounded total.
+    one-off is its unrounded total. Built as one SQL projection.
     """
+    accrued = ctx.logical_date.strftime("%Y-%m-%d %H:%M:%S")
     df = priced.withColumn("case_flag", case_flag())
-    event = F.col("event_id").isNotNull()
-    return df.select(
+    return df.selectExpr(
         "txn_id", "party_id", "lcp", "division", "sub_account_type", "account_id", "sub_account_id",
-        "currency", F.lit("ACTIVE").alias("status"), "product_id", "product_class", "quantity",
-        F.col("amount").cast(ROUNDED_AMOUNT).alias("amount"), *FLAG_COLUMNS, "narrative", "case_id",
-        "case_flag", "debt_date",
-        F.when(event, F.lit(EVENT_SOURCE)).otherwise(F.col("source_type")).alias("source_type"),
-        F.when(event, F.col("event_id")).otherwise(F.col("source_id")).alias("source_id"),
-        "event_id",
-        F.lit(None).cast("string").alias("frequency"),
-        F.lit(None).cast("timestamp_ntz").alias("cutoff"),
-        ts(ctx.logical_date).alias("accrued_at"),
-        hash_string().alias("hash_string"),
-        F.lit("one_off").alias("kind"), "line_type",
-        F.col("exact_amount").cast(EXACT_AMOUNT).alias("line_price"),
+        "currency", "'ACTIVE' AS status", "product_id", "product_class", "quantity",
+        "CAST(amount AS DECIMAL(22,2)) AS amount", *FLAG_COLUMNS, "narrative", "case_id", "case_flag", "debt_date",
+        f"CASE WHEN event_id IS NOT NULL THEN '{EVENT_SOURCE}' ELSE source_type END AS source_type",
+        "CASE WHEN event_id IS NOT NULL THEN event_id ELSE source_id END AS source_id",
+        "event_id", "CAST(NULL AS STRING) AS frequency", "CAST(NULL AS TIMESTAMP_NTZ) AS cutoff",
+        f"CAST('{accrued}' AS TIMESTAMP_NTZ) AS accrued_at",
+        f"{_hash_string_sql()} AS hash_string",
+        "'one_off' AS kind", "line_type", "CAST(exact_amount AS DECIMAL(38,18)) AS line_price",
     )
 
 
 def recurring_items(priced: DataFrame) -> DataFrame:
     """Items of priced subscription occurrences, accrued on their cutoff.
 
-    Flags, narrative and case flag are N; the line price is the unit price.
+    Flags, narrative and case flag are N; the line price is the unit price. Built as
+    one SQL projection.
     """
-    n = F.lit("N")
-    return priced.select(
+    return priced.selectExpr(
         "txn_id", "party_id", "lcp", "division", "sub_account_type", "account_id", "sub_account_id",
         "currency", "status", "product_id", "product_class", "quantity",
-        F.col("amount").cast(ROUNDED_AMOUNT).alias("amount"),
-        *[n.alias(c) for c in FLAG_COLUMNS], n.alias("narrative"),
-        F.lit(None).cast("string").alias("case_id"), n.alias("case_flag"),
-        F.lit(None).cast("timestamp_ntz").alias("debt_date"),
-        F.lit(RECURRING_SOURCE).alias("source_type"), "source_id",
-        F.lit(None).cast("string").alias("event_id"),
-        "frequency", "cutoff", F.col("cutoff").alias("accrued_at"),
-        F.lit(RECURRING_HASH).alias("hash_string"),
-        F.lit("occurrence").alias("kind"), "line_type",
-        F.col("price").cast(EXACT_AMOUNT).alias("line_price"),
+        "CAST(amount AS DECIMAL(22,2)) AS amount", *[f"'N' AS {c}" for c in FLAG_COLUMNS], "'N' AS narrative",
+        "CAST(NULL AS STRING) AS case_id", "'N' AS case_flag", "CAST(NULL AS TIMESTAMP_NTZ) AS debt_date",
+        f"'{RECURRING_SOURCE}' AS source_type", "source_id", "CAST(NULL AS STRING) AS event_id",
+        "frequency", "cutoff", "cutoff AS accrued_at", f"'{RECURRING_HASH}' AS hash_string",
+        "'occurrence' AS kind", "line_type", "CAST(price AS DECIMAL(38,18)) AS line_price",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
-from chargeflow.functions.columns import is_yes, name_uuid_sql, sql_text, ts
+from chargeflow.functions.columns import clean_sql, is_yes, name_ref, name_uuid_sql, sql_text, ts
 from chargeflow.operators.joins import bounded_broadcast
 from chargeflow.sources.state import SUBSCRIPTION_COLUMNS
 
@@ -40,29 +40,33 @@ def subscription_status(valid_from, valid_to, cancel_flag) -> F.Column:
     return F.when(inverted | is_yes(cancel_flag), F.lit(INACTIVE)).otherwise(F.lit(ACTIVE))
 
 
+def open_end_sql(ref: str, open_end_from_year: int = 2000) -> str:
+    """SQL form of :func:`resolve_open_end` over the expression ``ref``."""
+    return (f"CASE WHEN month({ref}) = 1 AND dayofmonth({ref}) = 1 AND hour({ref}) = 0 AND minute({ref}) = 0 "
+            f"AND second({ref}) = 0 AND year({ref}) % 100 = 0 AND year({ref}) >= {int(open_end_from_year)} "
+            f"THEN CAST('{OPEN_END}' AS TIMESTAMP_NTZ) ELSE {ref} END")
+
+
 def message_payload(messages: DataFrame, ctx: RunContext, extra: tuple[str, ...] = ()) -> DataFrame:
     """Subscription-shaped payload of messages (validity resolved, status decided), plus
-    the ``extra`` columns of the input."""
-    resolved = messages.withColumn("__valid_to", resolve_open_end("valid_to", ctx.open_end_from_year))
-    return resolved.select(
-        F.lit(None).cast("string").alias("subscription_id"),
-        "txn_id",
-        F.col("recurring_id").alias("source_id"),
-        "product_id", "lcp", "division", "party_id",
-        F.lit("CHRG").alias("sub_account_type"),
-        "frequency", "currency",
-        F.col("recurring_rate").alias("price"),
-        "quantity", "valid_from",
-        F.col("__valid_to").alias("valid_to"),
-        subscription_status("valid_from", "__valid_to", "cancel_flag").alias("status"),
-        ts(ctx.started_at).alias("created_at"),
-        ts(ctx.started_at).alias("updated_at"),
-        F.lit(ctx.batch_code).alias("batch_code"),
-        F.lit(ctx.attempt).alias("attempt"),
-        *extra,
+    the ``extra`` columns of the input. Built as one SQL projection."""
+    started = f"CAST('{ctx.started_at:%Y-%m-%d %H:%M:%S}' AS TIMESTAMP_NTZ)"
+    resolved = messages.withColumn("__valid_to", F.expr(open_end_sql("valid_to", ctx.open_end_from_year)))
+    status = (f"CASE WHEN coalesce(valid_from > __valid_to, false) OR {_cancelled_sql()} "
+              f"THEN '{INACTIVE}' ELSE '{ACTIVE}' END")
+    return resolved.selectExpr(
+        "CAST(NULL AS STRING) AS subscription_id", "txn_id", "recurring_id AS source_id", "product_id", "lcp",
+        "division", "party_id", "'CHRG' AS sub_account_type", "frequency", "currency", "recurring_rate AS price",
+        "quantity", "valid_from", "__valid_to AS valid_to", f"{status} AS status", f"{started} AS created_at",
+        f"{started} AS updated_at", f"{sql_text(ctx.batch_code)} AS batch_code",
+        f"CAST({int(ctx.attempt)} AS INT) AS attempt", *extra,
     )
 
 
+def _cancelled_sql() -> str:
+    return f"coalesce(upper({clean_sql(name_ref('cancel_flag'))}) = 'Y', false)"
+
+
 def to_subscriptions(validated_messages: DataFrame, ctx: RunContext) -> DataFrame:
     """Subscription rows of the messages that passed validation."""
     return message_payload(validated_messages.filter(F.col("outcome") == "ok"), ctx)
