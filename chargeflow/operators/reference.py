@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.functions.columns import clean
+from chargeflow.functions.columns import clean, name_ref
 
 CURRENCY = "CURRENCY"
 PRICEITEM = "PRICEITEM"
@@ -36,6 +36,19 @@ def codes_of(code_sets: DataFrame, code_set: str) -> DataFrame:
     return code_sets.filter(F.col("code_set") == code_set).select(F.col("code").alias("__code")).distinct()
 
 
+def with_memberships(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """Add one boolean flag per ``(column, code_set, flag)``: the (trimmed) value is a code
+    of the set. Case-sensitive; a null value is never a member. One left join per set,
+    then a single projection."""
+    base = df.columns
+    for column, code_set, flag in checks:
+        codes = (code_sets.filter(F.col("code_set") == code_set)
+                 .selectExpr(f"code AS __code_{flag}", f"true AS __hit_{flag}").distinct())
+        df = df.join(codes, F.expr(f"{name_ref(column)} = __code_{flag}"), "left")
+    return df.selectExpr(*[name_ref(c) for c in base],
+                         *[f"coalesce(__hit_{flag}, false) AS {flag}" for _, _, flag in checks])
+
+
 def with_membership(df: DataFrame, column: str, code_sets: DataFrame, code_set: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the (already trimmed) value is a code of ``code_set``.
 

@@ -107,15 +107,14 @@ def merge_subscriptions(current: DataFrame, latest: DataFrame, ctx: RunContext)
     messages) decide which messages are inserts.
     """
     cur = current.select(*SUBSCRIPTION_COLUMNS)
-    upd = latest.select(F.col("source_id").alias("__source"),
-                        *[F.col(c).alias(f"__new_{c}") for c in UPDATABLE])
+    upd = latest.selectExpr("source_id AS __source", *[f"{c} AS __new_{c}" for c in UPDATABLE])
     upd = bounded_broadcast(upd, ctx.broadcast_rows)
-    joined = cur.join(upd, cur["source_id"] == upd["__source"], "left")
-    matched = F.col("__source").isNotNull()
-    updated = joined.select(*[
-        F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in UPDATABLE
-        else F.when(matched, ts(ctx.started_at)).otherwise(F.col(c)).alias(c) if c == "updated_at"
-        else F.col(c)
+    joined = cur.join(upd, F.expr("source_id = __source"), "left")
+    started = f"CAST('{ctx.started_at:%Y-%m-%d %H:%M:%S}' AS TIMESTAMP_NTZ)"
+    updated = joined.selectExpr(*[
+        f"CASE WHEN __source IS NOT NULL THEN __new_{c} ELSE {c} END AS {c}" if c in UPDATABLE
+        else f"CASE WHEN __source IS NOT NULL THEN {started} ELSE {c} END AS {c}" if c == "updated_at"
+        else c
         for c in SUBSCRIPTION_COLUMNS
     ])
     matched_ids = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions.columns import collect_errors_sql, error_sql, name_ref, sql_text
 from chargeflow.operators.reference import (
-    BILL_PERIOD, CURRENCY, PRICEITEM, SA_TYPE, with_membership,
+    BILL_PERIOD, CURRENCY, PRICEITEM, SA_TYPE, with_memberships,
 )
 
 OK = "ok"
@@ -51,9 +51,7 @@ def _fixed(rule: tuple[str, str]) -> str:
 
 
 def _members(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
-    for column, code_set, flag in checks:
-        df = with_membership(df, column, code_sets, code_set, flag)
-    return df
+    return with_memberships(df, code_sets, checks)
 
 
 def validate_one_off(charges: DataFrame, code_sets: DataFrame) -> DataFrame:
