@@ -31,11 +31,6 @@ def load_code_sets(code_values: DataFrame) -> DataFrame:
     )
 
 
-def codes_of(code_sets: DataFrame, code_set: str) -> DataFrame:
-    """The distinct codes of one set, as a one-column lookup named ``__code``."""
-    return code_sets.filter(F.col("code_set") == code_set).select(F.col("code").alias("__code")).distinct()
-
-
 def with_memberships(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
     """Add one boolean flag per ``(column, code_set, flag)``: the (trimmed) value is a code
     of the set. Case-sensitive; a null value is never a member. One left join per set,
@@ -49,16 +44,6 @@ def with_memberships(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str
                          *[f"coalesce(__hit_{flag}, false) AS {flag}" for _, _, flag in checks])
 
 
-def with_membership(df: DataFrame, column: str, code_sets: DataFrame, code_set: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the (already trimmed) value is a code of ``code_set``.
-
-    Case-sensitive; a null value is never a member.
-    """
-    codes = codes_of(code_sets, code_set).withColumn("__hit", F.lit(True))
-    out = df.join(codes, df[column] == codes["__code"], "left")
-    return out.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__code", "__hit")
-
-
 def currency_places(code_sets: DataFrame) -> DataFrame:
     """Rounding places per currency: ``min(2, decimal_positions)``; one row per currency."""
     return (
