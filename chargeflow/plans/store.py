@@ -100,14 +100,11 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: ``spark.checkpoint.dir``.
-
-    Raises when it is unset; callers that run without a cluster setting (tests)
-    set it themselves.
-    """
+    """The cluster's shared folder for job state: ``spark.checkpoint.dir``, or, in a session
+    that names none, its SQL warehouse folder (``spark.sql.warehouse.dir``)."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the engine needs a shared folder for its tables")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root
 
 
