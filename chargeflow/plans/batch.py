@@ -369,15 +369,17 @@ class BatchPlan:
         Order: ``STARTED``; the audit trail; the subscription snapshot, read back to bill
         from; items and lines; both error tables; the cutoff snapshot; then ``COMPLETED``
         with the run's metrics (``FAILED`` instead when the failure gate is enforced and
-        breached). Frames with several sinks (validated messages, one-offs and
-        occurrences, the latest messages, the built items) are checkpointed to the
-        shared checkpoint folder: each is computed once, and what follows plans against
-        a short lineage.
+        breached). Frames with several consumers (the run's pending charges, the account
+        lookup, validated messages, one-offs and occurrences, the latest messages, the
+        built items) are checkpointed to the shared checkpoint folder: each is computed
+        once, and what follows plans against a short lineage.
         """
         ctx = self.ctx
         spark = self.inputs.staging.sparkSession
         _ensure_checkpoint_dir(spark, store)
         _append_run(store, ctx, STARTED, None)
+        self._cut("charges_with_lcp")
+        self._cut("accounts")
         self._cut("messages_validated")
         store.write(self.audited_subscriptions, "subscription_audit")
         self._cut("latest_subscriptions")

@@ -63,7 +63,7 @@ def charge_type(column: str) -> F.Column:
     return F.expr(charge_type_sql(name_ref(column)))
 
 
-def normalize_charges(staging: DataFrame, map_recurring_type: bool = True) -> DataFrame:
+def normalize_charges(staging: DataFrame, map_recurring_type: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename staged rows to the charge schema; trim ids and codes (blank to null).
 
     Every row is kept, repeats included. ``RECR`` becomes ``CHRG`` unless
@@ -81,6 +81,7 @@ def normalize_charges(staging: DataFrame, map_recurring_type: bool = True) -> Da
             sql = ref
         exprs.append(f"{sql} AS {name_ref(new)}")
     exprs += ["CAST(0 AS INT) AS retry_count", "CAST(NULL AS DATE) AS first_failure"]
+    exprs += [name_ref(k) for k in keep]
     # One projection parsed by Spark SQL: a single call instead of one per column.
     return staging.selectExpr(*exprs)
 
@@ -127,14 +128,14 @@ def retry_charges(staging: DataFrame, errors: DataFrame, runs: DataFrame, ctx: R
         F.col("first_failure").alias("__first"),
     )
     keys = bounded_broadcast(keys, ctx.broadcast_rows)
-    staged = normalize_charges(staging).drop("retry_count", "first_failure")
-    joined = staged.join(
-        keys, (staged["txn_id"] == keys["__txn"]) & (staged["sub_account_type"] == keys["__type"]), "inner"
-    )
-    return joined.select(
+    # Only the two key columns are trimmed for the join; the matched rows alone are
+    # normalized afterwards.
+    staged = staging.withColumns({"__txn_key": clean("txn_header_id"), "__type_key": charge_type("sa_type_cd")})
+    joined = staged.join(keys, F.expr("__txn_key = __txn AND __type_key = __type"), "inner")
+    normalized = normalize_charges(joined, keep=("__retry", "__first"))
+    return normalized.selectExpr(
         *[c for c in CHARGE_COLUMNS if c not in ("retry_count", "first_failure")],
-        F.col("__retry").alias("retry_count"),
-        F.col("__first").alias("first_failure"),
+        "__retry AS retry_count", "__first AS first_failure",
     )
 
 
