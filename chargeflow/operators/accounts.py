@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.functions.columns import clean, ts
+from chargeflow.functions.columns import clean, name_ref, ts
 
 ACCOUNT_COLUMNS = [
     "party_id", "division", "currency", "sub_account_type", "bill_cycle", "account_id", "sub_account_id",
@@ -56,21 +56,12 @@ def resolve_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
     never matches. Spark broadcasts the lookup when its size allows; otherwise a shuffle
     join runs, and adaptive execution splits a hot party's partition.
     """
-    lookup = accounts.select(
-        *[F.col(k).alias(f"__{k}") for k in LOOKUP_KEYS],
-        F.col("account_id").alias("__account_id"),
-        F.col("sub_account_id").alias("__sub_account_id"),
-    )
-    cond = None
-    for k in LOOKUP_KEYS:
-        c = df[k] == lookup[f"__{k}"]
-        cond = c if cond is None else cond & c
+    lookup = accounts.selectExpr(*[f"{k} AS __{k}" for k in LOOKUP_KEYS],
+                                 "account_id AS __account_id", "sub_account_id AS __sub_account_id")
+    cond = F.expr(" AND ".join(f"{k} = __{k}" for k in LOOKUP_KEYS))
     out = df.join(lookup, cond, "left")
-    return out.select(
-        *df.columns,
-        F.col("__account_id").alias("account_id"),
-        F.col("__sub_account_id").alias("sub_account_id"),
-    )
+    return out.selectExpr(*[name_ref(c) for c in df.columns],
+                          "__account_id AS account_id", "__sub_account_id AS sub_account_id")
 
 
 def party_accounts(acct: DataFrame, sub_acct: DataFrame, as_of: dt.datetime,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
-from chargeflow.functions.columns import clean, day_of, ts
+from chargeflow.functions.columns import clean, ts
 from chargeflow.operators.runs import latest_completed_run
 from chargeflow.sources.state import OCCURRENCE_COLUMNS
 
@@ -84,41 +84,28 @@ def due_occurrences(subscriptions: DataFrame, bill_calendar: DataFrame, cutoffs:
     the months from its lower bound to D, with the exact bounds as a residual. The
     calendar is small and fixed, so Spark broadcasts it from its size estimate.
     """
-    d = ts(logical_date)
+    d = f"CAST('{logical_date:%Y-%m-%d %H:%M:%S}' AS TIMESTAMP_NTZ)"
+    day = "CAST(to_date({}) AS TIMESTAMP_NTZ)".format
     subs = _with_last_cutoff(
-        subscriptions.filter(
-            (F.col("status") == ACTIVE)
-            & (day_of("valid_from") <= d)
-            & (F.col("valid_to") >= d)
-        ),
+        subscriptions.filter(F.expr(
+            f"status = '{ACTIVE}' AND {day('valid_from')} <= {d} AND valid_to >= {d}")),
         cutoffs,
     )
-    # Lower bound of the due cutoffs and whether it is inclusive.
-    first_day = F.greatest(day_of("created_at"), day_of("valid_from"))
-    subs = subs.withColumn(
-        "__lower", F.when(F.col("last_cutoff").isNotNull(), day_of("last_cutoff")).otherwise(first_day)
-    ).filter(F.col("__lower") <= d)
-    subs = subs.withColumn(
-        "__bin",
-        F.explode(F.sequence(F.trunc(F.to_date("__lower"), "month"), F.trunc(F.to_date(d), "month"),
-                             F.expr("interval 1 month"))),
-    )
-    windows = (
-        calendar_windows(bill_calendar)
-        .filter(F.col("cutoff") <= d)
-        .select(F.col("frequency").alias("__freq"), "cutoff",
-                F.trunc(F.to_date("cutoff"), "month").alias("__wbin"))
-    )
-    after_lower = F.when(
-        F.col("last_cutoff").isNotNull(), F.col("cutoff") > F.col("__lower")
-    ).otherwise(F.col("cutoff") >= F.col("__lower"))
-    cond = (subs["frequency"] == windows["__freq"]) & (subs["__bin"] == windows["__wbin"]) & after_lower
+    # Lower bound of the due cutoffs (exclusive after a last cutoff, else inclusive), and
+    # the months from it to D.
+    lower = (f"CASE WHEN last_cutoff IS NOT NULL THEN {day('last_cutoff')} "
+             f"ELSE greatest({day('created_at')}, {day('valid_from')}) END")
+    subs = subs.selectExpr("*", f"{lower} AS __lower").filter(F.expr(f"__lower <= {d}")).selectExpr(
+        "*", f"explode(sequence(trunc(to_date(__lower), 'month'), trunc(to_date({d}), 'month'), "
+             "interval 1 month)) AS __bin")
+    windows = calendar_windows(bill_calendar).filter(F.expr(f"cutoff <= {d}")).selectExpr(
+        "frequency AS __freq", "cutoff", "trunc(to_date(cutoff), 'month') AS __wbin")
+    cond = F.expr("frequency = __freq AND __bin = __wbin AND CASE WHEN last_cutoff IS NOT NULL "
+                  "THEN cutoff > __lower ELSE cutoff >= __lower END")
     out = subs.join(windows, cond, "inner")
-    return out.select(
+    return out.selectExpr(
         *[c for c in OCCURRENCE_COLUMNS if c not in ("cutoff", "retry_count", "first_failure")],
-        "cutoff",
-        F.lit(0).alias("retry_count"),
-        F.lit(None).cast("date").alias("first_failure"),
+        "cutoff", "CAST(0 AS INT) AS retry_count", "CAST(NULL AS DATE) AS first_failure",
     )
 
 
