@@ -28,7 +28,10 @@ from chargeflow.llm.words import WordHasher, shingle_sets
 WIDTH = 6
 BLOCKS = "part int, batch bigint, grams binary, texts binary, counts binary, head binary"
 SETS = "id bigint, grams int, digest binary, own int, shared array<bigint>"
+#: Fragments of the order in which overlaps are counted.
 OVERLAPS = 4
+#: N-grams that a task sorts at once.
+BATCH_GRAMS = 1_000_000
 TEXT = np.dtype([("id", "<i8"), ("grams", "<i4"), ("digest", "V16"), ("first", "?")])
 
 
@@ -54,43 +57,48 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: int) -> Iterat
 
     hasher, number = WordHasher(), TaskContext.get().partitionId() << 32
     schema = pa.schema([("part", pa.int32()), ("batch", pa.int64()), *((c, pa.binary()) for c in ("grams", "texts", "counts", "head"))])
-    for whole in batches:
-        for at in range(0, whole.num_rows, 60_000):
-            batch = whole.slice(at, 60_000)
-            head = np.zeros(batch.num_rows, TEXT)
-            head["id"] = batch.column("id").to_numpy()
-            grams, owners, seen = [], [], {}
-            for first, hashes, counts in hasher.groups(batch.column("text")):
-                sets, sizes = shingle_sets(hashes, counts, words)
-                sets >>= np.uint64(64 - 8 * WIDTH)
-                ends = np.cumsum(sizes)
-                for i, (a, b) in enumerate(zip(ends - sizes, ends, strict=True), first):
-                    digest = hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest()
-                    head[i] = (head[i]["id"], b - a, digest, False)
-                    if b > a and (digest not in seen or head["id"][seen[digest]] > head["id"][i]):
-                        seen[digest] = i
-                grams.append(sets)
-                owners.append(np.repeat(np.arange(first, first + len(sizes)), sizes))
-            if not grams:
-                continue
-            head["first"][list(seen.values())] = True
-            grams, owners = np.concatenate(grams), np.concatenate(owners)
-            keep = head["first"][owners]
-            grams, owners = grams[keep], owners[keep].astype(np.uint16)
-            order = np.argsort(grams, kind="stable")
-            grams, owners = grams[order], owners[order]
-            each, start, count = np.unique(grams, return_index=True, return_counts=True)
-            many = np.repeat(count > 1, count)
-            rows = [{"part": number % parts, "batch": number, "head": head.tobytes(),
-                     "grams": _packed(grams[many]), "texts": owners[many].tobytes(), "counts": None}]
-            cuts = np.searchsorted(each, (np.arange(parts + 1, dtype=object) * (1 << 8 * WIDTH) // parts).astype(np.uint64))
-            cuts[-1] = len(each)
-            for part in np.flatnonzero(np.diff(cuts)):
-                own = slice(cuts[part], cuts[part + 1])
-                rows.append({"part": int(part), "batch": number, "grams": _packed(each[own]), "head": None,
-                             "texts": owners[start[own]].tobytes(), "counts": np.minimum(count[own], 65535).astype(np.uint16).tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-            number += 1
+    edges = np.array([(1 << 8 * WIDTH) * part // parts for part in range(1, parts)], np.uint64)
+
+    def cut(head: np.ndarray, grams: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(grams, kind="stable")
+        grams, owners = grams[order], owners[order]
+        start = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        count = np.diff(np.append(start, len(grams)))
+        many = np.repeat(count > 1, count)
+        rows = [{"part": number % parts, "batch": number, "head": head.tobytes(), "grams": _packed(grams[many]),
+                 "texts": owners[many].tobytes(), "counts": None}]
+        each, first, count = grams[start], owners[start], np.minimum(count, 65535).astype(np.uint16)
+        cuts = np.concatenate([[0], np.searchsorted(each, edges), [len(each)]])
+        for part in np.flatnonzero(np.diff(cuts)).tolist():
+            own = slice(cuts[part], cuts[part + 1])
+            rows.append({"part": part, "batch": number, "head": None, "grams": _packed(each[own]),
+                         "texts": first[own].tobytes(), "counts": count[own].tobytes()})
+        return pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    for batch in batches:
+        ids = batch.column("id").to_numpy()
+        heads, grams, owners, seen, held = [], [], [], {}, 0
+        for first, hashes, counts in hasher.groups(batch.column("text")):
+            sets, sizes = shingle_sets(hashes, counts, words)
+            sets >>= np.uint64(64 - 8 * WIDTH)
+            head = np.zeros(len(sizes), TEXT)
+            head["id"], head["grams"] = ids[first:first + len(sizes)], sizes
+            ends = np.cumsum(sizes)
+            for i, (a, b) in enumerate(zip(ends - sizes, ends, strict=True)):
+                digest = hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest()
+                head["digest"][i] = np.void(digest)
+                # Of equal sets, the text with the smallest id brings its n-grams.
+                if b > a and (digest not in seen or seen[digest] > head["id"][i]):
+                    seen[digest], head["first"][i] = head["id"][i], True
+            keep = np.repeat(head["first"], sizes)
+            grams.append(sets[keep])
+            owners.append((np.repeat(np.arange(len(sizes)), sizes)[keep] + held).astype(np.uint16))
+            heads.append(head)
+            held += len(head)
+            if sum(map(len, grams)) >= BATCH_GRAMS or held > 30_000 or first + len(sizes) == len(ids):
+                yield cut(np.concatenate(heads), np.concatenate(grams), np.concatenate(owners))
+                number += 1
+                heads, grams, owners, seen, held = [], [], [], {}, 0
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
