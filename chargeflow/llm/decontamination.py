@@ -50,6 +50,19 @@ def longest_overlap(text: np.ndarray, item: np.ndarray, shift: int, penalty: int
     return a + start, stop - start, int(same[start:stop].sum())
 
 
+def bit_map(hashes: DataFrame) -> np.ndarray:
+    """Which of the 2^24 values of their top bits the hashes (one bigint column) have.
+
+    At most 2^18 rows reach the driver, however many hashes there are.
+    """
+    slot = F.expr(f"shiftrightunsigned({hashes.columns[0]}, {64 - MAP_BITS})")
+    words = (hashes.select(slot.alias("slot")).groupBy(F.expr("cast(slot div 64 as int)").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).collect())
+    table = np.zeros(1 << MAP_BITS - 6, np.int64)
+    table[[w.word for w in words]] = [w.bits for w in words]
+    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+
+
 def _benchmark_seeds(benchmark: DataFrame, item: str, text: str, masks: tuple[str, ...]) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_WORD)
@@ -80,12 +93,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     """
     items = _benchmark_seeds(benchmark, item, item_text, masks)
     known = items.select("entry", F.inline("seeds"))
-    slots = (known.select(F.expr(f"shiftrightunsigned(seed, {64 - MAP_BITS})").alias("slot"))
-             .groupBy(F.expr("cast(slot div 64 as int)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
-             .collect())  # at most 2^18 rows, whatever the benchmark's size
-    table = np.zeros(1 << MAP_BITS - 6, np.int64)
-    table[[s.word for s in slots]] = [s.bits for s in slots]
-    shared = docs.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(bit_map(known.select("seed")))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, slot = WordHasher(NOT_WORD), shared.value
@@ -125,6 +134,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
                     zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()), strict=True)],
                     names=["id", "item", "start", "words", "equal_words"])
 
+    # The texts with hits, and few others, are told apart before any text is shuffled.
+    wanted = context.broadcast(bit_map(shifts.select(F.xxhash64("id").alias("hash"))))
+
+    def with_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(wanted.value[hashes >> np.uint64(64 - MAP_BITS)]))
+
+    texts = texts.withColumn("hash", F.xxhash64("id")).mapInArrow(with_hits, "id bigint, text string, hash bigint")
     found = texts.join(shifts, "id").select("id", "text", "item", "words", "shifts").mapInArrow(
         verify, "id bigint, item bigint, start int, words int, equal_words int")
     return found.withColumnRenamed("id", id).withColumnRenamed("item", item)
