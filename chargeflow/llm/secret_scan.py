@@ -98,7 +98,7 @@ def redact(docs: DataFrame, secrets: DataFrame, id: str = "doc_id", text: str =
     Other text, all other columns and all rows stay as they are.
     """
     live = secrets.select(F.col(id).alias("_id"), F.filter("spans", lambda s: s["live"]).alias("_spans"))
-    live = live.where(F.size("_spans") > 0).dropDuplicates(["_id"])
+    live = live.where(F.size("_spans") > 0).dropDuplicates(["_id"]).hint("merge")
     # Text before each span that starts past the end of those before it, then the kind's mark.
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
     step = lambda acc, s: F.when(s["start"] >= acc["at"], F.struct(

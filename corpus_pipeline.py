@@ -22,20 +22,20 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     words = tokenizer("byte_bpe_multi_50k.tiktoken")
     languages, chances = language_id.train(docs.where(~held_out()), words)
     found = language_id.identify(docs, languages, chances, words)
-    return docs.join(found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SCORE)).select("doc_id").distinct(),
+    return docs.join(found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SCORE)).select("doc_id").distinct().hint("merge"),
                      "doc_id", "left_semi").select(*docs.columns)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
     found = ngram_join.near_duplicates(docs)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.where("doc_id <> component_id").select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(leaks.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def redacted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
