@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tokens import WordEncoder
+from chargeflow.llm.tokens import word_encoder
 
 PIECE = ("id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
          "offset bigint, tokens array<int>")
@@ -88,7 +88,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, number = WordEncoder(tokenizer, end_id=end_id), TaskContext.get().partitionId() << 32
+        encoder, number = word_encoder(tokenizer, end_id), TaskContext.get().partitionId() << 32
         ids, shard, held = [], [], 0
 
         def packed() -> pa.RecordBatch:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.shared import file_system, shared_folder, stored
-from chargeflow.llm.tokens import WordEncoder
+from chargeflow.llm.tokens import word_encoder
 
 MAGIC = b"PFOR1\n"
 BLOCK = 4096
@@ -123,7 +123,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, id: str = "d
         from pyspark import TaskContext
 
         task = TaskContext.get()
-        encoder, writer, path = WordEncoder(tokenizer, end_id=end_id), None, ""
+        encoder, writer, path = word_encoder(tokenizer, end_id), None, ""
         for batch in batches:
             if not batch.num_rows:
                 continue

@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -92,3 +93,9 @@ class WordEncoder(dict):
             else:
                 ids = b"".join(map(self.__getitem__, text.split(" ")))
             yield np.frombuffer(ids + self.end, np.uint32)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str, end_id: int) -> WordEncoder:
+    """The encoder that successive tasks of a Python worker share, with the words that it has met."""
+    return WordEncoder(path, end_id)
