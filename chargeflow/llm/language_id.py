@@ -21,6 +21,8 @@ from chargeflow.llm.words import NOT_WORD, WordHasher, pieces
 #: Longest piece that is used, and where longer words are cut, in bytes.
 PIECE_BYTES, WORD_BYTES = 12, 40
 SLOT_BITS = 20
+#: Words scored at once.
+WORDS = 20_000
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -83,6 +85,9 @@ class Segmenter:
 
     def forward(self, starts: np.ndarray, stops: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """The probability of each word (rows) under each language (columns of ``chances``)."""
+        if len(starts) > WORDS:
+            return np.concatenate([self.forward(starts[i:i + WORDS], stops[i:i + WORDS], chances)
+                                   for i in range(0, len(starts), WORDS)])
         sums = np.zeros((WORD_BYTES + 1, len(starts), chances.shape[1]))
         sums[0] = 1
         for i, j, which, piece in self.steps(starts, stops):
@@ -94,6 +99,9 @@ class Segmenter:
 
         Before anything is known of a language, every piece is as likely as any other.
         """
+        if len(starts) > WORDS:
+            return sum(self.expected(starts[i:i + WORDS], stops[i:i + WORDS], counts[i:i + WORDS])
+                       for i in range(0, len(starts), WORDS))
         steps, chance = list(self.steps(starts, stops)), 1 / self.size
         sizes, places = stops - starts, np.arange(len(starts))
         ahead, behind = np.zeros((2, WORD_BYTES + 1, len(starts)))

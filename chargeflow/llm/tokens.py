@@ -35,7 +35,7 @@ class WordEncoder(dict):
 
     LETTERS = byte_letters()
 
-    def __init__(self, path: str, end_id: int | None = None, remember: int = 500_000):
+    def __init__(self, path: str, end_id: int | None = None, remember: int = 350_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
