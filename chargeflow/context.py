@@ -34,7 +34,6 @@ class RunContext:
     # When set, a breached gate records the run FAILED, so its outputs stay invisible.
     enforce_failure_gate: bool = False
     # Largest side (rows) that a join may broadcast after counting it.
-    broadcast_rows: int = 2_000_000
 
     @property
     def as_of(self) -> dt.datetime:

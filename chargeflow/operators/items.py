@@ -111,7 +111,9 @@ def assign_ids(items: DataFrame, ctx: RunContext) -> DataFrame:
     cols = ITEM_COLUMNS + LINE_FIELDS
     counted = items.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     expanded = counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-    content = "to_json(struct(" + ", ".join(name_ref(c) for c in cols) + "))"
+    # The usual JSON form of a timestamp ends at milliseconds.
+    content = ("to_json(struct(" + ", ".join(name_ref(c) for c in cols)
+               + "), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))")
     parts = [sql_text(ctx.batch_code), str(int(ctx.attempt)), content, "`__copy`"]
     return expanded.select(
         hashed_id_sql("U", *parts).alias("item_id"),

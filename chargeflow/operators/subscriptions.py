@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
 from chargeflow.functions.columns import clean_sql, is_yes, name_ref, name_uuid_sql, sql_text, ts
-from chargeflow.operators.joins import bounded_broadcast
 from chargeflow.sources.state import SUBSCRIPTION_COLUMNS
 
 ACTIVE = "ACTIVE"
@@ -102,34 +101,21 @@ def merge_subscriptions(current: DataFrame, latest: DataFrame, ctx: RunContext)
     updated. Unmatched messages are inserted with a new id derived from the batch and
     source id. Unmatched subscriptions are kept unchanged.
 
-    The current table is scanned without a shuffle: the run's latest messages are
-    broadcast when their count allows, and the matched source ids (no more than the
-    messages) decide which messages are inserts.
+    One full outer join on the source id reads each side once.
     """
-    cur = current.select(*SUBSCRIPTION_COLUMNS)
-    upd = latest.selectExpr("source_id AS __source", *[f"{c} AS __new_{c}" for c in UPDATABLE])
-    upd = bounded_broadcast(upd, ctx.broadcast_rows)
-    joined = cur.join(upd, F.expr("source_id = __source"), "left")
+    cur = current.select(F.lit(True).alias("__kept"), *SUBSCRIPTION_COLUMNS)
+    new_id = name_uuid_sql(sql_text(ctx.batch_code), str(int(ctx.attempt)), "source_id")
+    new = latest.select(*[(new_id if c == "subscription_id" else F.col(c)).alias(f"__new_{c}")
+                          for c in SUBSCRIPTION_COLUMNS])
+    joined = cur.join(new, F.expr("source_id = __new_source_id"), "full_outer")
     started = f"CAST('{ctx.started_at:%Y-%m-%d %H:%M:%S}' AS TIMESTAMP_NTZ)"
-    updated = joined.selectExpr(*[
-        f"CASE WHEN __source IS NOT NULL THEN __new_{c} ELSE {c} END AS {c}" if c in UPDATABLE
-        else f"CASE WHEN __source IS NOT NULL THEN {started} ELSE {c} END AS {c}" if c == "updated_at"
-        else c
+    inserted = {
+        "created_at": started, "updated_at": started, "batch_code": sql_text(ctx.batch_code),
+        "attempt": str(int(ctx.attempt)),
+    }
+    updated = {c: f"__new_{c}" for c in UPDATABLE} | {"updated_at": started}
+    return joined.selectExpr(*[
+        f"CASE WHEN __kept IS NULL THEN {inserted.get(c, f'__new_{c}')} "
+        f"WHEN __new_source_id IS NOT NULL THEN {updated.get(c, c)} ELSE {c} END AS {c}"
         for c in SUBSCRIPTION_COLUMNS
     ])
-    matched_ids = (
-        cur.select(F.col("source_id").alias("__hit"))
-        .join(upd.select(F.col("__source").alias("__hit")), "__hit", "left_semi")
-        .distinct()
-    )
-    inserts = latest.join(F.broadcast(matched_ids), latest["source_id"] == matched_ids["__hit"], "left_anti")
-    inserts = inserts.select(*[
-        name_uuid_sql(sql_text(ctx.batch_code), str(int(ctx.attempt)), "source_id").alias(c)
-        if c == "subscription_id"
-        else ts(ctx.started_at).alias(c) if c in ("created_at", "updated_at")
-        else F.lit(ctx.batch_code).alias(c) if c == "batch_code"
-        else F.lit(ctx.attempt).alias(c) if c == "attempt"
-        else F.col(c)
-        for c in SUBSCRIPTION_COLUMNS
-    ])
-    return updated.unionByName(inserts)

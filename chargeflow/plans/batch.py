@@ -10,7 +10,9 @@ snapshot back before billing from it, and appends the ``COMPLETED`` row last.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import time
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -227,10 +229,8 @@ class BatchPlan:
 
     @cached_property
     def audited_subscriptions(self) -> DataFrame:
-        """``to_subscriptions`` rows: valid, complete messages, repeats kept."""
-        return self.message_payloads.filter(
-            (F.col("outcome") == validation.OK) & F.col("missing").isNull()
-        ).select(*subscriptions.SUBSCRIPTION_COLUMNS)
+        """``to_subscriptions`` rows: every valid message, repeats kept."""
+        return self.message_payloads.filter(F.col("outcome") == validation.OK).select(*subscriptions.SUBSCRIPTION_COLUMNS)
 
     @cached_property
     def messages_quarantined(self) -> DataFrame:
@@ -297,13 +297,13 @@ class BatchPlan:
 
     @cached_property
     def occurrences_priced(self) -> DataFrame:
-        """Valid, complete occurrences, priced, rounded and classed: the billable ones."""
-        return self._finish_pricing(self.occurrences_checked.filter(F.col("missing").isNull()).drop("missing"))
+        """Every valid occurrence, priced, rounded and classed; a missing field stays null in its item."""
+        return self._finish_pricing(self.occurrences_checked.drop("missing"))
 
     @cached_property
     def occurrences_priced_all(self) -> DataFrame:
-        """Every valid occurrence priced, quarantined ones included."""
-        return self._finish_pricing(self.occurrences_checked.drop("missing"))
+        """The same occurrences: none is held back from billing."""
+        return self.occurrences_priced
 
     @cached_property
     def recurring_items(self) -> DataFrame:
@@ -377,16 +377,17 @@ class BatchPlan:
         ctx = self.ctx
         spark = self.inputs.staging.sparkSession
         _ensure_checkpoint_dir(spark, store)
-        _append_run(store, ctx, STARTED, None)
+        began = time.monotonic()
+        _append_run(store, ctx, STARTED, ctx.started_at, None)
         self._cut("charges_with_lcp")
         self._cut("accounts")
         self._cut("messages_validated")
-        store.write(self.audited_subscriptions, "subscription_audit")
+        store.write_run(self.audited_subscriptions, "subscription_audit", ctx.batch_code, ctx.attempt)
         self._cut("latest_subscriptions")
-        store.write(
+        store.write_run(
             self.merged_subscriptions.withColumns({
                 "snapshot_batch": F.lit(ctx.batch_code), "snapshot_attempt": F.lit(ctx.attempt)}),
-            "subscriptions",
+            "subscriptions", ctx.batch_code, ctx.attempt,
         )
         if self.bill_from_merged:
             self.use_subscriptions(store.read("subscriptions").filter(
@@ -395,18 +396,18 @@ class BatchPlan:
         self._cut("one_off_validated")
         self._cut("occurrences_validated")
         built = self._cut("items_with_ids")
-        store.write(items.stamp_outputs(built, ctx), "items")
-        store.write(items.item_lines(built).withColumns({
+        store.write_run(items.stamp_outputs(built, ctx), "items", ctx.batch_code, ctx.attempt)
+        store.write_run(items.item_lines(built).withColumns({
             "quantity": F.coalesce(F.col("quantity"), F.lit(1).cast("bigint")),
             "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
             "ingested_at": ts(ctx.started_at), "archive_flag": F.lit("Y"),
-        }), "lines")
-        store.write(self.one_off_error_rows(), "one_off_errors")
-        store.write(self.recurring_error_rows(), "recurring_errors")
+        }), "lines", ctx.batch_code, ctx.attempt)
+        store.write_run(self.one_off_error_rows(), "one_off_errors", ctx.batch_code, ctx.attempt)
+        store.write_run(self.recurring_error_rows(), "recurring_errors", ctx.batch_code, ctx.attempt)
         handled = self.occurrences_validated.select("source_id", "frequency", "cutoff")
-        store.write(schedule.advance_cutoffs(self.current_cutoffs, handled).withColumns({
+        store.write_run(schedule.advance_cutoffs(self.current_cutoffs, handled).withColumns({
             "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
-            "ingested_at": ts(ctx.started_at)}), "cutoffs")
+            "ingested_at": ts(ctx.started_at)}), "cutoffs", ctx.batch_code, ctx.attempt)
         row = stored_metrics(store, ctx, self.latest_subscriptions).first().asDict()
         percent = _percent(row["first_failures"], row["items"])
         breached = (percent is not None and percent > ctx.failure_percent) or (
@@ -414,7 +415,9 @@ class BatchPlan:
         row.update({"failure_percent": percent, "breached": breached})
         state = FAILED if (ctx.enforce_failure_gate and breached) else COMPLETED
         if record_completion:
-            _append_run(store, ctx, state, json.dumps(row, default=str, sort_keys=True))
+            # The run's own clock: a machine whose clock is behind must not hide the run from the next one.
+            ended = ctx.started_at + dt.timedelta(seconds=max(1, round(time.monotonic() - began)))
+            _append_run(store, ctx, state, ended, json.dumps(row, default=str, sort_keys=True))
         return RunResult(spark, store, ctx, row, state if record_completion else STARTED, built)
 
 
@@ -478,16 +481,15 @@ class RunResult:
         return df.filter((F.col("batch_code") == self.ctx.batch_code) & (F.col("attempt") == self.ctx.attempt))
 
 
-def _append_run(store: Warehouse, ctx: RunContext, state: str, metadata: str | None) -> None:
+def _append_run(store: Warehouse, ctx: RunContext, state: str, at: dt.datetime, metadata: str | None) -> None:
     spark = store.spark
     row = spark.createDataFrame(
         [(ctx.batch_code, ctx.attempt, state, ctx.low, ctx.high, None, metadata)],
         "batch_code string, attempt int, state string, watermark_low timestamp_ntz, "
         "watermark_high timestamp_ntz, comments string, metadata string",
     )
-    # The start row carries the run's start time, which stamps its outputs.
-    created = ts(ctx.started_at) if state == STARTED else F.localtimestamp()
-    store.append(row.withColumn("created_at", created), "runs")
+    # The start row's time stamps the run's outputs.
+    store.append(row.withColumn("created_at", ts(at)), "runs")
 
 
 def _missing_for_item(overrides: dict) -> F.Column:

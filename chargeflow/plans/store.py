@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -93,7 +94,8 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
         ("valid_from", TS), ("valid_to", TS), ("adhoc_flag", S), ("fast_payment_flag", S),
         ("individual_flag", S), ("release_reserve_flag", S), ("release_waf_flag", S), ("case_id", S),
         ("narrative", S), ("event_id", S), ("source_type", S), ("source_id", S), ("debt_date", TS),
-        ("retry_count", INT), ("first_failure", DATE), ("ingest_date", DATE)), ["ingest_date"]),
+        ("retry_count", INT), ("first_failure", DATE), ("ingest_date", DATE), ("delivery", S)),
+        ["ingest_date", "delivery"]),
     "accounts": (_schema(("party_id", S), ("division", S), ("currency", S), ("sub_account_type", S),
                          ("bill_cycle", S), ("account_id", S), ("sub_account_id", S)), []),
 }
@@ -154,6 +156,14 @@ class Warehouse:
             writer = writer.mode(mode)
         writer.parquet(self.path(table))
 
+    def write_run(self, df: DataFrame, table: str, batch_code: str, attempt: int) -> None:
+        """Replace the rows that one attempt stored in ``table``, also by none at all."""
+        schema, parts = TABLES[table]
+        batch, number = parts
+        folder = f"{self.path(table)}/{batch}={quote(batch_code, safe=' ()!,;@&$')}/{number}={int(attempt)}"
+        rows = df.select(*[f.name for f in schema.fields if f.name not in parts])
+        rows.hint("rebalance").write.mode("overwrite").parquet(folder)
+
     def append(self, df: DataFrame, table: str) -> None:
         schema, _ = TABLES[table]
         df.select(*[f.name for f in schema.fields]).coalesce(1).write.mode("append").parquet(self.path(table))

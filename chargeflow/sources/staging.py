@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from chargeflow.context import RunContext
 from chargeflow.functions.columns import clean, clean_sql, name_ref, ts
-from chargeflow.operators.joins import bounded_broadcast
 from chargeflow.operators.runs import committed_rows
 
 # Staging column -> charge column, in the charge schema's order.
@@ -118,8 +117,8 @@ def retry_charges(staging: DataFrame, errors: DataFrame, runs: DataFrame, ctx: R
 
     Joins on trimmed transaction id and sub-account type, both sides reading ``RECR``
     as ``CHRG``; the staged row's status and age are not checked. The retry count and
-    first failure come from the error. The window's errors are small next to staging,
-    so they are broadcast when their count allows and staging is never shuffled.
+    first failure come from the error. Spark picks the join from the
+    measured size of the window's errors.
     """
     keys = retryable_errors(errors, runs, ctx).select(
         F.col("txn_id").alias("__txn"),
@@ -127,7 +126,6 @@ def retry_charges(staging: DataFrame, errors: DataFrame, runs: DataFrame, ctx: R
         F.col("retry_count").alias("__retry"),
         F.col("first_failure").alias("__first"),
     )
-    keys = bounded_broadcast(keys, ctx.broadcast_rows)
     # Only the two key columns are trimmed for the join; the matched rows alone are
     # normalized afterwards.
     staged = staging.withColumns({"__txn_key": clean("txn_header_id"), "__type_key": charge_type("sa_type_cd")})

@@ -20,14 +20,15 @@ from chargeflow.sources.staging import CHARGE_COLUMNS, UPLOADED, normalize_charg
 from chargeflow.sources.tables import SCHEMAS, table_path
 
 
-def ingest_staging(staging: DataFrame, store: Warehouse) -> DataFrame:
-    """Normalize staged rows and store them partitioned by ingest day.
+def ingest_staging(staging: DataFrame, store: Warehouse, delivery: str = "full") -> DataFrame:
+    """Normalize staged rows and store them partitioned by ingest day and delivery.
 
-    Dynamic partition overwrite replaces only the days present, so rerunning a load after
-    a stop neither duplicates nor loses rows. Returns the stored table, read back with
+    Loading a delivery again replaces its own rows only: a rerun after a stop neither
+    duplicates nor loses rows, and further deliveries for a day add to it. Returns the stored table, read back with
     its declared schema.
     """
-    typed = normalize_charges(staging).withColumn("ingest_date", F.to_date("ingested_at"))
+    typed = normalize_charges(staging).withColumns({
+        "ingest_date": F.to_date("ingested_at"), "delivery": F.lit(delivery)})
     store.write(typed, "staging")
     return store.read("staging").select(*CHARGE_COLUMNS)
 
@@ -81,8 +82,13 @@ def stream_staged_charges_job(spark: SparkSession, tables_dir: str, store: Wareh
     """Drain the staged charge files of ``tables_dir`` through the stream; the new-work table."""
     store = store or Warehouse.fresh(spark, "stream")
     out = store.path("new_work")
-    run_staged_stream(spark, os.path.dirname(table_path(tables_dir, "charge_staging")), out,
-                      store.path("_checkpoints/new_work"), pattern="charge_staging.parquet")
+    table = table_path(tables_dir, "charge_staging")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # A table is one file or a folder of part files.
+    folder, pattern = ((table, "*.parquet") if files.getFileStatus(path).isDirectory()
+                       else (os.path.dirname(table), os.path.basename(table)))
+    run_staged_stream(spark, folder, out, store.path("_checkpoints/new_work"), pattern=pattern)
     return read_new_work(spark, out)
 
 

@@ -54,21 +54,15 @@ def test_plain_number_text(spark):
     assert [r[0] for r in ints.select(plain_number("v")).collect()] == ["10", "0", "2000000000000"]
 
 
-def test_open_end_marker_and_status(spark):
-    start = ts("2020-03-01 00:00:00")
-    cases = [
-        (start, start, "N", "ACTIVE"),
-        (start, ts("2000-01-01 00:00:00"), "N", "ACTIVE"),
-        (start, ts("2000-01-01 00:00:00.123"), "N", "ACTIVE"),
-        (start, ts("2100-01-01 00:00:00"), "N", "ACTIVE"),
-        (start, ts("1900-01-01 00:00:00"), "N", "INACTIVE"),
-        (start, ts("2000-01-01 00:00:01"), "N", "INACTIVE"),
-        (ts("1999-01-01 00:00:00"), ts("2030-01-01 00:00:00"), " y ", "INACTIVE"),
-        (ts("1999-01-01 00:00:00"), ts("2030-01-01 00:00:00"), None, "ACTIVE"),
-    ]
-    df = spark.createDataFrame([c[:3] for c in cases], "vf timestamp_ntz, vt timestamp_ntz, cancel string")
-    out = df.withColumn("vt2", resolve_open_end("vt")).withColumn("status", subscription_status("vf", "vt2", "cancel"))
-    got = out.select("vt2", "status").collect()
-    assert [r["status"] for r in got] == [c[3] for c in cases]
-    assert got[2]["vt2"] == ts("2100-01-01 00:00:00")
-    assert got[4]["vt2"] == ts("1900-01-01 00:00:00")
+def test_century_starts_mean_no_end(spark):
+    ends = {"2200-01-01 00:00:00": "2100-01-01 00:00:00", "2050-01-01 00:00:00": "2050-01-01 00:00:00",
+            "2200-01-02 00:00:00": "2200-01-02 00:00:00"}
+    df = spark.createDataFrame([(ts(e),) for e in ends], "v timestamp_ntz")
+    assert [r[0] for r in df.select(resolve_open_end("v")).collect()] == [ts(e) for e in ends.values()]
+
+
+def test_status_needs_a_forward_validity_and_no_cancellation(spark):
+    day = lambda d: ts(f"2026-05-{d:02d} 00:00:00")
+    df = spark.createDataFrame([(day(4), day(3), None), (day(4), None, "n"), (None, day(3), "y"), (day(2), day(3), "x")],
+                               "a timestamp_ntz, b timestamp_ntz, c string")
+    assert [r[0] for r in df.select(subscription_status("a", "b", "c")).collect()] == ["INACTIVE", "ACTIVE", "INACTIVE", "ACTIVE"]

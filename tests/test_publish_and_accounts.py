@@ -135,25 +135,18 @@ def test_backfill_rebuilds_only_missing_sources(spark):
     assert got == [("R1", 12, "B1"), ("R2", 14, "B1")]
 
 
-def test_due_periods_catch_up_one_row_each(spark):
-    subs = spark.createDataFrame([
-        (f"S{i}", f"R{i}", freq, ts(created), ts(created), ts("2026-09-30 00:00:00"))
-        for i, (freq, created) in enumerate([("BPMO", "2026-03-10 00:00:00"), ("BPMO", "2026-05-11 00:00:00"),
-                                             ("BPMO", "2026-08-11 00:00:00"), ("BPDY", "2026-09-12 00:00:00")])
-    ], "subscription_id string, source_id string, frequency string, created_at timestamp_ntz, "
-       "valid_from timestamp_ntz, valid_to timestamp_ntz")
-    for c in ["txn_id", "product_id", "lcp", "division", "party_id", "sub_account_type", "currency"]:
-        subs = subs.withColumn(c, F.lit("x"))
-    subs = subs.withColumns({"price": F.lit(Decimal("1")).cast("decimal(28,18)"), "quantity": F.lit(1).cast("bigint"),
-                             "status": F.lit("ACTIVE")})
-    month_ends = [dt.date(2026, m + 1, 1) - dt.timedelta(days=1) for m in range(1, 12)]
-    windows = [{"bill_cyc_cd": "BPMO", "win_start_dt": ts(f"{d} 00:00:00"), "win_end_dt": ts(f"{d} 00:00:00")}
-               for d in month_ends]
-    windows += [{"bill_cyc_cd": "BPDY", "win_start_dt": ts("2026-09-01 00:00:00") + dt.timedelta(days=i),
-                 "win_end_dt": ts("2026-09-01 00:00:00") + dt.timedelta(days=i)} for i in range(40)]
-    calendar = table(spark, "bill_calendar", windows)
-    none = spark.createDataFrame([], "source_id string, frequency string, cutoff timestamp_ntz")
-    due = schedule.due_occurrences(subs, calendar, none, ts("2026-09-30 00:00:00"))
-    counts = {r["source_id"]: r["count"] for r in due.groupBy("source_id").count().collect()}
-    assert counts == {"R0": 7, "R1": 5, "R2": 2, "R3": 19}
-    assert schedule.due_occurrences(subs, calendar, none, ts("2026-10-01 00:00:00")).count() == 0
+def test_due_periods_follow_the_last_cutoff_or_the_start(spark):
+    weeks = [ts("2026-02-01 00:00:00") + dt.timedelta(days=7 * i) for i in range(6)]
+    calendar = table(spark, "bill_calendar", [
+        {"bill_cyc_cd": "BPWK", "win_start_dt": w - dt.timedelta(days=6), "win_end_dt": w} for w in weeks])
+    rows = [("new", ts("2026-02-09 10:00:00"), ts("2027-01-01 00:00:00")), ("billed", weeks[0], ts("2027-01-01 00:00:00")),
+            ("expired", weeks[0], ts("2026-02-20 00:00:00"))]
+    subs = spark.createDataFrame(rows, "source_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    subs = subs.withColumns({c: F.lit("x") for c in ["subscription_id", "txn_id", "product_id", "lcp", "division", "party_id",
+                                                     "sub_account_type", "currency"]})
+    subs = subs.withColumns({"status": F.lit("ACTIVE"), "created_at": F.col("valid_from"), "frequency": F.lit("BPWK"), "quantity": F.lit(1).cast("bigint"),
+                             "price": F.lit(Decimal("1")).cast("decimal(28,18)")})
+    last = spark.createDataFrame([("billed", "BPWK", weeks[2])], "source_id string, frequency string, cutoff timestamp_ntz")
+    due = schedule.due_occurrences(subs, calendar, last, weeks[4])
+    assert sorted((r.source_id, r.cutoff) for r in due.collect()) == [
+        ("billed", weeks[3]), ("billed", weeks[4]), ("new", weeks[2]), ("new", weeks[3]), ("new", weeks[4])]

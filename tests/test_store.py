@@ -38,3 +38,13 @@ def test_rewriting_a_run_leaves_other_runs_alone(spark):
     assert counts == {"B1": 3, "B2": 4}
     assert store.read("items").count() == 0
     assert store.read("cutoffs").filter(F.col("attempt") == 1).count() == 7
+
+
+def test_an_empty_rewrite_replaces_the_attempt(spark):
+    store = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "w"))
+    schema = store.schema("cutoffs")
+    for attempt in (1, 2):
+        rows = spark.createDataFrame([("R1", "BPDY", None, None, "B 1", attempt)], schema)
+        store.write_run(rows, "cutoffs", "B 1", attempt)
+    store.write_run(spark.createDataFrame([], schema), "cutoffs", "B 1", 2)
+    assert [(r.batch_code, r.attempt) for r in store.read("cutoffs").collect()] == [("B 1", 1)]
