@@ -77,12 +77,12 @@ def find_licences(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: s
     ``whole_text`` is the licence whose entire text the document is; ``notices`` are those
     that it has as one of its lines. Null and empty texts have neither.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).alias(id),
-                        canonical(F.col(text)).alias("lines"))
-    lines = F.transform(F.split("lines", "\n"), digest)
-    units = texts.select("row", id, F.explode_outer(F.array_distinct(F.array_compact(F.concat(
-        F.array(digest(F.col("lines"))), F.coalesce(lines, F.array().cast("array<string>")))))).alias("digest"),
-        digest(F.col("lines")).alias("whole"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).alias(id), canonical(F.col(text)).alias("lines"))
+    # The whole text's digest is taken before its lines become rows, so once for each document.
+    digests = texts.select("row", id, digest(F.col("lines")).alias("whole"),
+                           F.transform(F.split("lines", "\n"), digest).alias("lines"))
+    units = digests.select("row", id, "whole", F.explode_outer(F.array_distinct(F.array_compact(F.concat(
+        F.array("whole"), F.coalesce("lines", F.array().cast("array<string>")))))).alias("digest"))
     return (units.join(known, "digest", "left").groupBy("row", id)
             .agg(F.min(F.when(F.col("digest") == F.col("whole"), F.col("licence"))).alias("whole_text"),
                  F.array_sort(F.collect_set("licence")).alias("notices")).drop("row"))
