@@ -33,7 +33,6 @@ class RunContext:
     failure_count: int | None = None
     # When set, a breached gate records the run FAILED, so its outputs stay invisible.
     enforce_failure_gate: bool = False
-    # Largest side (rows) that a join may broadcast after counting it.
 
     @property
     def as_of(self) -> dt.datetime:

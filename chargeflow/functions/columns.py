@@ -80,7 +80,13 @@ def exact_amount_sql(price: str, quantity: str) -> str:
     qty = f"CAST({quantity} AS DECIMAL(19,0))"
     whole_product = f"try_cast(CAST({whole} AS DECIMAL(11,0)) * {qty} AS DECIMAL(37,18))"
     fraction_product = f"CAST(CAST({p} - {whole} AS DECIMAL(18,18)) * {qty} AS DECIMAL(37,18))"
-    return f"CAST({whole_product} + {fraction_product} AS DECIMAL(38,18))"
+    # From 10^19 on the sum's type would lose the last place, so its digits are put together as text.
+    digits = f"abs({fraction_product})"
+    integer = f"abs(CAST({whole} AS DECIMAL(11,0)) * {qty}) + floor({digits})"
+    places = f"CAST(CAST({digits} % CAST(1 AS DECIMAL(1,0)) AS DECIMAL(18,18)) * CAST(1000000000000000000 AS DECIMAL(19,0)) AS BIGINT)"
+    large = (f"try_cast(concat(CASE WHEN ({p} < 0) <> ({qty} < 0) THEN '-' ELSE '' END, CAST({integer} AS STRING), '.', "
+             f"lpad(CAST({places} AS STRING), 18, '0')) AS DECIMAL(38,18))")
+    return f"coalesce(CAST({whole_product} + {fraction_product} AS DECIMAL(38,18)), {large})"
 
 
 def exact_amount(price: str, quantity: str) -> Column:
@@ -90,8 +96,8 @@ def exact_amount(price: str, quantity: str) -> Column:
     the fraction before billing rounds it again. Splitting the price into its integer
     and fractional parts keeps both partial products exact: the integer part times the
     quantity is an exact integer, the fraction times the quantity fits
-    ``decimal(37,18)``, and their sum is typed ``decimal(38,18)``. A product of 10^19 or
-    more does not fit and gives null.
+    ``decimal(37,18)``, and their sum is typed ``decimal(38,18)``. Only a product of 10^20
+    or more, which that type can't hold, gives null.
     """
     return F.expr(exact_amount_sql(name_ref(price), name_ref(quantity)))
 
@@ -117,8 +123,8 @@ def plain_number(column: str | Column) -> Column:
     all their digits (10 stays '10').
     """
     col = F.col(column) if isinstance(column, str) else column
-    text = col.cast("string")
-    text = F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
+    # A cast to text may write an exponent, depending on the session's settings.
+    text = F.regexp_replace(F.replace(F.format_number(col, 18), F.lit(",")), r"\.?0+$", "")
     return F.regexp_replace(text, r"^(-?)0\.", "$1.")
 
 

@@ -54,12 +54,14 @@ def resolve_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Every match gives a row; no match gives one row with both ids null; a null key
     never matches. Spark broadcasts the lookup when its size allows; otherwise a shuffle
-    join runs, and adaptive execution splits a hot party's partition.
+    join runs, and adaptive execution splits a hot party's partition. Rows without a party
+    are spread over all partitions by a key that no trimmed party id equals.
     """
     lookup = accounts.selectExpr(*[f"{k} AS __{k}" for k in LOOKUP_KEYS],
                                  "account_id AS __account_id", "sub_account_id AS __sub_account_id")
-    cond = F.expr(" AND ".join(f"{k} = __{k}" for k in LOOKUP_KEYS))
-    out = df.join(lookup, cond, "left")
+    keyed = df.withColumn("__party", F.expr("coalesce(party_id, concat(' ', txn_id))"))
+    cond = F.expr(" AND ".join(f"{'__party' if k == 'party_id' else k} = __{k}" for k in LOOKUP_KEYS))
+    out = keyed.join(lookup, cond, "left")
     return out.selectExpr(*[name_ref(c) for c in df.columns],
                           "__account_id AS account_id", "__sub_account_id AS sub_account_id")
 

@@ -28,6 +28,9 @@ LINE_COLUMNS = ["line_id", "item_id", "line_type", "amount", "price", "currency"
 FLAG_COLUMNS = ["adhoc_flag", "fast_payment_flag", "individual_flag", "release_reserve_flag", "release_waf_flag"]
 STAMP_COLUMNS = ["batch_code", "attempt", "ingested_at", "created_at", "archive_flag"]
 
+#: Copies of one repeated item that are numbered at once.
+COPY_BLOCK = 10_000
+
 RECURRING_SOURCE = "REC_CHG"
 EVENT_SOURCE = "EVENT"
 RECURRING_HASH = "###"
@@ -106,11 +109,13 @@ def assign_ids(items: DataFrame, ctx: RunContext) -> DataFrame:
     among identical rows, so repeated input rows still get distinct ids, a rerun of the
     same input gets the same ids, and other runs never collide. Identical rows are
     counted with a partial aggregation (a hot group collapses map-side) and expanded
-    back, so every copy is kept.
+    back in blocks of ``COPY_BLOCK``, so every copy is kept and none of the arrays grows
+    with the number of copies alone.
     """
     cols = ITEM_COLUMNS + LINE_FIELDS
     counted = items.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    expanded = counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+    blocks = counted.withColumn("__from", F.expr(f"explode(sequence(1L, __copies, {COPY_BLOCK}L))"))
+    expanded = blocks.withColumn("__copy", F.expr(f"explode(sequence(__from, least(__copies, __from + {COPY_BLOCK - 1})))"))
     # The usual JSON form of a timestamp ends at milliseconds.
     content = ("to_json(struct(" + ", ".join(name_ref(c) for c in cols)
                + "), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))")

@@ -367,7 +367,8 @@ class BatchPlan:
         """Run the batch into ``store`` and record it in the store's run log.
 
         Order: ``STARTED``; the audit trail; the subscription snapshot, read back to bill
-        from; items and lines; both error tables; the cutoff snapshot; then ``COMPLETED``
+        from; items and lines; both error tables and the rows that lack a required field; the
+        cutoff snapshot; then ``COMPLETED``
         with the run's metrics (``FAILED`` instead when the failure gate is enforced and
         breached). Frames with several consumers (the run's pending charges, the account
         lookup, validated messages, one-offs and occurrences, the latest messages, the
@@ -404,6 +405,7 @@ class BatchPlan:
         }), "lines", ctx.batch_code, ctx.attempt)
         store.write_run(self.one_off_error_rows(), "one_off_errors", ctx.batch_code, ctx.attempt)
         store.write_run(self.recurring_error_rows(), "recurring_errors", ctx.batch_code, ctx.attempt)
+        store.write_run(self.quarantined, "quarantined", ctx.batch_code, ctx.attempt)
         handled = self.occurrences_validated.select("source_id", "frequency", "cutoff")
         store.write_run(schedule.advance_cutoffs(self.current_cutoffs, handled).withColumns({
             "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),

@@ -69,6 +69,8 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "recurring_errors": (_schema(*_SUBSCRIPTION_FIELDS, ("cutoff", TS), ("retry_count", INT),
                                  ("first_failure", DATE), ("code", S), ("reason", S), ("ingested_at", TS),
                                  *_RUN_PARTS), ["batch_code", "attempt"]),
+    "quarantined": (_schema(("kind", S), ("txn_id", S), ("source_id", S), ("missing", S), ("code", S),
+                            ("retry_count", INT), *_RUN_PARTS), ["batch_code", "attempt"]),
     "published_headers": (_schema(("item_id", S), ("sub_account_id", S), ("start_date", TS), ("end_date", TS),
                                   ("bill_after", TS), ("description", S), ("status", S), ("frequency", S),
                                   ("product_id", S), ("adhoc_flag", S), ("group_reference", S),

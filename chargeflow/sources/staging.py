@@ -153,7 +153,8 @@ def pending_backlog(staging: DataFrame, division_attrs: DataFrame, subscriptions
     """Every staged ``UPLD`` charge, any ingest time, with its legal entity and subscription.
 
     Unlike a run's view, the sub-account type is only trimmed. Several legal entities
-    or subscriptions give several rows; none gives null.
+    or subscriptions give several rows; none gives null. One-off charges, which have no
+    recurring id, are spread over all partitions by a key that no trimmed source id equals.
     """
     from chargeflow.operators.reference import legal_entities
 
@@ -163,5 +164,6 @@ def pending_backlog(staging: DataFrame, division_attrs: DataFrame, subscriptions
     subs = subscriptions_raw.select(
         clean("source_id").alias("__source"), F.col("subscription_id")
     ).filter(F.col("__source").isNotNull())
-    out = with_lcp.join(subs, with_lcp["recurring_id"] == subs["__source"], "left").drop("__source")
+    keyed = with_lcp.withColumn("__key", F.expr("coalesce(recurring_id, concat(' ', txn_id))"))
+    out = keyed.join(subs, F.expr("__key = __source"), "left")
     return out.select(*CHARGE_COLUMNS, "lcp", "subscription_id")

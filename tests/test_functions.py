@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -45,6 +45,24 @@ def test_exact_amount_overflow_gives_null(spark):
     assert df.select(exact_amount("price", "qty")).first()[0] is None
 
 
+def test_amounts_of_twenty_digits_keep_every_place(spark):
+    rows = [(Decimal("5000000000"), 10**10), (Decimal("-5000000000.000000000000000001"), 10**10 + 1),
+            (Decimal("9.999999999999999999"), 9 * 10**18), (Decimal("-7000000000.1"), -(10**10))]
+    df = spark.createDataFrame(rows, "price decimal(28,18), qty bigint")
+    with localcontext(prec=60):
+        assert [r[0] for r in df.select(exact_amount("price", "qty")).collect()] == [p * q for p, q in rows]
+
+
+def test_plain_number_needs_no_session_setting(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(Decimal("0"),), (Decimal("0.0000001"),), (Decimal("1234567.5"),)], "v decimal(38,18)")
+        assert [r[0] for r in df.select(plain_number("v")).collect()] == ["0", ".0000001", "1234567.5"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_plain_number_text(spark):
     df = spark.createDataFrame(
         [(Decimal(v),) for v in ["2.50", "0.5", "-0.5", "3.000", "10", "0", "-12.250"]], "v decimal(38,18)")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
 from chargeflow.operators import runs as rn
+from chargeflow.operators.accounts import resolve_accounts
+from chargeflow.operators.items import assign_ids
 from chargeflow.plans.batch import BatchPlan, RunInputs
 from chargeflow.plans.store import Warehouse
 from chargeflow.sources.state import (
@@ -173,6 +175,23 @@ def test_ids_do_not_depend_on_partitioning(inputs, spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_many_copies_of_an_item_keep_distinct_ids(inputs):
+    one = BatchPlan(inputs, CTX).bill_items.limit(1)
+    copies = one.withColumn("copy", F.expr("explode(sequence(1, 25001))")).drop("copy")
+    ids = assign_ids(copies, CTX).select("item_id", "line_id")
+    assert ids.count() == ids.select("item_id").distinct().count() == ids.select("line_id").distinct().count() == 25001
+
+
+def test_charges_without_party_match_no_account_and_stay(inputs, spark):
+    charges = spark.createDataFrame([("T1", None), ("T2", None), (None, None)], "txn_id string, party_id string").selectExpr(
+        "*", "'GBP' AS currency", "'CHRG' AS sub_account_type", "'00001' AS division")
+    accounts = spark.createDataFrame([(None, "GBP", "CHRG", "00001", "A", "S"), ("P", "GBP", "CHRG", "00001", "B", "S")],
+                                     "party_id string, currency string, sub_account_type string, division string, "
+                                     "account_id string, sub_account_id string")
+    found = resolve_accounts(charges, accounts).collect()
+    assert sorted(str(r.txn_id) for r in found) == ["None", "T1", "T2"] and all(r.account_id is None for r in found)
+
+
 def test_subscriptions_and_catch_up(inputs):
     plan = BatchPlan(inputs, CTX)
     merged = {r["source_id"]: r for r in plan.merged_subscriptions.collect()}
@@ -196,6 +215,8 @@ def test_execute_rerun_and_visibility(inputs, spark, scratch):
     again = BatchPlan(inputs, CTX).execute(store)
     assert first.metrics["items"] == again.metrics["items"] == store.read("items").count()
     assert store.read("lines").count() == store.read("items").count()
+    kept = store.read("quarantined").select("kind", "txn_id", "missing").collect()
+    assert sorted(map(tuple, kept)) == sorted(map(tuple, BatchPlan(inputs, CTX).quarantined.select("kind", "txn_id", "missing").collect()))
     runs = inputs.runs.unionByName(store.read("runs"))
     assert rn.committed_rows(store.read("items"), runs, "batch_code", "attempt").count() == first.metrics["items"]
     assert first.state == "COMPLETED"
