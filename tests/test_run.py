@@ -220,3 +220,13 @@ def test_execute_rerun_and_visibility(inputs, spark, scratch):
     runs = inputs.runs.unionByName(store.read("runs"))
     assert rn.committed_rows(store.read("items"), runs, "batch_code", "attempt").count() == first.metrics["items"]
     assert first.state == "COMPLETED"
+
+
+def test_a_valid_message_without_end_is_audited_and_recorded(inputs, spark, scratch):
+    message = staged("T20", sa_type_cd="RECR", recr_idfr="R20", recr_rate=money("3"), bill_period_cd="BPDY")
+    given = RunInputs(**{**inputs.__dict__, "staging": table(spark, "charge_staging", [message])})
+    store = Warehouse(spark, os.path.join(scratch, "incomplete-store"))
+    BatchPlan(given, CTX).execute(store)
+    kept = store.read("quarantined").select("kind", "txn_id", "missing", "batch_code").collect()
+    assert [tuple(r) for r in kept if r.txn_id == "T20" and r.kind == "message"] == [("message", "T20", "valid_to", "RUN0002")]
+    assert [r.txn_id for r in store.read("subscription_audit").collect()] == ["T20"]
