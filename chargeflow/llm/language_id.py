@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeflow.llm.words import NOT_WORD, WordHasher, pieces
 
@@ -151,11 +152,12 @@ def train(labelled: DataFrame, vocabulary_file: str, text: str = "text", lang: s
     return languages, total / total.sum(0)
 
 
-def identify(docs: DataFrame, languages: list[str], chances: np.ndarray, vocabulary_file: str, id: str = "doc_id",
+def identify(docs: DataFrame, languages: list[str], chances: np.ndarray, vocabulary_file: str,
              text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, lang_pred, score (its probability among the languages).
+    """One row per row of ``docs``: row (all its columns), lang_pred, score (its probability among the languages).
 
     ``und`` with score 0 for null text, text without a letter, and where no language is known.
+    Rows keep their columns on the way, so that no join has to bring them back together.
     """
     words = vocabulary(vocabulary_file)
     model = docs.sparkSession.sparkContext.broadcast(chances)
@@ -163,19 +165,19 @@ def identify(docs: DataFrame, languages: list[str], chances: np.ndarray, vocabul
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(words)
         for batch in batches:
-            likely = np.zeros((batch.num_rows, len(languages)))
-            for first, data, ends in pieces(batch.column("text")):
+            likely, texts = np.zeros((batch.num_rows, len(languages))), batch.column("row").field(place).fill_null("")
+            for first, data, ends in pieces(texts):
                 starts, stops, word, owner = segmenter.words(data, ends)
                 logs = np.log(np.maximum(segmenter.forward(starts, stops, model.value), 1e-300))
                 for k in range(len(languages)):
                     likely[first:first + len(ends) - 1, k] += np.bincount(owner, logs[word, k], len(ends) - 1)
             likely = np.exp(likely - likely.max(1, keepdims=True)) if languages else likely
-            letters = np.array([bool(languages and LETTER.search(t or "")) for t in batch.column("text").to_pylist()], bool)
+            letters = np.array([bool(languages and LETTER.search(t.as_py())) for t in texts], bool)
             best = likely.argmax(1) if languages else np.zeros(batch.num_rows, int)
             sure = likely.max(1) / likely.sum(1) if languages else np.zeros(batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([languages[b] if l else "und" for b, l in zip(best, letters, strict=True)], pa.string()),
-                 pa.array(np.where(letters, sure, 0.0))], names=["id", "lang_pred", "score"])
+                [batch.column("row"), pa.array([languages[b] if l else "und" for b, l in zip(best, letters, strict=True)], pa.string()),
+                 pa.array(np.where(letters, sure, 0.0))], names=["row", "lang_pred", "score"])
 
-    texts = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return texts.mapInArrow(score, "id bigint, lang_pred string, score double").withColumnRenamed("id", id)
+    place, rows = docs.columns.index(text), docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(score, T.StructType([*rows.schema]).add("lang_pred", "string").add("score", "double"))

@@ -89,5 +89,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, by models of the labelled documents that aren't held out."""
     docs, words = table(spark, folder, "documents"), tokenizer("byte_bpe_multi_50k.tiktoken")
     languages, chances = language_id.train(docs.where(~held_out()), words)
-    return (language_id.identify(docs, languages, chances, words)
-            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+    return (language_id.identify(docs.select("doc_id", "text"), languages, chances, words)
+            .select("row.doc_id", held_out("row.doc_id").alias("held_out"), "lang_pred", "score"))

@@ -22,8 +22,7 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     words = tokenizer("byte_bpe_multi_50k.tiktoken")
     languages, chances = language_id.train(docs.where(~held_out()), words)
     found = language_id.identify(docs, languages, chances, words)
-    return docs.join(found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SCORE)).select("doc_id").distinct().hint("merge"),
-                     "doc_id", "left_semi").select(*docs.columns)
+    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SCORE)).select("row.*")
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -29,8 +29,8 @@ def test_sum_over_all_segmentations():
 def test_held_out_accuracy(spark):
     docs = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "documents.parquet"))
     languages, chances = train(docs.where(~held_out()), WORDS)
-    found = identify(docs.where(held_out()), languages, chances, WORDS).join(docs, "doc_id")
-    right, rows = found.agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
+    found = identify(docs.where(held_out()), languages, chances, WORDS)
+    right, rows = found.agg(F.count_if(F.col("row.lang") == F.col("lang_pred")), F.count("*")).first()
     assert right >= 0.95 * rows
 
 
@@ -39,7 +39,9 @@ def test_odd_texts(spark):
             (6, "x" * 100_000, None), (7, "日本語", None)]
     docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, lang string, score double")
     languages, chances = train(docs.where("doc_id < 5"), WORDS)
-    found = {r.doc_id: (r.lang_pred, r.score) for r in identify(docs, languages, chances, WORDS).collect()}
+    result = identify(docs, languages, chances, WORDS).collect()
+    found = {r.row.doc_id: (r.lang_pred, r.score) for r in result}
+    assert {tuple(r.row) for r in result} == {(*r, 0.5) for r in rows}
     assert languages == ["de", "en"] and [found[i][0] for i in (1, 2, 3, 4, 5)] == ["en", "de", "und", "und", "und"]
     assert all(0 <= s <= 1 for _, s in found.values()) and found[6][0] in languages and found[7][0] in languages
     nothing = train(docs.limit(0), WORDS)
