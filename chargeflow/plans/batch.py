@@ -36,7 +36,11 @@ from chargeflow.sources.tables import Tables
 
 @dataclass
 class RunInputs:
-    """A run's inputs. State frames use the engine's column names."""
+    """A run's inputs. State frames use the engine's column names.
+
+    A run takes its charges from ``ingested`` and its accounts from ``account_lookup``, the
+    stored tables of both, where these are given.
+    """
 
     staging: DataFrame
     division_attrs: DataFrame
@@ -50,6 +54,8 @@ class RunInputs:
     cutoffs: DataFrame
     one_off_errors: DataFrame
     recurring_errors: DataFrame
+    ingested: DataFrame | None = None
+    account_lookup: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "RunInputs":
@@ -70,14 +76,18 @@ class RunInputs:
         )
 
     @classmethod
-    def from_store(cls, tables: Tables, store: Warehouse) -> "RunInputs":
+    def from_store(cls, tables: Tables, store: Warehouse, known_by: dt.datetime | None = None) -> "RunInputs":
         """Inputs whose state is the delivered state plus everything ``store`` holds.
 
+        With ``known_by``, delivered runs logged from that time on don't count as committed.
+        Charges and accounts come from the store once it holds them.
+
         Subscriptions are the snapshot of the store's latest committed run that wrote
         one, or the delivered table before any such run.
         """
         base = cls.from_tables(tables)
-        runs = base.runs.unionByName(store.read("runs"))
+        delivered = base.runs if known_by is None else base.runs.filter(F.col("created_at") < ts(known_by))
+        runs = delivered.unionByName(store.read("runs"))
         cutoffs = base.cutoffs.unionByName(store.read("cutoffs").select(*base.cutoffs.columns))
         one_off = base.one_off_errors.unionByName(store.read("one_off_errors").select(*base.one_off_errors.columns))
         recurring = base.recurring_errors.unionByName(
@@ -90,6 +100,8 @@ class RunInputs:
             code_values=base.code_values, bill_calendar=base.bill_calendar, acct=base.acct,
             sub_acct=base.sub_acct, runs=runs, subscriptions=subs, cutoffs=cutoffs,
             one_off_errors=one_off, recurring_errors=recurring,
+            ingested=store.read("staging") if store.exists("staging") else None,
+            account_lookup=store.read("accounts") if store.exists("accounts") else None,
         )
 
 
@@ -146,15 +158,22 @@ class BatchPlan:
 
     @cached_property
     def accounts(self) -> DataFrame:
+        if self.inputs.account_lookup is not None:
+            return self.inputs.account_lookup
         return accounts.account_dimension(self.inputs.acct, self.inputs.sub_acct, self.ctx.as_of)
 
     # -- charges -------------------------------------------------------------------
     @cached_property
     def new_charges(self) -> DataFrame:
+        if self.inputs.ingested is not None:
+            return stg.ingested_charges(self.inputs.ingested, self.ctx)
         return stg.new_charges(self.inputs.staging, self.ctx)
 
     @cached_property
     def retry_charges(self) -> DataFrame:
+        if self.inputs.ingested is not None:
+            return stg.retried_ingested_charges(
+                self.inputs.ingested, self.inputs.one_off_errors, self.inputs.runs, self.ctx)
         return stg.retry_charges(self.inputs.staging, self.inputs.one_off_errors, self.inputs.runs, self.ctx)
 
     @cached_property

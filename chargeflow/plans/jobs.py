@@ -8,10 +8,13 @@ one, then return a DataFrame read back from what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.context import CATCH_UP_RUN, SAMPLE_RUN, RunContext
+from chargeflow.functions.columns import clean
 from chargeflow.operators import (
     accounts as acc, errors as err, items as itm, metrics as met, pricing as prc,
     publish as pub, reference as ref, runs as rn, schedule as sch, subscriptions as sub,
@@ -555,15 +558,18 @@ def run_sequence(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
                  store: Warehouse | None = None, days: int = 3) -> DataFrame:
     """Run ``days`` consecutive daily batches, each reading the state the previous one
     stored (subscriptions, cutoffs, errors, run log); the metrics of each run as
-    recorded in the run log."""
+    recorded in the run log. Delivered runs that began later than the first don't count."""
     store = _store(spark, store, "sequence")
     tables = Tables(spark, tables_dir)
-    run_ctx = ctx or SAMPLE_RUN
-    codes = []
-    for day in range(days):
-        if day:
-            run_ctx = run_ctx.next_day(f"{(ctx or SAMPLE_RUN).batch_code[:-3]}{day + 1:03d}")
-        BatchPlan(RunInputs.from_store(tables, store), run_ctx).execute(store)
+    # The last of the days is the sample run's, so that every day has staged charges.
+    day = dt.timedelta(days=1)
+    run_ctx = ctx or SAMPLE_RUN.with_changes(**{
+        name: getattr(SAMPLE_RUN, name) - (days - 1) * day for name in ("low", "high", "logical_date", "started_at")})
+    began, prefix, codes = run_ctx.started_at, run_ctx.batch_code[:-3], []
+    for number in range(days):
+        if number:
+            run_ctx = run_ctx.next_day(f"{prefix}{number + 1:03d}")
+        BatchPlan(RunInputs.from_store(tables, store, known_by=began), run_ctx).execute(store)
         codes.append(run_ctx.batch_code)
     log = store.read("runs").filter(F.col("state") == rn.COMPLETED)
     schema = "subscriptions_merged bigint, audited bigint, recurring_failures bigint, one_off_failures bigint, " \
@@ -573,15 +579,26 @@ def run_sequence(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
                          F.col("watermark_high").alias("high"), "m.*")
 
 
-def backfill_cutoffs(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
-                     store: Warehouse | None = None) -> DataFrame:
-    """Run the batch, then rebuild cutoff state from its committed recurring items for
-    every source id the delivered cutoff snapshot lacks."""
-    result = execute_run(spark, tables_dir, ctx, store)
+def backfill_cutoffs(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
+    """Cutoff state from the items of committed runs for every source id that the current
+    cutoff snapshot lacks."""
+    t = Tables(spark, tables_dir)
+    history = rn.committed_rows(t.billed_items, t.batch_history).select(
+        clean("source_type").alias("source_type"), clean("source_id").alias("source_id"),
+        clean("frequency_id").alias("frequency"), F.col("cutoff_dt").alias("cutoff"), F.col("ilm_dt").alias("created_at"))
     plan = _plan(spark, tables_dir, ctx)
-    runs = plan.inputs.runs.unionByName(result.store.read("runs"))
-    history = rn.committed_rows(result.store.read("items"), runs, "batch_code", "attempt")
-    return sch.backfill_cutoffs(history, plan.current_cutoffs, result.ctx)
+    return sch.backfill_cutoffs(history, plan.current_cutoffs, plan.ctx)
+
+
+def bill_ingested_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                          store: Warehouse | None = None) -> DataFrame:
+    """Ingest the staged charges, refresh the account lookup and run the batch from these two
+    stored tables, as a scheduled run does; the items it stored, as built."""
+    store = _store(spark, store, "scheduled")
+    ingest_staging(spark, tables_dir, store)
+    refresh_accounts(spark, tables_dir, ctx, store)
+    inputs = RunInputs.from_store(Tables(spark, tables_dir), store)
+    return BatchPlan(inputs, ctx or SAMPLE_RUN).execute(store).built_items.select(*ITEM_COLUMNS)
 
 
 def ingest_staging(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:

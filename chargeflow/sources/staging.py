@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeflow.context import RunContext
-from chargeflow.functions.columns import clean, clean_sql, name_ref, ts
+from chargeflow.functions.columns import clean, clean_sql, date_lit, name_ref, ts
 from chargeflow.operators.runs import committed_rows
 
 # Staging column -> charge column, in the charge schema's order.
@@ -112,6 +112,29 @@ def retryable_errors(errors: DataFrame, runs: DataFrame, ctx: RunContext) -> Dat
     return committed_rows(live, runs, "batch_code", "attempt")
 
 
+def retry_keys(errors: DataFrame, runs: DataFrame, ctx: RunContext) -> DataFrame:
+    """Key, retry count and first failure of each one-off error that the run retries."""
+    return retryable_errors(errors, runs, ctx).select(
+        F.col("txn_id").alias("__txn"),
+        charge_type("sub_account_type").alias("__type"),
+        F.col("retry_count").alias("__retry"),
+        F.col("first_failure").alias("__first"),
+    )
+
+
+def ingested_charges(stored: DataFrame, ctx: RunContext) -> DataFrame:
+    """New work of a run from the ingested table; only the window's ingest days are read."""
+    days = F.col("ingest_date").between(date_lit(ctx.low), date_lit(ctx.high))
+    return stored.filter(days & in_window("ingested_at", ctx) & (F.col("status") == UPLOADED)).select(*CHARGE_COLUMNS)
+
+
+def retried_ingested_charges(stored: DataFrame, errors: DataFrame, runs: DataFrame, ctx: RunContext) -> DataFrame:
+    """The rows of :func:`retry_charges` from the ingested table, of any ingest day."""
+    joined = stored.drop("retry_count", "first_failure").join(
+        retry_keys(errors, runs, ctx), F.expr("txn_id = __txn AND sub_account_type = __type"))
+    return joined.withColumnsRenamed({"__retry": "retry_count", "__first": "first_failure"}).select(*CHARGE_COLUMNS)
+
+
 def retry_charges(staging: DataFrame, errors: DataFrame, runs: DataFrame, ctx: RunContext) -> DataFrame:
     """Current staged rows of each committed, retryable one-off error of the window.
 
@@ -120,12 +143,7 @@ def retry_charges(staging: DataFrame, errors: DataFrame, runs: DataFrame, ctx: R
     first failure come from the error. Spark picks the join from the
     measured size of the window's errors.
     """
-    keys = retryable_errors(errors, runs, ctx).select(
-        F.col("txn_id").alias("__txn"),
-        charge_type("sub_account_type").alias("__type"),
-        F.col("retry_count").alias("__retry"),
-        F.col("first_failure").alias("__first"),
-    )
+    keys = retry_keys(errors, runs, ctx)
     # Only the two key columns are trimmed for the join; the matched rows alone are
     # normalized afterwards.
     staged = staging.withColumns({"__txn_key": clean("txn_header_id"), "__type_key": charge_type("sa_type_cd")})

@@ -78,6 +78,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("status", S), ("cutoff_dt", TS), ("retry_count", INT), ("code", S), ("reason", S),
         ("first_failure_at", DATE), ("batch_code", S), ("batch_attempt", INT), ("ilm_dt", TS),
     ),
+    "billed_items": _schema(
+        ("item_id", S), ("txn_header_id", S), ("party_id", S), ("sub_acct_type", S), ("currency_cd", S),
+        ("product_id", S), ("qty", LONG), ("amount", MONEY), ("source_type", S), ("source_id", S),
+        ("frequency_id", S), ("cutoff_dt", TS), ("accrued_dt", TS), ("batch_code", S), ("batch_attempt", LONG),
+        ("ilm_dt", TS),
+    ),
+    "billed_lines": _schema(
+        ("line_id", S), ("item_id", S), ("line_type", S), ("amount", MONEY), ("currency_cd", S), ("batch_code", S),
+        ("batch_attempt", LONG), ("ilm_dt", TS),
+    ),
 }
 
 

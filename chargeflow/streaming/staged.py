@@ -20,13 +20,17 @@ from chargeflow.sources.staging import CHARGE_COLUMNS, UPLOADED, normalize_charg
 from chargeflow.sources.tables import SCHEMAS, table_path
 
 
-def ingest_staging(staging: DataFrame, store: Warehouse, delivery: str = "full") -> DataFrame:
+def ingest_staging(staging: DataFrame, store: Warehouse, delivery: str | None = None) -> DataFrame:
     """Normalize staged rows and store them partitioned by ingest day and delivery.
 
     Loading a delivery again replaces its own rows only: a rerun after a stop neither
-    duplicates nor loses rows, and further deliveries for a day add to it. Returns the stored table, read back with
-    its declared schema.
+    duplicates nor loses rows, and further deliveries for a day add to it. A delivery
+    without a name is known by its content, which takes one more pass over it. Returns the
+    stored table, read back with its declared schema.
     """
+    if delivery is None:
+        rows, digest = staging.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+        delivery = f"{rows}_{digest or 0}"
     typed = normalize_charges(staging).withColumns({
         "ingest_date": F.to_date("ingested_at"), "delivery": F.lit(delivery)})
     store.write(typed, "staging")
