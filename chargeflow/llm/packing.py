@@ -78,17 +78,18 @@ def fill(sizes: np.ndarray, neighbours, window: int) -> Iterator[list[tuple[int,
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, id: str = "doc_id", text: str = "text",
-         shard_tokens: int = 1_000_000, tokens: bool = True) -> DataFrame:
+         shard_tokens: int = 1_000_000, tokens: bool = True, remember: int = 350_000) -> DataFrame:
     """Pieces of documents in sequences of at most ``window`` ids, each document ended by ``end_id``.
 
     One row per piece: id, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if
     ``tokens``, its ids. Null text is an empty document. A shard holds successive documents
-    of about ``shard_tokens`` ids; only its last sequence may be short.
+    of about ``shard_tokens`` ids; only its last sequence may be short. ``remember`` bounds the
+    words whose ids a worker keeps in memory; it changes nothing but speed.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, number = word_encoder(tokenizer, end_id), TaskContext.get().partitionId() << 32
+        encoder, number = word_encoder(tokenizer, end_id, remember), TaskContext.get().partitionId() << 32
         ids, shard, held = [], [], 0
 
         def packed() -> pa.RecordBatch:

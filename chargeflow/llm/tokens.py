@@ -96,6 +96,6 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str, end_id: int) -> WordEncoder:
+def word_encoder(path: str, end_id: int, remember: int = 350_000) -> WordEncoder:
     """The encoder that successive tasks of a Python worker share, with the words that it has met."""
-    return WordEncoder(path, end_id)
+    return WordEncoder(path, end_id, remember)

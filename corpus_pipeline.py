@@ -44,7 +44,8 @@ def redacted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as pieces of training sequences, with their token ids."""
-    return packing.pack(docs, tokenizer("byte_bpe_50k.json"))
+    # Workers keep these words after the stage, beside what later work needs.
+    return packing.pack(docs, tokenizer("byte_bpe_50k.json"), remember=100_000)
 
 
 STAGES = [("language", identified), ("near copies", deduplicated), ("benchmarks", decontaminated),
