@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.shared import stored
@@ -23,6 +23,15 @@ MASKS = ("11101011", "11011101", "1111011")
 MAP_BITS = 24
 
 
+def comparable(text: Column) -> Column:
+    """Letters, marks and digits of any script in one case, with spaces for all else; empty for null.
+
+    Sharp s becomes ss, as it does in capitals.
+    """
+    words = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.replace(F.lower(words), F.lit("ß"), F.lit("ss"))
+
+
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the window that begins at each word, as far as a whole window fits."""
     count = len(words) - len(mask) + 1
@@ -78,7 +87,7 @@ def _benchmark_seeds(benchmark: DataFrame, item: str, text: str, masks: tuple[st
                 ("item", pa.int64()), ("words", pa.list_(pa.int64())),
                 ("seeds", pa.list_(pa.struct([("seed", pa.int64()), ("at", pa.int32())])))]))
 
-    items = benchmark.select(F.col(item).cast("long").alias("item"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    items = benchmark.select(F.col(item).cast("long").alias("item"), comparable(F.col(text)).alias("text"))
     return stored(items.mapInArrow(hashed, "item bigint, words array<bigint>, seeds array<struct<seed:bigint,at:int>>")
                   .withColumn("entry", F.monotonically_increasing_id()), "benchmark-seeds")
 
@@ -113,8 +122,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
                             [pa.array(ids[first + owner]), pa.array(found[at].astype(np.int64)),
                              pa.array((at - ends[owner] + counts[owner]).astype(np.int32))], names=["id", "seed", "place"])
 
-    texts = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
-    shifts = (texts.mapInArrow(hits, "id bigint, seed bigint, place int").join(known, "seed")
+    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
+    shifts = (texts.select("id", comparable(F.col("text")).alias("text")).mapInArrow(hits, "id bigint, seed bigint, place int").join(known, "seed")
               .select("id", "entry", (F.col("place") - F.col("at")).alias("shift")).distinct())
     shifts = stored(shifts.join(items.select("entry", "item", "words"), "entry")
                     .groupBy("id", "entry", "item", "words").agg(F.collect_set("shift").alias("shifts")), "seed-hits")
@@ -143,6 +152,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
             yield batch.filter(pa.array(wanted.value[hashes >> np.uint64(64 - MAP_BITS)]))
 
     texts = texts.withColumn("hash", F.xxhash64("id")).mapInArrow(with_hits, "id bigint, text string, hash bigint")
-    found = texts.join(shifts, "id").select("id", "text", "item", "words", "shifts").mapInArrow(
+    found = texts.join(shifts, "id").select("id", comparable(F.col("text")).alias("text"), "item", "words", "shifts").mapInArrow(
         verify, "id bigint, item bigint, start int, words int, equal_words int")
     return found.withColumnRenamed("id", id).withColumnRenamed("item", item)

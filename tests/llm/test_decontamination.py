@@ -26,3 +26,14 @@ def test_planted_passages(spark):
     assert {(r.doc_id, r.item_id) for r in found} == leaks and len(found) == len(leaks)
     assert next((r.start, r.words, r.equal_words) for r in found if r.doc_id == 3) == (50, 40, 40)
     assert find_leaks(docs.limit(0), tests).count() == find_leaks(docs, tests.limit(0)).count() == 0
+
+
+def test_case_and_punctuation_of_any_script(spark):
+    # Made-up passages.
+    accented = " ".join(f"{a}{b}" for a in ("é", "straße", "žluť", "ñandú") for b in ("à", "ö", "ий", "ως"))
+    phrases = [chr(0x4E00 + 7 * i) + chr(0x5E00 + 11 * i) for i in range(16)]
+    docs = spark.createDataFrame([(1, f"Before. {accented.upper()} After."), (2, "、".join(phrases) + "。"), (3, "«" + accented.replace(" ", "» «") + "»")],
+                                 "doc_id long, text string")
+    tests = spark.createDataFrame([(1, accented), (2, ",".join(phrases))], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.start, r.equal_words) for r in find_leaks(docs, tests).collect())
+    assert found == [(1, 1, 1, 16), (2, 2, 0, 16), (3, 1, 0, 16)]
