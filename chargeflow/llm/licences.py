@@ -1,6 +1,6 @@
 """Recognise licence texts and notices by the digest of their canonical form.
 
-Case, punctuation, copyright lines and equivalent spellings differ between copies of the
+Case, punctuation, titles, copyright lines and equivalent spellings differ between copies of the
 same licence; once they are normalised, one hash join of entire texts finds every copy.
 """
 
@@ -30,7 +30,6 @@ ISC_DISCLAIMER = ("THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS A
                   "OF THIS SOFTWARE.")
 KNOWN = (
     ("MIT", MIT),
-    ("MIT", "MIT License " + MIT),
     ("ISC", f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies. "
             + ISC_DISCLAIMER),
     ("0BSD", f"{ISC_GRANT}. {ISC_DISCLAIMER}"),
@@ -47,21 +46,25 @@ KNOWN = (
 EQUIVALENT = (("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"),
               ("non infringement", "noninfringement"), ("merchantibility", "merchantability"),
               ("copyright owner", "copyright holder"), ("and or", "or"), ("per cent", "percent"))
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright|©|\(c\))[^\n]*$|^\W*all rights reserved\W*$"
+#: A notice names a year, a sign or a placeholder; a sentence of a licence may also wrap before "copyright".
+COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(copyright[ \t:,]*(\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*(copyright|\d{4}|[<\[{]))[^\n]*$"
+                  r"|^\W*all rights reserved\W*$")
+#: Names of short licences, where the text itself follows.
+TITLE = (r"^((the|mit|expat|isc|0bsd|bsd|new|original|modified|revised|simplified|free|zero|two|three|[0-3]|clause|license) )+"
+         r"(?=permission (is hereby granted|to use) |redistribution and use )")
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words joined by single spaces, without copyright lines; lines stay lines."""
-    out = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
-    out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
-    for spelling, usual in EQUIVALENT:
-        out = F.replace(out, F.lit(spelling), F.lit(usual))
-    return out
+    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}\n]+", " ")
 
 
 def digest(lines: Column) -> Column:
-    """Digest of canonical text, whatever its line breaks; null if nothing is left."""
+    """Digest of canonical text, whatever its line breaks, title and spelling; null if nothing is left."""
     flat = F.trim(F.regexp_replace(lines, r"\s+", " "))
+    for spelling, usual in EQUIVALENT:
+        flat = F.replace(flat, F.lit(spelling), F.lit(usual))
+    flat = F.regexp_replace(flat, TITLE, "")
     return F.when(flat != "", F.sha2(flat, 256))
 
 

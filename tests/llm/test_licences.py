@@ -1,6 +1,6 @@
 """Licences are recognised whatever their layout and spelling."""
 
-from chargeflow.llm.licences import MIT, find_licences, known_licences
+from chargeflow.llm.licences import ISC_DISCLAIMER, MIT, find_licences, known_licences
 
 
 def test_whole_texts_and_notices(spark):
@@ -12,3 +12,16 @@ def test_whole_texts_and_notices(spark):
     assert found == [(1, "MIT", ["MIT"]), (2, None, ["MIT"]), (3, None, []), (4, None, []), (5, None, []),
                      (6, "CC-BY-NC-4.0", ["CC-BY-NC-4.0"]), (6, "CC-BY-NC-4.0", ["CC-BY-NC-4.0"])]
     assert find_licences(docs.limit(0), known_licences(spark)).count() == 0
+
+
+def test_published_layouts(spark):
+    grant = ("Permission to use, copy, modify, and/or distribute this software for any\n"
+             "purpose with or without fee is hereby granted")
+    isc = grant + ", provided that the above\ncopyright notice and this permission notice appear in all copies.\n\n" + ISC_DISCLAIMER
+    wrapped = MIT.replace("OR COPYRIGHT HOLDERS", "OR\nCOPYRIGHT HOLDERS").replace("The above copyright", "The above\ncopyright")
+    texts = [("ISC", "ISC License\n\nCopyright (c) 2020, Somebody\n\n" + isc), ("ISC", "Copyright <YEAR> <OWNER>\n" + isc),
+             ("0BSD", "BSD Zero Clause License\n\nCopyright (C) 2020 by Somebody\n\n" + grant + ".\n\n" + ISC_DISCLAIMER),
+             ("MIT", "The MIT License (MIT)\n\n© 2020 Somebody\nAll rights reserved.\n\n" + wrapped), (None, "The MIT License\n" + MIT[:-30])]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.whole_text for r in find_licences(docs, known_licences(spark)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
