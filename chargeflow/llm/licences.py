@@ -6,10 +6,13 @@ same licence; once they are normalised, one hash join of entire texts finds ever
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Published licence texts without their copyright lines, and usual one-line notices, by SPDX id.
+#: Short licences without their copyright lines, and usual one-line notices, by SPDX id; longer ones are files.
 AS_IS = ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
          "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
          "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER "
@@ -45,7 +48,7 @@ KNOWN = (
 #: Spellings that licences treat as equal, after case and punctuation are normalised.
 EQUIVALENT = (("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"),
               ("non infringement", "noninfringement"), ("merchantibility", "merchantability"),
-              ("copyright owner", "copyright holder"), ("and or", "or"), ("per cent", "percent"))
+              ("copyright owner", "copyright holder"), ("copyright holders", "copyright holder"), ("https", "http"), ("and or", "or"), ("per cent", "percent"))
 #: A notice names a year, a sign or a placeholder; a sentence of a licence may also wrap before "copyright".
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(copyright[ \t:,]*(\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*(copyright|\d{4}|[<\[{]))[^\n]*$"
                   r"|^\W*all rights reserved\W*$")
@@ -68,9 +71,23 @@ def digest(lines: Column) -> Column:
     return F.when(flat != "", F.sha2(flat, 256))
 
 
+def published() -> list[tuple[str, str]]:
+    """(licence, text) of the files in ``licence_texts``, in the forms in which copies are common.
+
+    Long licences also go round without what follows their terms, and BSD conditions without numbers.
+    """
+    found = []
+    for file in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").partition("_")[0], file.read_text("utf-8")
+        terms = re.match(r".*\n *END OF TERMS AND CONDITIONS", text, re.DOTALL)
+        forms = [text] + ([terms[0], terms[0].rpartition("\n")[0]] if terms else [])
+        found += [(name, form) for form in [*forms, *[re.sub(r"(?m)^\d\. ", "", text)] * name.startswith("BSD")]]
+    return found
+
+
 def known_licences(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """(digest, licence) of each known text."""
-    known = spark.createDataFrame(list(texts), "licence string, text string")
+    """(digest, licence) of each of ``texts`` and of the published whole texts."""
+    known = spark.createDataFrame([*texts, *published()], "licence string, text string")
     return known.select(digest(canonical(F.col("text"))).alias("digest"), "licence").dropna().distinct()
 
 

@@ -1,5 +1,8 @@
 """Licences are recognised whatever their layout and spelling."""
 
+import textwrap
+from importlib import resources
+
 from chargeflow.llm.licences import ISC_DISCLAIMER, MIT, find_licences, known_licences
 
 
@@ -25,3 +28,16 @@ def test_published_layouts(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.whole_text for r in find_licences(docs, known_licences(spark)).collect()}
     assert found == {i: name for i, (name, _) in enumerate(texts)}
+
+
+def test_long_licences_as_whole_documents(spark):
+    files = {f.name: f.read_text("utf-8") for f in resources.files("chargeflow.llm").joinpath("licence_texts").iterdir()}
+    names = {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"}
+    assert names <= {n.removesuffix(".txt") for n in files}
+    bsd = files["BSD-2-Clause.txt"].partition("Redistribution")
+    changed = [("BSD-2-Clause", "BSD 2-Clause License\n\nCopyright (c) 2020, Somebody\n\n" + textwrap.fill("".join(bsd[1:]), 60)),
+               ("Apache-2.0", files["Apache-2.0.txt"].partition("   APPENDIX")[0]), (None, files["GPL-3.0-only.txt"][:9000])]
+    texts = [(n.removesuffix(".txt").partition("_")[0], t) for n, t in files.items()] + changed
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.whole_text for r in find_licences(docs, known_licences(spark)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
