@@ -1,6 +1,6 @@
 """Pack texts into sequences of a fixed length, related texts together.
 
-Each shard of texts has a BM25 inverted index of its token ids. A seed document's sequence is
+Texts are first ordered by their most characteristic words. Each shard of them has a BM25 inverted index of its token ids. A seed document's sequence is
 filled with the unused documents that match it best; the last one is cut where the sequence
 is full, and its rest stays in the index.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.tokens import word_encoder
+from chargeflow.llm.topics import by_topic
 
 PIECE = ("id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
          "offset bigint, tokens array<int>")
@@ -82,7 +83,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, i
     """Pieces of documents in sequences of at most ``window`` ids, each document ended by ``end_id``.
 
     One row per piece: id, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if
-    ``tokens``, its ids. Null text is an empty document. A shard holds successive documents
+    ``tokens``, its ids. Null text is an empty document. A shard holds related documents
     of about ``shard_tokens`` ids; only its last sequence may be short. ``remember`` bounds the
     words whose ids a worker keeps in memory; it changes nothing but speed.
     """
@@ -119,5 +120,6 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, i
         if shard:
             yield packed()
 
-    pieces = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(run, PIECE)
+    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
+    pieces = by_topic(texts).mapInArrow(run, PIECE)
     return (pieces if tokens else pieces.drop("tokens")).withColumnRenamed("id", id)

@@ -83,3 +83,13 @@ def test_neighbours_share_words(spark):
     for p in pack(docs, path(FILES[0]), tokens=False).collect():
         groups.setdefault(p.sequence_id, []).append(p.doc_id % 2)
     assert sum(len(set(g)) > 1 for g in groups.values()) <= 1
+
+
+def test_neighbours_are_found_across_the_input(spark):
+    names = ["red", "dog", "tree", "stone", "river", "cloud", "bread", "chair", "glass", "horse"]
+    docs = spark.createDataFrame([(i, f"{names[i % 10]} " * 250) for i in range(400)], "doc_id long, text string").coalesce(1)
+    groups = {}
+    for p in pack(docs, path(FILES[0]), tokens=False, shard_tokens=2_500).collect():
+        groups.setdefault(p.sequence_id, set()).add(p.doc_id % 10)
+    assert sum(len(g) > 2 for g in groups.values()) < 0.1 * len(groups)
+    assert pack(docs.limit(0), path(FILES[0])).count() == 0
