@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm import (decontamination, language_id, licences, ngram_join, packing, secret_scan, token_files,
-                            url_rules, vector_join, warc)
+from chargeflow.llm import (decontamination, language_id, licences, nearest, ngram_join, packing, secret_scan,
+                            token_files, url_rules, vector_join, warc)
 
 #: Hosts and path prefixes of the sample rules, with their verdicts.
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -80,6 +80,11 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, by inner product."""
+    return nearest.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def held_out(id: str = "doc_id"):
     """The third of the documents that no language model learns from."""
     return F.crc32(F.col(id).cast("string").cast("binary")) % 3 == 1
