@@ -139,20 +139,6 @@ ERROR_TYPE = T.ArrayType(
 )
 
 
-def error_sql(code: str, message_sql: str) -> str:
-    """SQL of one ``(code, message)`` entry."""
-    return f"named_struct('code', {sql_text(code)}, 'message', {message_sql})"
-
-
-def collect_errors_sql(*rules: tuple[str, str]) -> Column:
-    """Ordered list of ``(code, message)`` structs, one per rule whose SQL condition holds.
-
-    ``rules`` are (condition SQL, entry SQL from :func:`error_sql`) pairs.
-    """
-    entries = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN {entry} END" for cond, entry in rules)
-    return F.expr(f"filter(array({entries}), e -> e IS NOT NULL)").cast(ERROR_TYPE)
-
-
 def _parts_sql(parts: list[str]) -> str:
     return ", ".join(f"coalesce(CAST({p} AS STRING), '\u2400')" for p in parts)
 

@@ -65,25 +65,27 @@ def one_off_error_rows(validated: DataFrame, quarantined: DataFrame, ctx: RunCon
     return failed.unionByName(stuck).select(*cols)
 
 
-def recurring_error_rows(ignored_messages: DataFrame, failed_occurrences: DataFrame, ctx: RunContext,
+def recurring_error_rows(messages: DataFrame, occurrences: DataFrame, ctx: RunContext,
                          keep_input_first: bool = False) -> DataFrame:
     """Failed subscription messages and failed occurrences, each with its full payload.
 
-    ``ignored_messages``: message payloads (subscription shape) with ``errors`` and
-    ``first_failure``; they are stored ``INACTIVE`` at the rate, with no cutoff and retry
-    count 999. ``failed_occurrences``: occurrence rows with ``errors``; status and cutoff
-    are kept and the retry count goes up by one.
+    Both have ``errors``, ``first_failure`` and ``missing``, the first required field that an
+    otherwise valid row lacks. ``messages`` (payloads in subscription shape) are stored
+    ``INACTIVE`` at the rate, with no cutoff and retry count 999. ``occurrences`` keep status and
+    cutoff; their retry count goes up by one, or to 999 where a field is missing.
     """
     extra = [F.col("first_failure").alias("input_first_failure")] if keep_input_first else []
     payload = [c for c in OCCURRENCE_COLUMNS if c not in ("status", "cutoff", "retry_count", "first_failure")]
-    messages = ignored_messages.select(
+    lacking = F.col("missing").isNotNull()
+    why = [F.when(lacking, F.lit(UNHANDLED)).otherwise(joined_codes()).alias("code"),
+           F.coalesce(F.col("missing"), joined_reasons()).alias("reason")]
+    failed_messages = messages.select(
         *payload, F.lit("INACTIVE").alias("status"), F.lit(None).cast("timestamp_ntz").alias("cutoff"),
-        F.lit(IGNORED_RETRY_COUNT).alias("retry_count"), _first_failure(ctx),
-        joined_codes().alias("code"), joined_reasons().alias("reason"), *_stamps(ctx), *extra,
+        F.lit(IGNORED_RETRY_COUNT).alias("retry_count"), _first_failure(ctx), *why, *_stamps(ctx), *extra,
     )
-    occurrences = failed_occurrences.select(
-        *payload, "status", "cutoff", (F.col("retry_count") + 1).alias("retry_count"), _first_failure(ctx),
-        joined_codes().alias("code"), joined_reasons().alias("reason"), *_stamps(ctx), *extra,
+    retries = F.when(lacking, F.lit(IGNORED_RETRY_COUNT)).otherwise(F.col("retry_count") + 1)
+    failed_occurrences = occurrences.select(
+        *payload, "status", "cutoff", retries.alias("retry_count"), _first_failure(ctx), *why, *_stamps(ctx), *extra,
     )
     cols = RECURRING_ERROR_COLUMNS + (["input_first_failure"] if keep_input_first else [])
-    return messages.unionByName(occurrences).select(*cols)
+    return failed_messages.unionByName(failed_occurrences).select(*cols)

@@ -135,6 +135,18 @@ def item_lines(items_with_ids: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_stored(items: DataFrame) -> DataFrame:
+    """The lines of stored items, stamped alike: as :func:`item_lines`, a null quantity counting as 1.
+
+    Both ids are one digest under different letters.
+    """
+    return items.select(
+        F.expr("concat('L', substring(item_id, 2))").alias("line_id"), "item_id", "line_type", F.col("line_amount").alias("amount"),
+        F.col("line_price").alias("price"), "currency", F.coalesce("quantity", F.lit(1).cast("bigint")).alias("quantity"),
+        "ingested_at", "archive_flag",
+    )
+
+
 def group_hash() -> F.Column:
     """Grouping number: 0 when the six grouping values (null flags and the trimmed
     narrative defaulted to N) are all exactly N, else a number from the grouping text."""

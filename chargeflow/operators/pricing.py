@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.functions.columns import EXACT_AMOUNT, exact_amount, round_half_up
@@ -13,8 +13,8 @@ RECURRING_LINE = "PI_RECUR"
 PRICED_COLUMNS = ["kind", "txn_id", "source_id", "cutoff", "currency", "line_type", "price", "quantity", "amount"]
 
 
-def price_rows(df: DataFrame, kind: str) -> DataFrame:
-    """Add ``kind``, ``line_type`` and the exact ``exact_amount`` = price x quantity.
+def price_rows(df: DataFrame, kind: str, amount: Column | None = None) -> DataFrame:
+    """Add ``kind``, ``line_type`` and the exact ``exact_amount``: price x quantity, or ``amount``.
 
     One-offs (``kind='one_off'``) bill on line type ``PI_MBA``, subscription occurrences
     (``kind='occurrence'``) on ``PI_RECUR``. Negative prices give negative amounts.
@@ -23,15 +23,15 @@ def price_rows(df: DataFrame, kind: str) -> DataFrame:
     return df.withColumns({
         "kind": F.lit(kind),
         "line_type": F.lit(line_type),
-        "exact_amount": exact_amount("price", "quantity"),
+        "exact_amount": exact_amount("price", "quantity") if amount is None else amount.cast(EXACT_AMOUNT),
     })
 
 
-def price_charges(one_off: DataFrame, occurrences: DataFrame) -> DataFrame:
+def price_charges(one_off: DataFrame, occurrences: DataFrame, amount: Column | None = None) -> DataFrame:
     """The priced view of billable rows: one-offs first, then occurrences."""
     def view(df: DataFrame, kind: str) -> DataFrame:
         cutoff = F.col("cutoff") if "cutoff" in df.columns else F.lit(None).cast("timestamp_ntz")
-        return price_rows(df, kind).select(
+        return price_rows(df, kind, amount).select(
             "kind", "txn_id", "source_id", cutoff.alias("cutoff"), "currency", "line_type", "price",
             "quantity", F.col("exact_amount").cast(EXACT_AMOUNT).alias("amount"))
     return view(one_off, "one_off").unionByName(view(occurrences, "occurrence"))

@@ -1,16 +1,19 @@
 """Validation: collect every rule violation of a row, in rule order, as an array column.
 
 A row's ``errors`` is an ``array<struct<code, message>>`` and its ``outcome`` one of
-``ok``, ``ignored`` (never retried) or ``retryable``. Rules are ``Column`` conditions,
-so a caller can add or replace rules without leaving the JVM.
+``ok``, ``ignored`` (never retried) or ``retryable``. Rules and the price are ``Column``
+expressions, so a caller can add or replace them (:class:`ChargingRules`) without leaving the JVM.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.functions.columns import collect_errors_sql, error_sql, name_ref, sql_text
+from chargeflow.functions.columns import ERROR_TYPE, name_ref, sql_text
 from chargeflow.operators.reference import (
     BILL_PERIOD, CURRENCY, PRICEITEM, SA_TYPE, with_memberships,
 )
@@ -42,81 +45,124 @@ SUBSCRIPTION_REQUIRED = [
 ]
 
 
-def _invalid(rule: tuple[str, str], value: str) -> str:
-    return error_sql(rule[0], f"format_string({sql_text(rule[1])}, {name_ref(value)})")
+class Rule(NamedTuple):
+    """A row fails with ``code`` and ``message`` where ``condition`` is true (null is no failure)."""
+
+    code: str
+    message: Column
+    condition: Column
+
+
+@dataclass(frozen=True)
+class ChargingRules:
+    """What a run checks and how it prices. None stands for the engine's own rules or price.
+
+    The lists replace the engine's: start from :func:`one_off_rules`, :func:`subscription_rules`
+    or :func:`occurrence_rules` to add to them. Conditions may use every column of the checked
+    rows and the flags ``known_product``, ``known_type``, ``known_currency`` (and
+    ``known_frequency`` for subscriptions). ``amount`` is the exact amount of a charge or an
+    occurrence, over its columns, such as ``price`` and ``quantity``.
+    """
+
+    one_off: list[Rule] | None = None
+    subscriptions: list[Rule] | None = None
+    occurrences: list[Rule] | None = None
+    amount: Column | None = None
+
+
+def _unknown(rule: tuple[str, str], column: str, flag: str) -> Rule:
+    return Rule(rule[0], F.expr(f"format_string({sql_text(rule[1])}, {name_ref(column)})"), F.expr(f"NOT {flag}"))
+
+
+def _fixed(rule: tuple[str, str], condition: str) -> Rule:
+    return Rule(rule[0], F.lit(rule[1]), F.expr(condition))
+
 
+def one_off_rules() -> list[Rule]:
+    """Rules over the fields of a one-off charge, in the order in which failures are reported."""
+    return [
+        _unknown(INVALID_PRODUCT, "product_id", "known_product"),
+        _unknown(INVALID_SUBACCOUNT_TYPE, "sub_account_type", "known_type"),
+        _unknown(INVALID_CURRENCY, "currency", "known_currency"),
+        _fixed(NULL_PRICE, "price IS NULL"),
+        _fixed(NULL_LEGAL_ENTITY, "lcp IS NULL"),
+    ]
 
-def _fixed(rule: tuple[str, str]) -> str:
-    return error_sql(rule[0], sql_text(rule[1]))
 
+def subscription_rules() -> list[Rule]:
+    """Rules over a subscription message, in the order in which failures are reported."""
+    return [
+        _unknown(INVALID_PRODUCT, "product_id", "known_product"),
+        _unknown(INVALID_SUBACCOUNT_TYPE, "sub_account_type", "known_type"),
+        _unknown(INVALID_CURRENCY, "currency", "known_currency"),
+        _unknown(INVALID_FREQUENCY, "frequency", "known_frequency"),
+        _fixed(NULL_PRICE, "recurring_rate IS NULL"),
+        _fixed(NULL_SOURCE_ID, "recurring_id IS NULL"),
+        _fixed(NULL_LEGAL_ENTITY, "lcp IS NULL"),
+    ]
 
-def _members(df: DataFrame, code_sets: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
-    return with_memberships(df, code_sets, checks)
 
+def occurrence_rules() -> list[Rule]:
+    """Rules over a resolved subscription occurrence, in the order in which failures are reported."""
+    return [
+        _fixed(ACCOUNT_NOT_FOUND, "account_id IS NULL OR sub_account_id IS NULL"),
+        _fixed(NULL_SOURCE_ID, "source_id IS NULL"),
+    ]
 
-def validate_one_off(charges: DataFrame, code_sets: DataFrame) -> DataFrame:
+
+def violations(rules: list[Rule]) -> Column:
+    """The (code, message) of every rule that a row breaks, in the order of ``rules``."""
+    if not rules:
+        return F.array().cast(ERROR_TYPE)
+    entry = lambda rule: F.when(rule.condition, F.struct(F.lit(rule.code).alias("code"), rule.message.alias("message")))
+    return F.array_compact(F.array(*map(entry, rules))).cast(ERROR_TYPE)
+
+
+#: Column, code set and flag of each membership that rules may ask for.
+MEMBERSHIPS = [("product_id", PRICEITEM, "known_product"), ("sub_account_type", SA_TYPE, "known_type"),
+               ("currency", CURRENCY, "known_currency")]
+
+
+def _checked(df: DataFrame, code_sets: DataFrame, memberships: list[tuple[str, str, str]], rules: list[Rule]) -> DataFrame:
+    known = with_memberships(df, code_sets, memberships)
+    return known.withColumn("errors", violations(rules)).drop(*[flag for _, _, flag in memberships])
+
+
+def validate_one_off(charges: DataFrame, code_sets: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """Field rules first (any violation: ``ignored``); only a clean charge is then checked
     for an account (a miss is ``retryable``)."""
-    df = _members(charges, code_sets, [
-        ("product_id", PRICEITEM, "__ok_product"),
-        ("sub_account_type", SA_TYPE, "__ok_type"),
-        ("currency", CURRENCY, "__ok_currency"),
-    ])
-    field_errors = collect_errors_sql(
-        ("NOT __ok_product", _invalid(INVALID_PRODUCT, "product_id")),
-        ("NOT __ok_type", _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),
-        ("NOT __ok_currency", _invalid(INVALID_CURRENCY, "currency")),
-        ("price IS NULL", _fixed(NULL_PRICE)),
-        ("lcp IS NULL", _fixed(NULL_LEGAL_ENTITY)),
-    )
+    df = _checked(charges, code_sets, MEMBERSHIPS, one_off_rules() if rules is None else rules)
     no_account = F.col("account_id").isNull() | F.col("sub_account_id").isNull()
-    df = df.withColumn("errors", field_errors).drop("__ok_product", "__ok_type", "__ok_currency")
     return df.withColumns({
         "outcome": F.when(F.size("errors") > 0, F.lit(IGNORED))
         .when(no_account, F.lit(RETRYABLE))
         .otherwise(F.lit(OK)),
         "errors": F.when((F.size("errors") == 0) & no_account,
-                         collect_errors_sql(("true", _fixed(ACCOUNT_NOT_FOUND)))).otherwise(F.col("errors")),
+                         violations([_fixed(ACCOUNT_NOT_FOUND, "true")])).otherwise(F.col("errors")),
     })
 
 
-def validate_subscriptions(messages: DataFrame, code_sets: DataFrame) -> DataFrame:
-    """Seven rules over a subscription message; any violation makes it ``ignored``.
+def validate_subscriptions(messages: DataFrame, code_sets: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Check subscription messages; any violation makes one ``ignored``.
 
     Accounts are not checked. Adds ``source_id`` = recurring id.
     """
-    df = _members(messages, code_sets, [
-        ("product_id", PRICEITEM, "__ok_product"),
-        ("sub_account_type", SA_TYPE, "__ok_type"),
-        ("currency", CURRENCY, "__ok_currency"),
-        ("frequency", BILL_PERIOD, "__ok_frequency"),
-    ])
-    errors = collect_errors_sql(
-        ("NOT __ok_product", _invalid(INVALID_PRODUCT, "product_id")),
-        ("NOT __ok_type", _invalid(INVALID_SUBACCOUNT_TYPE, "sub_account_type")),
-        ("NOT __ok_currency", _invalid(INVALID_CURRENCY, "currency")),
-        ("NOT __ok_frequency", _invalid(INVALID_FREQUENCY, "frequency")),
-        ("recurring_rate IS NULL", _fixed(NULL_PRICE)),
-        ("recurring_id IS NULL", _fixed(NULL_SOURCE_ID)),
-        ("lcp IS NULL", _fixed(NULL_LEGAL_ENTITY)),
-    )
-    df = df.drop("source_id").withColumn("errors", errors).drop(
-        "__ok_product", "__ok_type", "__ok_currency", "__ok_frequency")
+    df = _checked(messages, code_sets, [*MEMBERSHIPS, ("frequency", BILL_PERIOD, "known_frequency")],
+                  subscription_rules() if rules is None else rules)
     return df.withColumns({
         "outcome": F.when(F.size("errors") > 0, F.lit(IGNORED)).otherwise(F.lit(OK)),
         "source_id": F.col("recurring_id"),
     })
 
 
-def validate_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Account and source-id rules over resolved occurrences; both failures are retryable."""
-    errors = collect_errors_sql(
-        ("account_id IS NULL OR sub_account_id IS NULL", _fixed(ACCOUNT_NOT_FOUND)),
-        ("source_id IS NULL", _fixed(NULL_SOURCE_ID)),
-    )
-    return occurrences.withColumn("errors", errors).withColumn(
-        "outcome", F.when(F.size("errors") > 0, F.lit(RETRYABLE)).otherwise(F.lit(OK))
-    )
+def validate_occurrences(occurrences: DataFrame, code_sets: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Check resolved occurrences; any failure is retryable. Code sets are only read for
+    ``rules`` of the caller's own."""
+    if rules is None:
+        checked = occurrences.withColumn("errors", violations(occurrence_rules()))
+    else:
+        checked = _checked(occurrences, code_sets, MEMBERSHIPS, rules)
+    return checked.withColumn("outcome", F.when(F.size("errors") > 0, F.lit(RETRYABLE)).otherwise(F.lit(OK)))
 
 
 def route_outcomes(checked: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@
 one-offs and messages, the merged subscriptions, due occurrences, items, errors and
 cutoffs). Each is built lazily from the operators, so a caller asking for one frame
 plans only what that frame needs, and Catalyst optimises the whole chain.
-``BatchPlan.execute`` writes the run's outputs in order, reading the subscription
-snapshot back before billing from it, and appends the ``COMPLETED`` row last.
+``BatchPlan.share`` stores frames that several others need. ``BatchPlan.execute`` writes the
+run's outputs in order, reading the subscription snapshot back before billing from it, and
+appends the ``COMPLETED`` row last.
 """
 
 from __future__ import annotations
@@ -13,19 +14,21 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
-from chargeflow.functions.columns import ts
+from chargeflow.functions.columns import date_lit, ts
 from chargeflow.operators import (
     accounts, errors, items, metrics, pricing, reference, schedule, subscriptions, validation,
 )
 from chargeflow.operators.runs import COMPLETED, FAILED, STARTED
-from chargeflow.plans.store import Warehouse
+from chargeflow.operators.validation import ChargingRules
+from chargeflow.plans.snapshots import Buckets, latest_buckets, read_buckets, run_buckets, store_merged
+from chargeflow.plans.store import Warehouse, stored
 from chargeflow.sources import staging as stg
 from chargeflow.sources.state import (
     cutoffs_from_source, one_off_errors_from_source, recurring_errors_from_source,
@@ -38,8 +41,9 @@ from chargeflow.sources.tables import Tables
 class RunInputs:
     """A run's inputs. State frames use the engine's column names.
 
-    A run takes its charges from ``ingested`` and its accounts from ``account_lookup``, the
-    stored tables of both, where these are given.
+    A run takes its charges from ``ingested`` (with ``ingested_days``, the days of each key) and
+    its accounts from ``account_lookup``, the stored tables of both, where these are given.
+    ``buckets`` names the stored snapshot that ``subscriptions`` is, if it is one.
     """
 
     staging: DataFrame
@@ -55,7 +59,9 @@ class RunInputs:
     one_off_errors: DataFrame
     recurring_errors: DataFrame
     ingested: DataFrame | None = None
+    ingested_days: DataFrame | None = None
     account_lookup: DataFrame | None = None
+    buckets: Buckets = field(default_factory=dict)
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "RunInputs":
@@ -92,65 +98,48 @@ class RunInputs:
         one_off = base.one_off_errors.unionByName(store.read("one_off_errors").select(*base.one_off_errors.columns))
         recurring = base.recurring_errors.unionByName(
             store.read("recurring_errors").select(*base.recurring_errors.columns))
-        subs = latest_snapshot(store, runs)
-        if subs is None:
-            subs = base.subscriptions
+        buckets = latest_buckets(store)
+        subs = read_buckets(store, buckets) if buckets else base.subscriptions
         return cls(
             staging=base.staging, division_attrs=base.division_attrs, product_attrs=base.product_attrs,
             code_values=base.code_values, bill_calendar=base.bill_calendar, acct=base.acct,
             sub_acct=base.sub_acct, runs=runs, subscriptions=subs, cutoffs=cutoffs,
             one_off_errors=one_off, recurring_errors=recurring,
             ingested=store.read("staging") if store.exists("staging") else None,
+            ingested_days=store.read("staging_days"), buckets=buckets,
             account_lookup=store.read("accounts") if store.exists("accounts") else None,
         )
 
 
-def latest_snapshot(store: Warehouse, runs: DataFrame) -> DataFrame | None:
-    """The subscription snapshot written by the newest committed run, or None.
-
-    Only the run log (small) is collected to pick the partition, so the snapshot read
-    prunes to that one partition.
-    """
-    if not store.exists("subscriptions"):
-        return None
-    snaps = store.read("subscriptions")
-    written = snaps.select("snapshot_batch", "snapshot_attempt").distinct()
-    from chargeflow.operators.runs import committed_attempts
-
-    committed = committed_attempts(runs)
-    done = runs.filter(F.col("state") == COMPLETED).groupBy("batch_code", "attempt").agg(
-        F.max("created_at").alias("done_at"))
-    pick = (
-        written.join(committed, (written["snapshot_batch"] == committed["batch_code"])
-                     & (written["snapshot_attempt"] == committed["attempt"]), "inner")
-        .join(done, ["batch_code", "attempt"], "inner")
-        .orderBy(F.col("done_at").desc(), F.col("batch_code").desc(), F.col("attempt").desc())
-        .select("batch_code", "attempt")
-        .limit(1)
-        .collect()
-    )
-    if not pick:
-        return None
-    batch, attempt = pick[0]["batch_code"], pick[0]["attempt"]
-    return snaps.filter((F.col("snapshot_batch") == batch) & (F.col("snapshot_attempt") == attempt)).drop(
-        "snapshot_batch", "snapshot_attempt")
-
-
 class BatchPlan:
     """Every frame of one run, built lazily.
 
     ``bill_from_merged``: when true (a real run), subscriptions are billed from the
     snapshot this run's messages produce; when false, from the prior subscriptions.
+    ``rules`` replace the engine's checks and price.
     """
 
     def __init__(self, inputs: RunInputs, ctx: RunContext, bill_from_merged: bool = True,
-                 include_new: bool = True):
+                 include_new: bool = True, rules: ChargingRules | None = None):
         self.inputs = inputs
         self.ctx = ctx
         self.bill_from_merged = bill_from_merged
         self.include_new = include_new
+        self.rules = rules or ChargingRules()
         self._billing_subscriptions: DataFrame | None = None
 
+    def share(self, *names: str) -> "BatchPlan":
+        """Compute each named frame once and store it for the frames that build on it."""
+        for name in names:
+            self.__dict__[name] = stored(getattr(self, name), name)
+        return self
+
+    def with_rules(self, rules: ChargingRules) -> "BatchPlan":
+        """The same run under other rules; it keeps the stored charges and accounts."""
+        other = BatchPlan(self.inputs, self.ctx, self.bill_from_merged, self.include_new, rules)
+        other.__dict__ |= {name: df for name, df in self.__dict__.items() if name in ("charges_with_lcp", "accounts")}
+        return other
+
     # -- reference data ------------------------------------------------------------
     @cached_property
     def code_sets(self) -> DataFrame:
@@ -172,8 +161,8 @@ class BatchPlan:
     @cached_property
     def retry_charges(self) -> DataFrame:
         if self.inputs.ingested is not None:
-            return stg.retried_ingested_charges(
-                self.inputs.ingested, self.inputs.one_off_errors, self.inputs.runs, self.ctx)
+            return stg.retried_ingested_charges(self.inputs.ingested, self.inputs.ingested_days,
+                                                self.inputs.one_off_errors, self.inputs.runs, self.ctx)
         return stg.retry_charges(self.inputs.staging, self.inputs.one_off_errors, self.inputs.runs, self.ctx)
 
     @cached_property
@@ -202,12 +191,13 @@ class BatchPlan:
 
     @cached_property
     def one_off_validated(self) -> DataFrame:
-        return validation.validate_one_off(self.one_off_resolved, self.code_sets)
+        return validation.validate_one_off(self.one_off_resolved, self.code_sets, self.rules.one_off)
 
     @cached_property
     def one_off_checked(self) -> DataFrame:
         """Valid one-offs with their exact amount and the first missing required field."""
-        ok = pricing.price_rows(self.one_off_validated.filter(F.col("outcome") == validation.OK), "one_off")
+        ok = pricing.price_rows(self.one_off_validated.filter(F.col("outcome") == validation.OK), "one_off",
+                                self.rules.amount)
         return ok.withColumn("missing", _missing_for_item({"status": F.lit("ACTIVE")}))
 
     @cached_property
@@ -235,7 +225,7 @@ class BatchPlan:
     # -- subscription messages -------------------------------------------------------
     @cached_property
     def messages_validated(self) -> DataFrame:
-        return validation.validate_subscriptions(self.messages, self.code_sets)
+        return validation.validate_subscriptions(self.messages, self.code_sets, self.rules.subscriptions)
 
     @cached_property
     def message_payloads(self) -> DataFrame:
@@ -274,9 +264,8 @@ class BatchPlan:
         """Bill from ``df`` (for example the snapshot as written) instead of the plan's own."""
         self._billing_subscriptions = df
         for name in ("due_occurrences", "pending_occurrences", "occurrences_resolved", "occurrences_validated",
-                     "occurrences_checked", "occurrences_quarantined", "occurrences_priced", "occurrences_priced_all",
-                     "recurring_items",
-                     "advanced_cutoffs", "bill_items"):
+                     "occurrences_checked", "occurrences_priced", "recurring_items", "advanced_cutoffs", "bill_items",
+                     "items_with_ids", "lines"):
             self.__dict__.pop(name, None)
 
     @cached_property
@@ -302,27 +291,18 @@ class BatchPlan:
 
     @cached_property
     def occurrences_validated(self) -> DataFrame:
-        return validation.validate_occurrences(self.occurrences_resolved)
+        return validation.validate_occurrences(self.occurrences_resolved, self.code_sets, self.rules.occurrences)
 
     @cached_property
     def occurrences_checked(self) -> DataFrame:
-        ok = pricing.price_rows(self.occurrences_validated.filter(F.col("outcome") == validation.OK),
-                                "occurrence")
-        return ok.withColumn("missing", _missing_for_item({}))
-
-    @cached_property
-    def occurrences_quarantined(self) -> DataFrame:
-        return self.occurrences_checked.filter(F.col("missing").isNotNull())
+        """Every occurrence with its exact amount; a valid one also with its first missing field."""
+        priced = pricing.price_rows(self.occurrences_validated, "occurrence", self.rules.amount)
+        return priced.withColumn("missing", F.when(F.col("outcome") == validation.OK, _missing_for_item({})))
 
     @cached_property
     def occurrences_priced(self) -> DataFrame:
         """Every valid occurrence, priced, rounded and classed; a missing field stays null in its item."""
-        return self._finish_pricing(self.occurrences_checked.drop("missing"))
-
-    @cached_property
-    def occurrences_priced_all(self) -> DataFrame:
-        """The same occurrences: none is held back from billing."""
-        return self.occurrences_priced
+        return self._finish_pricing(self.occurrences_checked.filter(F.col("outcome") == validation.OK).drop("missing"))
 
     @cached_property
     def recurring_items(self) -> DataFrame:
@@ -354,7 +334,7 @@ class BatchPlan:
         """Every quarantined row: one-offs, occurrences and messages."""
         return (
             validation.quarantine_rows(self.one_off_quarantined, "one_off")
-            .unionByName(validation.quarantine_rows(self.occurrences_quarantined, "occurrence"))
+            .unionByName(validation.quarantine_rows(self.occurrences_checked, "occurrence"))
             .unionByName(validation.quarantine_rows(self.messages_quarantined, "message"))
         )
 
@@ -363,73 +343,66 @@ class BatchPlan:
                                          keep_input_first)
 
     def recurring_error_rows(self, keep_input_first: bool = False) -> DataFrame:
-        ignored = self.message_payloads.filter(F.col("outcome") == validation.IGNORED)
-        failed = self.occurrences_validated.filter(F.col("outcome") == validation.RETRYABLE)
-        return errors.recurring_error_rows(ignored, failed, self.ctx, keep_input_first)
+        """Messages and occurrences that failed, or are valid but lack a required field."""
+        failed = lambda df, outcome: df.filter((F.col("outcome") == outcome) | F.col("missing").isNotNull())
+        return errors.recurring_error_rows(
+            failed(self.message_payloads, validation.IGNORED), failed(self.occurrences_checked, validation.RETRYABLE),
+            self.ctx, keep_input_first)
 
     def run_metrics(self) -> DataFrame:
         return metrics.run_metrics(
             self.latest_subscriptions, self.audited_subscriptions, self.one_off_error_rows(True),
-            self.recurring_error_rows(True), self.bill_items, self.advanced_cutoffs, self.ctx,
+            self.recurring_error_rows(True), self.bill_items,
+            schedule.advance_cutoffs(self.current_cutoffs, self.occurrences_validated), self.ctx,
         )
 
     # -- execution -----------------------------------------------------------------
-    def _cut(self, name: str) -> DataFrame:
-        """Replace frame ``name`` by a reliable checkpoint of it (in the shared checkpoint
-        folder): it is computed once, survives executor loss, and later frames plan
-        against a short lineage."""
-        df = getattr(self, name).checkpoint(eager=True)
-        self.__dict__[name] = df
-        return df
+    def store_subscriptions(self, store: Warehouse) -> DataFrame:
+        """Write this run's subscription snapshot and bill from it as stored."""
+        snapshot = store_merged(store, self.inputs.subscriptions, self.inputs.buckets, self.latest_subscriptions, self.ctx)
+        if self.bill_from_merged:
+            self.use_subscriptions(snapshot)
+        return snapshot
 
     def execute(self, store: Warehouse, record_completion: bool = True) -> "RunResult":
         """Run the batch into ``store`` and record it in the store's run log.
 
         Order: ``STARTED``; the audit trail; the subscription snapshot, read back to bill
-        from; items and lines; both error tables and the rows that lack a required field; the
-        cutoff snapshot; then ``COMPLETED``
-        with the run's metrics (``FAILED`` instead when the failure gate is enforced and
-        breached). Frames with several consumers (the run's pending charges, the account
-        lookup, validated messages, one-offs and occurrences, the latest messages, the
-        built items) are checkpointed to the shared checkpoint folder: each is computed
-        once, and what follows plans against a short lineage.
+        from; items, and lines from the stored items; both error tables and the rows that lack
+        a required field; the cutoff snapshot; then ``COMPLETED`` with the run's metrics
+        (``FAILED`` instead when the failure gate is enforced and breached). The metrics are
+        counted while the tables are written. Frames with several consumers (the run's charges,
+        the account lookup, checked messages, one-offs and occurrences, the latest messages)
+        are stored in the shared folder: each is computed once, and what follows plans against
+        a short lineage.
         """
         ctx = self.ctx
-        spark = self.inputs.staging.sparkSession
-        _ensure_checkpoint_dir(spark, store)
+        run = ctx.batch_code, ctx.attempt
         began = time.monotonic()
         _append_run(store, ctx, STARTED, ctx.started_at, None)
-        self._cut("charges_with_lcp")
-        self._cut("accounts")
-        self._cut("messages_validated")
-        store.write_run(self.audited_subscriptions, "subscription_audit", ctx.batch_code, ctx.attempt)
-        self._cut("latest_subscriptions")
-        store.write_run(
-            self.merged_subscriptions.withColumns({
-                "snapshot_batch": F.lit(ctx.batch_code), "snapshot_attempt": F.lit(ctx.attempt)}),
-            "subscriptions", ctx.batch_code, ctx.attempt,
-        )
-        if self.bill_from_merged:
-            self.use_subscriptions(store.read("subscriptions").filter(
-                (F.col("snapshot_batch") == ctx.batch_code) & (F.col("snapshot_attempt") == ctx.attempt)
-            ).drop("snapshot_batch", "snapshot_attempt"))
-        self._cut("one_off_validated")
-        self._cut("occurrences_validated")
-        built = self._cut("items_with_ids")
-        store.write_run(items.stamp_outputs(built, ctx), "items", ctx.batch_code, ctx.attempt)
-        store.write_run(items.item_lines(built).withColumns({
-            "quantity": F.coalesce(F.col("quantity"), F.lit(1).cast("bigint")),
-            "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
-            "ingested_at": ts(ctx.started_at), "archive_flag": F.lit("Y"),
-        }), "lines", ctx.batch_code, ctx.attempt)
-        store.write_run(self.one_off_error_rows(), "one_off_errors", ctx.batch_code, ctx.attempt)
-        store.write_run(self.recurring_error_rows(), "recurring_errors", ctx.batch_code, ctx.attempt)
-        store.write_run(self.quarantined, "quarantined", ctx.batch_code, ctx.attempt)
-        handled = self.occurrences_validated.select("source_id", "frequency", "cutoff")
-        store.write_run(schedule.advance_cutoffs(self.current_cutoffs, handled).withColumns({
-            "batch_code": F.lit(ctx.batch_code), "attempt": F.lit(ctx.attempt),
-            "ingested_at": ts(ctx.started_at)}), "cutoffs", ctx.batch_code, ctx.attempt)
-        row = stored_metrics(store, ctx, self.latest_subscriptions).first().asDict()
+        self.share("charges_with_lcp", "accounts", "messages_validated")
+        audited = store.write_run(self.audited_subscriptions, "subscription_audit", *run)
+        self.share("latest_subscriptions")
+        self.store_subscriptions(store)
+        self.share("one_off_validated", "occurrences_validated")
+        built = self.items_with_ids.withColumn("line_amount", F.col("amount"))
+        billed = store.write_run(items.stamp_outputs(built, ctx), "items", *run)
+        store.write_run(items.lines_of_stored(store.read_run("items", *run)), "lines", *run)
+        failures = {"ignored": F.count_if(F.col("retry_count") == validation.IGNORED_RETRY_COUNT),
+                    # A stored first failure is the failing row's own, or D when it had none.
+                    "first": F.count_if(F.col("first_failure") == date_lit(ctx.logical_date))}
+        one_off = store.write_run(self.one_off_error_rows(), "one_off_errors", *run, **failures)
+        recurring = store.write_run(self.recurring_error_rows(), "recurring_errors", *run, **failures)
+        store.write_run(self.quarantined, "quarantined", *run)
+        cutoffs = store.write_run(schedule.advance_cutoffs(self.current_cutoffs, self.occurrences_validated).withColumn(
+            "ingested_at", ts(ctx.started_at)), "cutoffs", *run)
+        row = {
+            # Answered from the footers of its files.
+            "subscriptions_merged": self.latest_subscriptions.count(), "audited": audited["rows"],
+            "recurring_failures": recurring["rows"] - recurring["ignored"],
+            "one_off_failures": one_off["rows"] - one_off["ignored"], "items": billed["rows"], "cutoffs": cutoffs["rows"],
+            "first_failures": one_off["first"] + recurring["first"], "ignored": one_off["ignored"] + recurring["ignored"],
+        }
         percent = _percent(row["first_failures"], row["items"])
         breached = (percent is not None and percent > ctx.failure_percent) or (
             ctx.failure_count is not None and row["first_failures"] > ctx.failure_count)
@@ -439,7 +412,7 @@ class BatchPlan:
             # The run's own clock: a machine whose clock is behind must not hide the run from the next one.
             ended = ctx.started_at + dt.timedelta(seconds=max(1, round(time.monotonic() - began)))
             _append_run(store, ctx, state, ended, json.dumps(row, default=str, sort_keys=True))
-        return RunResult(spark, store, ctx, row, state if record_completion else STARTED, built)
+        return RunResult(store, ctx, row, state if record_completion else STARTED, self.bill_items)
 
 
 def _percent(first: int, items_count: int) -> float | None:
@@ -447,46 +420,11 @@ def _percent(first: int, items_count: int) -> float | None:
     return None if total == 0 else 100.0 * first / total
 
 
-def _ensure_checkpoint_dir(spark: SparkSession, store: Warehouse) -> None:
-    """Checkpoints go to the cluster's ``spark.checkpoint.dir``; only when that is unset
-    (a local session) they go beside the store."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(store.path("_checkpoints"))
-
-
-def stored_metrics(store: Warehouse, ctx: RunContext, latest: DataFrame) -> DataFrame:
-    """The eight run metrics, counted from what the run stored.
-
-    A stored error's first failure is the failing row's own, or D when it had none, so
-    "first failure" (none before, or D) is exactly ``first_failure = D``.
-    """
-    def part(table: str) -> DataFrame:
-        return store.read(table).filter((F.col("batch_code") == ctx.batch_code) & (F.col("attempt") == ctx.attempt))
-
-    d = F.lit(ctx.logical_date.strftime("%Y-%m-%d")).cast("date")
-
-    def tag(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("__m"), F.lit(None).cast("int").alias("__retry"),
-                         F.lit(False).alias("__first"))
-
-    def tag_errors(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("__m"), F.col("retry_count").alias("__retry"),
-                         F.coalesce(F.col("first_failure") == d, F.lit(False)).alias("__first"))
-
-    rows = (
-        tag(latest, "merged").unionByName(tag(part("subscription_audit"), "audited"))
-        .unionByName(tag(part("items"), "items")).unionByName(tag(part("cutoffs"), "cutoffs"))
-        .unionByName(tag_errors(part("one_off_errors"), "one_off"))
-        .unionByName(tag_errors(part("recurring_errors"), "recurring"))
-    )
-    return metrics.tagged_counts(rows)
-
-
 @dataclass
 class RunResult:
-    """What a run wrote: its store, context, metrics and final state."""
+    """What a run wrote: its store, context, metrics and final state, and its items as they
+    were before storage defaults."""
 
-    spark: SparkSession
     store: Warehouse
     ctx: RunContext
     metrics: dict
@@ -494,12 +432,10 @@ class RunResult:
     built_items: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
-        """This run's rows of a stored table."""
-        df = self.store.read(name)
+        """This run's rows of a stored table; of subscriptions, its whole snapshot."""
         if name == "subscriptions":
-            return df.filter((F.col("snapshot_batch") == self.ctx.batch_code)
-                             & (F.col("snapshot_attempt") == self.ctx.attempt))
-        return df.filter((F.col("batch_code") == self.ctx.batch_code) & (F.col("attempt") == self.ctx.attempt))
+            return read_buckets(self.store, run_buckets(self.store, self.ctx.batch_code, self.ctx.attempt))
+        return self.store.read_run(name, self.ctx.batch_code, self.ctx.attempt)
 
 
 def _append_run(store: Warehouse, ctx: RunContext, state: str, at: dt.datetime, metadata: str | None) -> None:

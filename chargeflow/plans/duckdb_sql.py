@@ -220,7 +220,7 @@ CTES["message_payloads"] = f"""SELECT CAST(NULL AS VARCHAR) AS subscription_id,
     CASE WHEN recurring_id IS NULL THEN 'source_id' END, CASE WHEN valid_from IS NULL THEN 'valid_from' END,
     CASE WHEN vt IS NULL THEN 'valid_to' END) END AS missing
 FROM (SELECT *, {OPEN_END} AS vt FROM messages_validated)"""
-CTES["audited"] = f"SELECT {SUB_COLS} FROM message_payloads WHERE outcome = 'ok' AND missing IS NULL"
+CTES["audited"] = f"SELECT {SUB_COLS} FROM message_payloads WHERE outcome = 'ok'"
 CTES["latest"] = f"""SELECT source_id, m.txn_id, m.subscription_id, m.product_id, m.lcp, m.division, m.party_id,
   m.sub_account_type, m.frequency, m.currency, m.price, m.quantity, m.valid_from, m.valid_to, m.status, m.created_at,
   m.updated_at, m.batch_code, m.attempt
@@ -373,8 +373,12 @@ PRICE_CHARGES_SQL = _sql("""SELECT 'one_off' AS kind, txn_id, source_id, CAST(NU
 FROM one_off_validated WHERE outcome = 'ok'
 UNION ALL
 SELECT 'occurrence', txn_id, source_id, cutoff, currency, 'PI_RECUR', price, quantity,
-  CAST(price * quantity AS DECIMAL(38,18)) FROM occurrences_validated WHERE len(errors) = 0""",
-                         "one_off_validated", "occurrences_validated")
+  CAST(price * quantity AS DECIMAL(38,18)) FROM occurrences_validated_m WHERE len(errors) = 0""",
+                         "one_off_validated", "occurrences_validated_m")
+ROUND_AMOUNTS_SQL = f"""SELECT kind, txn_id, source_id, cutoff, currency, line_type, price, quantity,
+  CASE coalesce(places, 2) WHEN 0 THEN CAST(round(amount, 0) AS DECIMAL(22,2)) WHEN 1 THEN CAST(round(amount, 1) AS DECIMAL(22,2))
+    ELSE CAST(round(amount, 2) AS DECIMAL(22,2)) END AS amount
+FROM ({PRICE_CHARGES_SQL}) LEFT JOIN ({_sql("SELECT * FROM places", "places")}) ON currency = place_currency"""
 PARTY_ACCOUNTS_SQL = f"""SELECT {_c('a.party_id')} AS party_id, {_c('a.acct_id')} AS account_id,
   right({_c('a.lcp')}, 5) AS division, {_c('a.currency_cd')} AS currency, {_c('a.bill_cyc_id')} AS bill_cycle,
   {_c('s.sub_acct_type')} AS sub_account_type, max({_c('s.sub_acct_id')}) AS sub_account_id
@@ -410,32 +414,57 @@ UNION ALL
 SELECT txn_id, party_id, sub_account_type, 999, 'UNHANDLED_EXCEPTION', 'missing required field ' || missing,
   coalesce(first_failure, {DDATE}), {BATCH}, {ATTEMPT}, {STARTED}
 FROM one_off_ok WHERE missing IS NOT NULL""", "one_off_validated", "one_off_ok")
-RECURRING_ERROR_ROWS_SQL = _sql(f"""SELECT subscription_id, txn_id, source_id, product_id, lcp, division, party_id,
-  sub_account_type, frequency, currency, price, quantity, valid_from, valid_to, 'INACTIVE' AS status,
-  CAST(NULL AS TIMESTAMP) AS cutoff, 999 AS retry_count, coalesce(first_failure, {DDATE}) AS first_failure,
-  array_to_string(list_transform(errors, lambda e: e.code), chr(10)) AS code,
-  array_to_string(list_transform(errors, lambda e: substr(e.message, 1, 2048)), chr(10)) AS reason,
-  {BATCH} AS batch_code, {ATTEMPT} AS attempt, {STARTED} AS ingested_at
-FROM message_payloads WHERE outcome = 'ignored'
+_CODES = "array_to_string(list_transform(errors, lambda e: e.code), chr(10))"
+_REASONS = "array_to_string(list_transform(errors, lambda e: substr(e.message, 1, 2048)), chr(10))"
+_PAYLOAD = """subscription_id, txn_id, source_id, product_id, lcp, division, party_id, sub_account_type, frequency,
+  currency, price, quantity, valid_from, valid_to"""
+CTES["recurring_errors_now"] = f"""SELECT {_PAYLOAD}, 'INACTIVE' AS status, CAST(NULL AS TIMESTAMP) AS cutoff,
+  999 AS retry_count, coalesce(first_failure, {DDATE}) AS first_failure,
+  CASE WHEN missing IS NULL THEN {_CODES} ELSE 'UNHANDLED_EXCEPTION' END AS code, coalesce(missing, {_REASONS}) AS reason,
+  {BATCH} AS batch_code, {ATTEMPT} AS attempt, {STARTED} AS ingested_at, first_failure AS given_first
+FROM message_payloads WHERE outcome = 'ignored' OR missing IS NOT NULL
+UNION ALL
+SELECT {_PAYLOAD}, status, cutoff, retry_count + 1, coalesce(first_failure, {DDATE}), {_CODES}, {_REASONS},
+  {BATCH}, {ATTEMPT}, {STARTED}, first_failure FROM occurrences_validated_m WHERE len(errors) > 0
 UNION ALL
-SELECT subscription_id, txn_id, source_id, product_id, lcp, division, party_id, sub_account_type, frequency, currency,
-  price, quantity, valid_from, valid_to, status, cutoff, retry_count + 1, coalesce(first_failure, {DDATE}),
-  array_to_string(list_transform(errors, lambda e: e.code), chr(10)),
-  array_to_string(list_transform(errors, lambda e: substr(e.message, 1, 2048)), chr(10)),
-  {BATCH}, {ATTEMPT}, {STARTED}
-FROM occurrences_validated WHERE len(errors) > 0""", "message_payloads", "occurrences_validated")
+SELECT {_PAYLOAD}, status, cutoff, 999, coalesce(first_failure, {DDATE}), 'UNHANDLED_EXCEPTION', missing,
+  {BATCH}, {ATTEMPT}, {STARTED}, first_failure FROM occurrences_ok_m WHERE missing IS NOT NULL"""
+CTES["one_off_errors_now"] = """SELECT CASE WHEN outcome = 'ignored' THEN 999 ELSE retry_count + 1 END AS retry_count,
+  first_failure AS given_first FROM one_off_validated WHERE outcome <> 'ok'
+UNION ALL SELECT 999, first_failure FROM one_off_ok WHERE missing IS NOT NULL"""
+CTES["advanced"] = """SELECT source_id, frequency, max(cutoff) AS cutoff FROM (
+  SELECT source_id, frequency, cutoff FROM current_cutoffs
+  UNION ALL SELECT source_id, frequency, cutoff FROM pending_occurrences_m)
+WHERE source_id IS NOT NULL AND cutoff IS NOT NULL GROUP BY source_id, frequency"""
+CTES["failures"] = """SELECT 'one_off' AS kind, retry_count, given_first FROM one_off_errors_now
+UNION ALL SELECT 'recurring', retry_count, given_first FROM recurring_errors_now"""
+CTES["billed"] = f"""SELECT 'one_off' AS kind, {ITEM_COLS} FROM one_off_items_all WHERE missing IS NULL
+UNION ALL SELECT 'occurrence', {ITEM_COLS} FROM recurring_items_all_m"""
+CTES["run_counts"] = f"""SELECT (SELECT count(*) FROM latest) AS subscriptions_merged, (SELECT count(*) FROM audited) AS audited,
+  (SELECT count(*) FROM failures WHERE kind = 'recurring' AND retry_count <> 999) AS recurring_failures,
+  (SELECT count(*) FROM failures WHERE kind = 'one_off' AND retry_count <> 999) AS one_off_failures,
+  (SELECT count(*) FROM billed) AS items, (SELECT count(*) FROM advanced) AS cutoffs,
+  (SELECT count(*) FROM failures WHERE given_first IS NULL OR given_first = {DDATE}) AS first_failures,
+  (SELECT count(*) FROM failures WHERE retry_count = 999) AS ignored"""
+ORDER = list(CTES)
+RECURRING_ERROR_ROWS_SQL = _sql("SELECT * EXCLUDE (given_first) FROM recurring_errors_now", "recurring_errors_now")
+WRITE_ERRORS_SQL = _sql("SELECT (SELECT count(*) FROM one_off_errors_now) AS one_off, (SELECT count(*) FROM recurring_errors_now) AS recurring",
+                        "one_off_errors_now", "recurring_errors_now")
+WRITE_CUTOFFS_SQL = _sql(f"SELECT *, {BATCH} AS batch_code, {ATTEMPT} AS attempt, {STARTED} AS ingested_at FROM advanced", "advanced")
+RUN_METRICS_SQL = _sql("SELECT * FROM run_counts", "run_counts")
+FAILURE_GATE_SQL = _sql("""SELECT first_failures, items, percent, coalesce(percent > 10, false) AS breached
+FROM (SELECT *, 100.0::DOUBLE * first_failures / nullif(first_failures + items, 0) AS percent FROM run_counts)""", "run_counts")
 QUARANTINE_INCOMPLETE_SQL = _sql("""SELECT 'one_off' AS kind, txn_id, source_id, missing, 'UNHANDLED_EXCEPTION' AS code,
   999 AS retry_count FROM one_off_ok WHERE missing IS NOT NULL
 UNION ALL SELECT 'occurrence', txn_id, source_id, missing, 'UNHANDLED_EXCEPTION', 999 FROM occurrences_ok
   WHERE missing IS NOT NULL
 UNION ALL SELECT 'message', txn_id, source_id, missing, 'UNHANDLED_EXCEPTION', 999 FROM message_payloads
   WHERE missing IS NOT NULL""", "one_off_ok", "occurrences_ok", "message_payloads")
-BILL_ITEMS_SQL = _sql(f"""SELECT {ITEM_COLS} FROM one_off_items_all WHERE missing IS NULL
-UNION ALL SELECT {ITEM_COLS} FROM recurring_items_all_m WHERE missing IS NULL""",
-                      "one_off_items_all", "recurring_items_all_m")
-WITH_PRODUCT_CLASS_SQL = _sql("""SELECT txn_id, product_id, product_class FROM one_off_items_all WHERE missing IS NULL
-UNION ALL SELECT txn_id, product_id, product_class FROM recurring_items_all_m WHERE missing IS NULL""",
-                              "one_off_items_all", "recurring_items_all_m")
+BILL_ITEMS_SQL = _sql(f"SELECT {ITEM_COLS} FROM billed", "billed")
+BILL_ONE_OFF_CHARGES_SQL = _sql(f"SELECT {ITEM_COLS} FROM billed WHERE kind = 'one_off'", "billed")
+BILL_RECURRING_CHARGES_SQL = _sql(f"SELECT {ITEM_COLS} FROM billed WHERE kind = 'occurrence'", "billed")
+WRITE_ITEMS_SQL = _sql("SELECT count(*) AS items, count(*) AS lines FROM billed", "billed")
+WITH_PRODUCT_CLASS_SQL = _sql("SELECT txn_id, product_id, product_class FROM billed", "billed")
 MATCH_SUBSCRIPTIONS_SQL = _sql(f"""SELECT p.*, s.subscription_id FROM pending p
 LEFT JOIN (SELECT {_c('source_id')} AS sid, subscription_id FROM recurring_charges) s
   ON p.recurring_id = s.sid WHERE p.recurring_id IS NOT NULL""", "pending")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.context import CATCH_UP_RUN, SAMPLE_RUN, RunContext
-from chargeflow.functions.columns import clean
+from chargeflow.functions.columns import clean, ts
 from chargeflow.operators import (
-    accounts as acc, errors as err, items as itm, metrics as met, pricing as prc,
+    accounts as acc, items as itm, metrics as met, pricing as prc,
     publish as pub, reference as ref, runs as rn, schedule as sch, subscriptions as sub,
     validation as val,
 )
@@ -129,7 +129,7 @@ def validate_subscriptions(spark: SparkSession, tables_dir: str, ctx: RunContext
 
 
 def validate_occurrences(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Account and source-id check of each pending occurrence (prior subscriptions)."""
+    """Account and source-id check of each pending occurrence (subscriptions before the run)."""
     return _plan(spark, tables_dir, ctx, bill_from_merged=False).occurrences_validated.select(
         "subscription_id", "source_id", "cutoff", "account_id", "sub_account_id", "errors", "outcome")
 
@@ -140,8 +140,8 @@ def quarantine_incomplete(spark: SparkSession, tables_dir: str, ctx: RunContext
 
 
 def price_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Exact amounts of valid one-offs and occurrences (prior subscriptions)."""
-    plan = _plan(spark, tables_dir, ctx, bill_from_merged=False)
+    """Exact amounts of the valid one-offs and occurrences that the run bills."""
+    plan = _plan(spark, tables_dir, ctx).share("charges_with_lcp")
     one_off = plan.one_off_validated.filter(F.col("outcome") == val.OK)
     occ = plan.occurrences_validated.filter(F.col("outcome") == val.OK)
     return prc.price_charges(one_off, occ)
@@ -162,29 +162,28 @@ def one_off_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
 
 
 def recurring_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Items of every priced subscription occurrence (prior subscriptions)."""
-    plan = _plan(spark, tables_dir, ctx, bill_from_merged=False)
-    return itm.recurring_items(plan.occurrences_priced_all).select(*ITEM_COLUMNS)
+    """Items of every priced subscription occurrence (subscriptions before the run)."""
+    return _plan(spark, tables_dir, ctx, bill_from_merged=False).recurring_items.select(*ITEM_COLUMNS)
 
 
 def bill_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """All billable items of the run: one-offs, then occurrences."""
-    return _plan(spark, tables_dir, ctx).bill_items.select(*ITEM_COLUMNS)
+    return _plan(spark, tables_dir, ctx).share("charges_with_lcp").bill_items.select(*ITEM_COLUMNS)
 
 
 def with_product_class(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Each item's product class."""
-    return _plan(spark, tables_dir, ctx).bill_items.select("txn_id", "product_id", "product_class")
+    return _plan(spark, tables_dir, ctx).share("charges_with_lcp").bill_items.select("txn_id", "product_id", "product_class")
 
 
 def assign_ids(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Item and line ids of every item."""
-    return _plan(spark, tables_dir, ctx).items_with_ids.select("item_id", "line_id", "txn_id", "source_id", "cutoff")
+    return _plan(spark, tables_dir, ctx).share("charges_with_lcp").items_with_ids.select("item_id", "line_id", "txn_id", "source_id", "cutoff")
 
 
 def item_lines(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """One line per item."""
-    return _plan(spark, tables_dir, ctx).lines
+    return _plan(spark, tables_dir, ctx).share("charges_with_lcp").lines
 
 
 def grouping_keys(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
@@ -195,7 +194,7 @@ def grouping_keys(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
 
 def stamp_outputs(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Items with storage defaults and run stamps."""
-    plan = _plan(spark, tables_dir, ctx)
+    plan = _plan(spark, tables_dir, ctx).share("charges_with_lcp")
     return itm.stamp_outputs(plan.bill_items.select(*ITEM_COLUMNS), plan.ctx)
 
 
@@ -295,27 +294,19 @@ def one_off_error_rows(spark: SparkSession, tables_dir: str, ctx: RunContext | N
 
 
 def recurring_error_rows(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """Error rows of ignored messages and failed occurrences (prior subscriptions)."""
-    return _plan(spark, tables_dir, ctx, bill_from_merged=False).recurring_error_rows()
+    """Error rows of subscription messages and occurrences that failed or lack a required field."""
+    return _plan(spark, tables_dir, ctx).share("charges_with_lcp").recurring_error_rows()
 
 
 def run_metrics(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
-    """The run's eight counts: items as billed from the merged subscriptions; occurrence
-    failures and cutoffs over the prior subscriptions, as their own queries define them."""
-    return _metrics(spark, tables_dir, ctx)
-
-
-def _metrics(spark: SparkSession, tables_dir: str, ctx: RunContext | None) -> DataFrame:
-    merged = _plan(spark, tables_dir, ctx)
-    prior = _plan(spark, tables_dir, ctx, bill_from_merged=False)
-    return met.run_metrics(
-        merged.latest_subscriptions, merged.audited_subscriptions, merged.one_off_error_rows(True),
-        prior.recurring_error_rows(True), merged.bill_items, prior.advanced_cutoffs, merged.ctx)
+    """The run's eight counts, all over the subscriptions merged in the run."""
+    return _plan(spark, tables_dir, ctx).share(
+        "charges_with_lcp", "accounts", "messages_validated", "one_off_validated", "occurrences_validated").run_metrics()
 
 
 def failure_gate(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
     """Whether the run's share of first failures breaches the threshold."""
-    return met.failure_gate(_metrics(spark, tables_dir, ctx), ctx or SAMPLE_RUN)
+    return met.failure_gate(run_metrics(spark, tables_dir, ctx), ctx or SAMPLE_RUN)
 
 
 # -- runs that store outputs ----------------------------------------------------------
@@ -341,46 +332,29 @@ def bill_recurring_charges(spark: SparkSession, tables_dir: str, ctx: RunContext
     return result.built_items.filter(F.col("kind") == "occurrence").select(*ITEM_COLUMNS)
 
 
-def _stored(store: Warehouse, table: str, ctx: RunContext) -> DataFrame:
-    df = store.read(table)
-    return df.filter((F.col("batch_code") == ctx.batch_code) & (F.col("attempt") == ctx.attempt))
-
-
 def audit_subscriptions(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                         store: Warehouse | None = None) -> DataFrame:
     """Append every valid message of the run to the audit table; the rows stored."""
     plan = _plan(spark, tables_dir, ctx)
-    store = _store(spark, store, "audit")
-    store.write(plan.audited_subscriptions, "subscription_audit")
-    return _stored(store, "subscription_audit", plan.ctx).select(*SUBSCRIPTION_COLUMNS)
-
-
-def _write_snapshot(plan: BatchPlan, store: Warehouse) -> DataFrame:
-    ctx = plan.ctx
-    store.write(plan.merged_subscriptions.withColumns({
-        "snapshot_batch": F.lit(ctx.batch_code), "snapshot_attempt": F.lit(ctx.attempt)}), "subscriptions")
-    snaps = store.read("subscriptions")
-    return snaps.filter((F.col("snapshot_batch") == ctx.batch_code)
-                        & (F.col("snapshot_attempt") == ctx.attempt)).select(*SUBSCRIPTION_COLUMNS)
+    store, run = _store(spark, store, "audit"), (plan.ctx.batch_code, plan.ctx.attempt)
+    store.write_run(plan.audited_subscriptions, "subscription_audit", *run)
+    return store.read_run("subscription_audit", *run).select(*SUBSCRIPTION_COLUMNS)
 
 
 def merge_subscriptions(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                         store: Warehouse | None = None) -> DataFrame:
     """Upsert the latest valid message per source id; the new snapshot as stored."""
-    plan = _plan(spark, tables_dir, ctx)
-    return _write_snapshot(plan, _store(spark, store, "subscriptions"))
+    return _plan(spark, tables_dir, ctx).store_subscriptions(_store(spark, store, "subscriptions"))
 
 
 def maintain_subscriptions(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                            store: Warehouse | None = None) -> DataFrame:
     """Audit every valid message, store failed messages as errors, write the new snapshot."""
-    plan = _plan(spark, tables_dir, ctx)
-    store = _store(spark, store, "subscriptions")
-    store.write(plan.audited_subscriptions, "subscription_audit")
-    ignored = plan.message_payloads.filter(F.col("outcome") == val.IGNORED)
-    empty_occ = plan.occurrences_validated.limit(0)
-    store.write(err.recurring_error_rows(ignored, empty_occ, plan.ctx), "recurring_errors")
-    return _write_snapshot(plan, store)
+    plan = _plan(spark, tables_dir, ctx).share("messages_validated")
+    store, run = _store(spark, store, "subscriptions"), (plan.ctx.batch_code, plan.ctx.attempt)
+    store.write_run(plan.audited_subscriptions, "subscription_audit", *run)
+    store.write_run(plan.recurring_error_rows().filter(F.col("cutoff").isNull()), "recurring_errors", *run)
+    return plan.store_subscriptions(store)
 
 
 def write_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
@@ -396,9 +370,8 @@ def write_items(spark: SparkSession, tables_dir: str, ctx: RunContext | None = N
 
 def write_errors(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                  store: Warehouse | None = None) -> DataFrame:
-    """Run the batch (occurrences of the prior subscriptions); counts of the one-off and
-    recurring error rows it appended."""
-    result = execute_run(spark, tables_dir, ctx, store, bill_from_merged=False)
+    """Run the batch; counts of the one-off and recurring error rows it appended."""
+    result = execute_run(spark, tables_dir, ctx, store)
     a = result.table("one_off_errors").select(F.lit("one_off").alias("t"))
     b = result.table("recurring_errors").select(F.lit("recurring").alias("t"))
     return a.unionByName(b).agg(
@@ -409,14 +382,10 @@ def write_errors(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
 def write_cutoffs(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                   store: Warehouse | None = None) -> DataFrame:
     """Store the advanced cutoff snapshot under this run; the rows stored."""
-    plan = _plan(spark, tables_dir, ctx, bill_from_merged=False)
-    c = plan.ctx
-    store = _store(spark, store, "cutoffs")
-    store.write(plan.advanced_cutoffs.withColumns({
-        "batch_code": F.lit(c.batch_code), "attempt": F.lit(c.attempt),
-        "ingested_at": F.lit(c.started_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")}), "cutoffs")
-    return _stored(store, "cutoffs", c).select("source_id", "frequency", "cutoff", "batch_code", "attempt",
-                                               "ingested_at")
+    plan = _plan(spark, tables_dir, ctx)
+    store, run = _store(spark, store, "cutoffs"), (plan.ctx.batch_code, plan.ctx.attempt)
+    store.write_run(plan.advanced_cutoffs.withColumn("ingested_at", ts(plan.ctx.started_at)), "cutoffs", *run)
+    return store.read_run("cutoffs", *run).select("source_id", "frequency", "cutoff", "batch_code", "attempt", "ingested_at")
 
 
 def _published_query(table: str):
@@ -473,22 +442,17 @@ def item_attributes(spark: SparkSession, tables_dir: str, ctx: RunContext | None
 def retry_failed_charges(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
                          store: Warehouse | None = None) -> DataFrame:
     """Re-bill retried one-offs only; repeated failures are appended as new error rows."""
-    plan = _plan(spark, tables_dir, ctx, include_new=False)
+    plan = _plan(spark, tables_dir, ctx, include_new=False).share("one_off_validated")
     store = _store(spark, store, "retry")
-    store.write(plan.one_off_error_rows(), "one_off_errors")
+    store.write_run(plan.one_off_error_rows(), "one_off_errors", plan.ctx.batch_code, plan.ctx.attempt)
     return plan.one_off_items.select(*ITEM_COLUMNS)
 
 
-def _table_counts(store: Warehouse, ctx: RunContext, tables: list[str]) -> DataFrame:
+def _table_counts(result: RunResult, tables: list[str]) -> DataFrame:
     """Rows per stored table of one run, as one small aggregate over a tagged union."""
     parts = None
     for name in tables:
-        df = store.read(name)
-        if name == "subscriptions":
-            df = df.filter((F.col("snapshot_batch") == ctx.batch_code) & (F.col("snapshot_attempt") == ctx.attempt))
-        else:
-            df = df.filter((F.col("batch_code") == ctx.batch_code) & (F.col("attempt") == ctx.attempt))
-        tagged = df.select(F.lit(name).alias("table"))
+        tagged = result.table(name).select(F.lit(name).alias("table"))
         parts = tagged if parts is None else parts.unionByName(tagged)
     return parts.groupBy("table").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -502,7 +466,7 @@ def run_batch(spark: SparkSession, tables_dir: str, ctx: RunContext | None = Non
     """Run one billing batch end to end; rows stored per output table, plus the run's
     final state from the run log."""
     result = execute_run(spark, tables_dir, ctx, store)
-    counts = _table_counts(result.store, result.ctx, RUN_TABLES)
+    counts = _table_counts(result, RUN_TABLES)
     state = result.store.read("runs").filter(
         (F.col("batch_code") == result.ctx.batch_code) & (F.col("attempt") == result.ctx.attempt)
         & (F.col("state") != rn.STARTED)
@@ -520,7 +484,7 @@ def publish_completed_run(spark: SparkSession, tables_dir: str, ctx: RunContext
     if result.state != rn.COMPLETED:
         raise RuntimeError(f"run {result.ctx.batch_code}/{result.ctx.attempt} did not complete: {result.state}")
     publishing.publish_run(result.store, result.ctx, Tables(spark, tables_dir).product_attrs)
-    return _table_counts(result.store, result.ctx, publishing.PUBLISHED_TABLES)
+    return _table_counts(result, publishing.PUBLISHED_TABLES)
 
 
 def committed_exports(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,

@@ -21,9 +21,12 @@ PUBLISHED_TABLES = [
     "published_line_traits",
 ]
 
+#: What stored items keep for their lines only.
+LINE_COLUMNS_OF_ITEMS = ["line_type", "line_price", "line_amount"]
+
 
 def run_items(store: Warehouse, ctx: RunContext) -> DataFrame:
-    return pub.run_rows(store.read("items"), ctx)
+    return pub.run_rows(store.read("items"), ctx).drop(*LINE_COLUMNS_OF_ITEMS)
 
 
 def run_lines(store: Warehouse, ctx: RunContext) -> DataFrame:
@@ -84,7 +87,7 @@ def committed_exports(store: Warehouse, product_attrs: DataFrame, description: s
     ids; the join is on item id.
     """
     runs = store.read("runs")
-    items = rn.committed_rows(store.read("items"), runs, "batch_code", "attempt")
+    items = rn.committed_rows(store.read("items"), runs, "batch_code", "attempt").drop(*LINE_COLUMNS_OF_ITEMS)
     lines = rn.committed_rows(store.read("lines"), runs, "batch_code", "attempt")
     from chargeflow.operators.reference import non_zero_products
     from chargeflow.functions.columns import day_of

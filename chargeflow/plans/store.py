@@ -5,7 +5,7 @@ partition overwrite, so rewriting an attempt replaces exactly its rows and never
 touches other runs. The run log is appended last; readers see a run's rows only once
 its ``COMPLETED`` row exists (see :mod:`chargeflow.operators.runs`). Subscription
 snapshots are partitioned by the run that wrote them, because their rows keep the
-batch stamp of the run that created them.
+batch stamp of the run that created them (see :mod:`chargeflow.plans.snapshots`).
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import os
 import uuid
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeflow.sources.tables import SCHEMAS
@@ -46,6 +47,7 @@ _ITEM_FIELDS = [
     ("narrative", S), ("case_id", S), ("case_flag", S), ("debt_date", TS), ("source_type", S),
     ("source_id", S), ("event_id", S), ("frequency", S), ("cutoff", TS), ("accrued_at", TS),
     ("hash_string", S), ("ingested_at", TS), ("created_at", TS), ("archive_flag", S),
+    ("line_type", S), ("line_price", EXACT), ("line_amount", ROUNDED),
 ]
 _RUN_PARTS = [("batch_code", S), ("attempt", INT)]
 
@@ -56,7 +58,9 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
                                    *_RUN_PARTS), ["batch_code", "attempt"]),
     "subscriptions": (_schema(*_SUBSCRIPTION_FIELDS, ("created_at", TS), ("updated_at", TS),
                               ("batch_code", S), ("attempt", INT), ("snapshot_batch", S),
-                              ("snapshot_attempt", INT)), ["snapshot_batch", "snapshot_attempt"]),
+                              ("snapshot_attempt", INT), ("bucket", INT)), ["snapshot_batch", "snapshot_attempt", "bucket"]),
+    "subscription_buckets": (_schema(("bucket", INT), ("written_batch", S), ("written_attempt", INT),
+                                     ("snapshot_batch", S), ("snapshot_attempt", INT)), ["snapshot_batch", "snapshot_attempt"]),
     "cutoffs": (_schema(("source_id", S), ("frequency", S), ("cutoff", TS), ("ingested_at", TS),
                         *_RUN_PARTS), ["batch_code", "attempt"]),
     "items": (_schema(*_ITEM_FIELDS, *_RUN_PARTS), ["batch_code", "attempt"]),
@@ -98,20 +102,37 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
         ("narrative", S), ("event_id", S), ("source_type", S), ("source_id", S), ("debt_date", TS),
         ("retry_count", INT), ("first_failure", DATE), ("ingest_date", DATE), ("delivery", S)),
         ["ingest_date", "delivery"]),
+    "staging_days": (_schema(("txn_id", S), ("sub_account_type", S), ("ingest_date", DATE), ("delivery", S)),
+                     ["ingest_date", "delivery"]),
     "accounts": (_schema(("party_id", S), ("division", S), ("currency", S), ("sub_account_type", S),
                          ("bill_cycle", S), ("account_id", S), ("sub_account_id", S)), []),
 }
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: ``spark.checkpoint.dir``, or, in a session
-    that names none, its SQL warehouse folder (``spark.sql.warehouse.dir``)."""
+    """The cluster's shared folder for job state, ``spark.checkpoint.dir``.
+
+    A local session that names none uses its SQL warehouse folder; on a cluster that is an error.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared root and read back.
+
+    What several later steps use is thus computed once, survives the loss of any executor, and
+    is read column by column.
+    """
+    path = os.path.join(shared_root(df.sparkSession), "chargeflow", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """A folder holding the engine's tables (see ``TABLES``)."""
 
@@ -143,6 +164,11 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def read_run(self, table: str, batch_code: str, attempt: int) -> DataFrame:
+        """What one attempt stored in ``table``; only its partition is read."""
+        batch, number = TABLES[table][1][:2]
+        return self.read(table).filter((F.col(batch) == batch_code) & (F.col(number) == attempt))
+
     def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
         """Write ``df`` to ``table``.
 
@@ -158,13 +184,27 @@ class Warehouse:
             writer = writer.mode(mode)
         writer.parquet(self.path(table))
 
-    def write_run(self, df: DataFrame, table: str, batch_code: str, attempt: int) -> None:
-        """Replace the rows that one attempt stored in ``table``, also by none at all."""
+    def run_path(self, table: str, batch_code: str, attempt: int) -> str:
+        """The folder of what one attempt stored in ``table``."""
+        batch, number = TABLES[table][1][:2]
+        return f"{self.path(table)}/{batch}={quote(batch_code, safe=' ()!,;@&$')}/{number}={int(attempt)}"
+
+    def write_run(self, df: DataFrame, table: str, batch_code: str, attempt: int, **counts: Column) -> dict[str, int]:
+        """Replace the rows that one attempt stored in ``table``, also by none at all.
+
+        Returns ``rows``, their number, and the aggregates asked for as ``counts``, all taken
+        while the rows are written. They are observed in the last stage, where Spark counts
+        each task once even if tasks are run again.
+        """
         schema, parts = TABLES[table]
-        batch, number = parts
-        folder = f"{self.path(table)}/{batch}={quote(batch_code, safe=' ()!,;@&$')}/{number}={int(attempt)}"
-        rows = df.select(*[f.name for f in schema.fields if f.name not in parts])
-        rows.hint("rebalance").write.mode("overwrite").parquet(folder)
+        rows = df.select(*[f.name for f in schema.fields if f.name not in parts[:2]]).hint("rebalance", *parts[2:])
+        seen = Observation()
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()])
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if parts[2:]:
+            writer = writer.partitionBy(*parts[2:])
+        writer.parquet(self.run_path(table, batch_code, attempt))
+        return seen.get
 
     def append(self, df: DataFrame, table: str) -> None:
         schema, _ = TABLES[table]

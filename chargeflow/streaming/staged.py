@@ -34,6 +34,9 @@ def ingest_staging(staging: DataFrame, store: Warehouse, delivery: str | None =
     typed = normalize_charges(staging).withColumns({
         "ingest_date": F.to_date("ingested_at"), "delivery": F.lit(delivery)})
     store.write(typed, "staging")
+    # Where to find a charge again that a later run retries.
+    store.write(store.read("staging").filter(F.col("delivery") == delivery)
+                .select("txn_id", "sub_account_type", "ingest_date", "delivery").distinct(), "staging_days")
     return store.read("staging").select(*CHARGE_COLUMNS)
 
 
