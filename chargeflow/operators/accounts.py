@@ -99,51 +99,50 @@ def party_accounts(acct: DataFrame, sub_acct: DataFrame, as_of: dt.datetime,
     ).agg(F.max("sub_account_id").alias("sub_account_id"))
 
 
-def billing_hierarchy(sub_accounts: DataFrame, links: DataFrame, accounts: DataFrame,
-                      account_parties: DataFrame, party_ids: DataFrame,
-                      link_type: str = "C1_SAFCD", closed_status: str = "70",
-                      account_types: tuple[str, ...] = ("CHRG", "FUND", "CHBK"),
-                      party_id_type: str = "EXPRTYID") -> DataFrame:
-    """For each sub-account, the party, account and sub-account that bill it.
-
-    A sub-account linked (one level, link type ``link_type``) to a parent is billed
-    through the parent; otherwise through itself. Closed sub-accounts are dropped, as
-    are account types outside ``account_types``; the party is the external party id.
-
-    Inputs (trimmed on read):
-      sub_accounts(sa_id, acct_id, cis_division, sa_type_cd, sa_status_flg)
-      links(sa_id = parent, char_type_cd, char_val_fk1 = child)
-      accounts(acct_id, currency_cd, bill_cyc_cd)
-      account_parties(acct_id, per_id)
-      party_ids(per_id, id_type_cd, per_id_nbr)
+def billing_hierarchy(acct: DataFrame, sub_acct: DataFrame, links: DataFrame, party_ids: DataFrame,
+                      link_type: str = "C1_SAFCD", party_id_type: str = "EXPRTYID",
+                      live_statuses: tuple[str, ...] = ("ACTIVE",),
+                      account_types: tuple[str, ...] = ("CHRG", "FUND", "CHBK")) -> DataFrame:
+    """For each sub-account, the party, account and sub-account that pay for it; one row each.
+
+    A sub-account linked to a parent (one level, by ``link_type``) is paid for by the parent,
+    any other by itself. Both must be live, belong to an account of ``account_types`` and have a
+    party with an external id; a parent that doesn't, or no longer exists, is passed over. Of
+    several parents, and of several external ids of a party, the smallest in character order
+    counts. Parents of parents play no part.
     """
-    sa = sub_accounts.select(
-        clean("sa_id").alias("sa_id"), clean("acct_id").alias("acct_id"),
-        clean("cis_division").alias("division"), clean("sa_type_cd").alias("sa_type"),
-        clean("sa_status_flg").alias("sa_status"),
-    ).filter((F.col("sa_status") != closed_status) & F.col("sa_type").isin(*account_types))
-    parent_of = links.filter(clean("char_type_cd") == link_type).select(
-        clean("char_val_fk1").alias("__child"), clean("sa_id").alias("parent_sa_id")
-    ).distinct()
-    acct = accounts.select(clean("acct_id").alias("__acct"), clean("currency_cd").alias("currency"),
-                           clean("bill_cyc_cd").alias("bill_cycle"))
-    owner = account_parties.select(clean("acct_id").alias("__owned"), clean("per_id").alias("__per"))
-    ext = party_ids.filter(clean("id_type_cd") == party_id_type).select(
-        clean("per_id").alias("__pid"), clean("per_id_nbr").alias("party_id")
-    )
-    # Party and account of every sub-account, used for both the child and its parent.
-    base = (
-        sa.join(acct, sa["acct_id"] == acct["__acct"], "inner")
-        .join(owner, F.col("acct_id") == owner["__owned"], "inner")
-        .join(ext, F.col("__per") == ext["__pid"], "inner")
-        .select("sa_id", "acct_id", "division", "sa_type", "currency", "bill_cycle", "party_id")
-    )
-    parent = base.select(*[F.col(c).alias(f"p_{c}") for c in base.columns])
-    linked = base.join(parent_of, base["sa_id"] == parent_of["__child"], "left")
-    linked = linked.join(parent, linked["parent_sa_id"] == parent["p_sa_id"], "left")
-    return linked.select(
-        "sa_id", "acct_id", "party_id", "division", "sa_type", "currency", "bill_cycle",
-        F.coalesce("p_party_id", "party_id").alias("billing_party_id"),
-        F.coalesce("p_acct_id", "acct_id").alias("billing_account_id"),
-        F.coalesce("p_sa_id", "sa_id").alias("billing_sub_account_id"),
-    )
+    accounts = acct.filter(clean("acct_type").isin(*account_types)).select(
+        clean("acct_id").alias("account_id"), clean("party_id").alias("__party"), division_of("lcp").alias("division"),
+        clean("currency_cd").alias("currency"), clean("acct_type").alias("account_type"), clean("bill_cyc_id").alias("bill_cycle"))
+    external = party_ids.filter(clean("id_type_cd") == party_id_type).groupBy(clean("per_id").alias("__party")).agg(
+        F.min(clean("per_id_nbr")).alias("party_id"))
+    live = sub_acct.filter(clean("status").isin(*live_statuses)).select(
+        clean("acct_id").alias("account_id"), clean("sub_acct_id").alias("sub_account_id"),
+        clean("sub_acct_type").alias("sub_account_type"))
+    own = live.join(accounts, "account_id").join(external, "__party").drop("__party")
+    payer = F.struct(F.col("sub_account_id").alias("sub_account"), F.col("account_id").alias("account"), F.col("party_id").alias("party"))
+    parents = links.filter(clean("link_type_cd") == link_type).select(
+        clean("parent_sa_id").alias("sub_account_id"), clean("child_sa_id").alias("__child")).join(
+        own.select("sub_account_id", payer.alias("payer")), "sub_account_id").groupBy("__child").agg(F.min("payer").alias("parent"))
+    found = own.join(parents, own["sub_account_id"] == parents["__child"], "left").withColumn("payer", F.coalesce("parent", payer))
+    return found.select(
+        "sub_account_id", "account_id", "party_id", "division", "currency", "account_type", "sub_account_type", "bill_cycle",
+        F.col("payer.sub_account").alias("parent_sub_account_id"), F.col("payer.account").alias("parent_account_id"),
+        F.col("payer.party").alias("parent_party_id"))
+
+
+def parent_statements(items: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Billed items summed up for the sub-account that pays for them: one row per payer and currency.
+
+    A sub-account that ``hierarchy`` (:func:`billing_hierarchy`) doesn't have pays for itself.
+    Items are summed per sub-account before they meet the hierarchy, so a large customer is no
+    hot spot. ``members`` counts the sub-accounts behind a statement.
+    """
+    members = items.groupBy("sub_account_id", "currency").agg(
+        F.min("account_id").alias("account_id"), F.count(F.lit(1)).alias("items"), F.sum("amount").alias("amount"))
+    payers = hierarchy.select("sub_account_id", "parent_sub_account_id", "parent_account_id")
+    return members.join(payers, "sub_account_id", "left").groupBy(
+        F.coalesce("parent_sub_account_id", "sub_account_id").alias("payer_sub_account_id"), "currency").agg(
+        F.min(F.coalesce("parent_account_id", "account_id")).alias("payer_account_id"), F.sum("items").alias("items"),
+        F.count(F.lit(1)).alias("members"), F.sum("amount").cast("decimal(32,2)").alias("amount")).select(
+        "payer_sub_account_id", "payer_account_id", "currency", "items", "members", "amount")

@@ -473,3 +473,36 @@ SELECT n.*, {_c('d.char_val')} AS lcp, s.subscription_id FROM n
 LEFT JOIN division_attrs d ON {_c('d.cis_division')} = n.division AND {_c('d.char_type_cd')} = 'BOLE'
 LEFT JOIN (SELECT {_c('source_id')} AS sid, subscription_id FROM recurring_charges) s ON n.recurring_id = s.sid
 WHERE n.status = 'UPLD'"""
+
+_OWN = f"""SELECT {_c('s.sub_acct_id')} AS sub_account_id, {_c('s.acct_id')} AS account_id, x.party_id,
+  right({_c('a.lcp')}, 5) AS division, {_c('a.currency_cd')} AS currency, {_c('a.acct_type')} AS account_type,
+  {_c('s.sub_acct_type')} AS sub_account_type, {_c('a.bill_cyc_id')} AS bill_cycle
+FROM sub_acct s JOIN acct a ON {_c('s.acct_id')} = {_c('a.acct_id')}
+JOIN (SELECT {_c('per_id')} AS party, min({_c('per_id_nbr')}) AS party_id FROM party_ids
+      WHERE {_c('id_type_cd')} = 'EXPRTYID' GROUP BY 1) x ON {_c('a.party_id')} = x.party
+WHERE {_c('s.status')} = 'ACTIVE' AND {_c('a.acct_type')} IN ('CHRG', 'FUND', 'CHBK')"""
+CTES["own_payers"] = _OWN
+CTES["parents"] = f"""SELECT {_c('child_sa_id')} AS child, min(p.sub_account_id) AS parent FROM sub_acct_links l
+JOIN own_payers p ON {_c('l.parent_sa_id')} = p.sub_account_id WHERE {_c('link_type_cd')} = 'C1_SAFCD' GROUP BY 1"""
+CTES["hierarchy"] = """SELECT o.*, p.sub_account_id AS parent_sub_account_id, p.account_id AS parent_account_id,
+  p.party_id AS parent_party_id
+FROM own_payers o LEFT JOIN parents ON o.sub_account_id = parents.child
+JOIN own_payers p ON p.sub_account_id = coalesce(parents.parent, o.sub_account_id)"""
+CTES["discounted"] = """SELECT kind, product_id, currency, CASE coalesce(places, 2) WHEN 0 THEN CAST(round(half, 0) AS DECIMAL(22,2))
+    WHEN 1 THEN CAST(round(half, 1) AS DECIMAL(22,2)) ELSE CAST(round(half, 2) AS DECIMAL(22,2)) END AS amount
+FROM (SELECT *, CAST(price * (quantity + least(quantity, 1000)) AS DECIMAL(37,18)) * CAST(0.5 AS DECIMAL(1,1)) AS half FROM (
+  SELECT 'one_off' AS kind, product_id, currency, price, quantity FROM one_off_ok WHERE missing IS NULL
+  UNION ALL SELECT 'occurrence', product_id, currency, price, quantity FROM occurrences_ok_m) WHERE coalesce(price >= 0, true))
+LEFT JOIN places ON currency = place_currency"""
+ORDER = list(CTES)
+BILLING_HIERARCHY_SQL = _sql("SELECT * FROM hierarchy", "hierarchy")
+PARENT_STATEMENTS_SQL = _sql("""SELECT coalesce(h.parent_sub_account_id, b.sub_account_id) AS payer_sub_account_id,
+  min(coalesce(h.parent_account_id, b.account_id)) AS payer_account_id, b.currency, count(*) AS items,
+  count(DISTINCT b.sub_account_id) AS members, CAST(sum(b.amount) AS DECIMAL(32,2)) AS amount
+FROM billed b LEFT JOIN hierarchy h ON b.sub_account_id = h.sub_account_id GROUP BY 1, b.currency""", "billed", "hierarchy")
+RULE_CHANGE_DRY_RUN_SQL = _sql("""SELECT kind, product_id, currency, count(*) FILTER (NOT new) AS items,
+  CAST(coalesce(sum(amount) FILTER (NOT new), 0) AS DECIMAL(32,2)) AS amount, count(*) FILTER (new) AS new_items,
+  CAST(coalesce(sum(amount) FILTER (new), 0) AS DECIMAL(32,2)) AS new_amount
+FROM (SELECT kind, product_id, currency, amount, false AS new FROM billed
+      UNION ALL SELECT kind, product_id, currency, amount, true FROM discounted)
+GROUP BY ALL HAVING count(*) FILTER (NOT new) > 0""", "billed", "discounted")

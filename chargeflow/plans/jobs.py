@@ -21,6 +21,7 @@ from chargeflow.operators import (
     validation as val,
 )
 from chargeflow.plans.batch import BatchPlan, RunInputs, RunResult
+from chargeflow.plans.rule_change import compare_rules, no_credits_and_bulk_discount
 from chargeflow.plans.store import Warehouse
 from chargeflow.sources import staging as stg
 from chargeflow.sources.state import SUBSCRIPTION_COLUMNS
@@ -109,6 +110,17 @@ def party_accounts(spark: SparkSession, tables_dir: str, ctx: RunContext | None
     return acc.party_accounts(t.acct, t.sub_acct, (ctx or SAMPLE_RUN).as_of)
 
 
+def billing_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who pays for each sub-account: its parent, or itself."""
+    t = Tables(spark, tables_dir)
+    return acc.billing_hierarchy(t.acct, t.sub_acct, t.sub_acct_links, t.party_ids)
+
+
+def parent_statements(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
+    """The run's billed items summed up for the sub-account that pays for them."""
+    return acc.parent_statements(bill_items(spark, tables_dir, ctx), billing_hierarchy(spark, tables_dir))
+
+
 # -- validation and pricing ---------------------------------------------------------
 
 def validate_one_off(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None) -> DataFrame:
@@ -309,6 +321,12 @@ def failure_gate(spark: SparkSession, tables_dir: str, ctx: RunContext | None =
     return met.failure_gate(run_metrics(spark, tables_dir, ctx), ctx or SAMPLE_RUN)
 
 
+def rule_change_dry_run(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,
+                        rules: val.ChargingRules | None = None) -> DataFrame:
+    """What the run bills as it stands and under replaced rules (a sample change if none are given)."""
+    return compare_rules(_plan(spark, tables_dir, ctx), rules or no_credits_and_bulk_discount())
+
+
 # -- runs that store outputs ----------------------------------------------------------
 
 def execute_run(spark: SparkSession, tables_dir: str, ctx: RunContext | None = None,

@@ -78,6 +78,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("status", S), ("cutoff_dt", TS), ("retry_count", INT), ("code", S), ("reason", S),
         ("first_failure_at", DATE), ("batch_code", S), ("batch_attempt", INT), ("ilm_dt", TS),
     ),
+    "party_ids": _schema(("per_id", S), ("id_type_cd", S), ("per_id_nbr", S)),
+    "sub_acct_links": _schema(("parent_sa_id", S), ("link_type_cd", S), ("child_sa_id", S)),
     "billed_items": _schema(
         ("item_id", S), ("txn_header_id", S), ("party_id", S), ("sub_acct_type", S), ("currency_cd", S),
         ("product_id", S), ("qty", LONG), ("amount", MONEY), ("source_type", S), ("source_id", S),

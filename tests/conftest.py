@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "charge_staging", "acct", "sub_acct", "division_attrs", "product_attrs", "code_values", "bill_calendar",
     "batch_history", "recurring_charges", "recurring_cutoffs", "charge_errors", "recurring_errors",
-    "billed_items", "billed_lines",
+    "billed_items", "billed_lines", "party_ids", "sub_acct_links",
 ]
 
 

@@ -101,38 +101,34 @@ def test_party_accounts_keep_greatest_live_sub_account(spark):
     assert got == [("P1", "A1", "00001", "GBP", "C1", "CHRG", "S9")]
 
 
-def test_billing_hierarchy_goes_through_one_parent(spark):
-    sa = spark.createDataFrame([
-        ("SA1", "A1", "00001", "CHRG", "20"), ("SA2", "A2", "00001", "FUND", "20"),
-        ("SA3", "A3", "00001", "CHRG", "70"), ("SA4", "A4", "00001", "CRWD", "20"),
-    ], "sa_id string, acct_id string, cis_division string, sa_type_cd string, sa_status_flg string")
-    links = spark.createDataFrame([("SA1", "C1_SAFCD", "SA2"), ("SA1", "OTHER", "SA4")],
-                                  "sa_id string, char_type_cd string, char_val_fk1 string")
-    accts = spark.createDataFrame([(a, "GBP", "C1") for a in ("A1", "A2", "A3", "A4")],
-                                  "acct_id string, currency_cd string, bill_cyc_cd string")
-    owners = spark.createDataFrame([("A1", "PER1"), ("A2", "PER2"), ("A3", "PER3"), ("A4", "PER4")],
-                                   "acct_id string, per_id string")
-    ids = spark.createDataFrame([("PER1", "EXPRTYID", "P1"), ("PER2", "EXPRTYID", "P2"), ("PER2", "TAX", "X"),
-                                 ("PER3", "EXPRTYID", "P3"), ("PER4", "EXPRTYID", "P4")],
-                                "per_id string, id_type_cd string, per_id_nbr string")
-    got = {r["sa_id"]: (r["billing_party_id"], r["billing_account_id"], r["billing_sub_account_id"])
-           for r in accounts.billing_hierarchy(sa, links, accts, owners, ids).collect()}
-    assert got == {"SA1": ("P1", "A1", "SA1"), "SA2": ("P1", "A1", "SA1")}
-
-
-def test_backfill_rebuilds_only_missing_sources(spark):
-    history = spark.createDataFrame([
-        ("REC_CHG", "R1", "BPDY", ts("2026-03-12 00:00:00"), ts("2026-03-12 01:00:00")),
-        ("REC_CHG", "R1", "BPDY", ts("2026-03-11 00:00:00"), ts("2026-03-11 01:00:00")),
-        ("REC_CHG", "R2", "BPDY", ts("2026-03-14 00:00:00"), ts("2026-03-14 01:00:00")),
-        ("REC_CHG", "R3", "BPDY", ts("2026-03-13 00:00:00"), ts("2026-03-13 01:00:00")),
-        ("EVENT", "E1", None, None, ts("2026-03-13 01:00:00")),
-    ], "source_type string, source_id string, frequency string, cutoff timestamp_ntz, created_at timestamp_ntz")
-    known = spark.createDataFrame([("R3", "BPDY", ts("2026-03-13 00:00:00"))],
+def test_sub_accounts_are_paid_for_by_their_parent(spark):
+    acct = table(spark, "acct", [{"acct_id": f"A{i}", "party_id": f"PER{i}", "acct_type": kind, "lcp": "LE900000001",
+                                  "currency_cd": "GBP", "bill_cyc_id": "C1"}
+                                 for i, kind in enumerate(["CHRG", "FUND ", "CHBK", "CRWD", "CHRG", "CHRG"])])
+    sub = table(spark, "sub_acct", [{"sub_acct_id": f"S{i}", "acct_id": f"A{i} ", "sub_acct_type": "CRWD", "status": "ACTIVE"}
+                                    for i in range(6)] + [{"sub_acct_id": "S9", "acct_id": "A0", "sub_acct_type": "CHRG", "status": "INACTIVE"}])
+    links = [("S2", "C1_SAFCD", "S0  "), ("S1", "C1_SAFCD", "S0"), ("GONE", "C1_SAFCD", "S1"), ("S3", "C1_SAFCD", "S2"),
+             ("S0", "OTHER", "S4"), ("S9", "C1_SAFCD", "S4"), ("S0", "C1_SAFCD", "S5")]
+    ids = [(f"PER{i}", "EXPRTYID", f"X{i} ") for i in range(5)] + [("PER1", "EXPRTYID", "X0A"), ("PER5", "TAXREF", "T")]
+    found = accounts.billing_hierarchy(
+        acct, sub, table(spark, "sub_acct_links", [dict(zip(("parent_sa_id", "link_type_cd", "child_sa_id"), r)) for r in links]),
+        table(spark, "party_ids", [dict(zip(("per_id", "id_type_cd", "per_id_nbr"), r)) for r in ids]))
+    # S0 has two parents, S1's is gone, S2's has another type, S4's is closed; S3's type and S5's party leave them out.
+    assert {r.sub_account_id: (r.parent_sub_account_id, r.parent_account_id, r.parent_party_id) for r in found.collect()} == {
+        "S0": ("S1", "A1", "X0A"), "S1": ("S1", "A1", "X0A"), "S2": ("S2", "A2", "X2"), "S4": ("S4", "A4", "X4")}
+    assert found.count() == 4
+
+
+def test_backfill_takes_the_last_period_of_sources_without_a_cutoff(spark):
+    at = lambda month, hour=0: dt.datetime(2031, month, 28, hour)
+    billed = [("REC_CHG", "rent", "BPMO", at(m), at(m, 6)) for m in (1, 3, 2)] + [
+        ("REC_CHG", "rent", "BPQU", at(3), at(4)), ("REC_CHG", "lease", "BPMO", at(2), at(2, 5)), (None, "fee", None, None, at(5))]
+    history = spark.createDataFrame(
+        billed, "source_type string, source_id string, frequency string, cutoff timestamp_ntz, created_at timestamp_ntz")
+    known = spark.createDataFrame([("lease", "BPQU", at(1)), (None, "BPMO", at(1))],
                                   "source_id string, frequency string, cutoff timestamp_ntz")
-    got = sorted((r["source_id"], r["cutoff"].day, r["batch_code"])
-                 for r in schedule.backfill_cutoffs(history, known, CTX).collect())
-    assert got == [("R1", 12, "B1"), ("R2", 14, "B1")]
+    found = schedule.backfill_cutoffs(history, known, CTX).select("source_id", "frequency", "cutoff", "last_billed_at")
+    assert sorted(map(tuple, found.collect())) == [("rent", "BPMO", at(3), at(3, 6)), ("rent", "BPQU", at(3), at(4))]
 
 
 def test_due_periods_follow_the_last_cutoff_or_the_start(spark):

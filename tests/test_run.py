@@ -14,7 +14,10 @@ from chargeflow.context import RunContext
 from chargeflow.operators import runs as rn
 from chargeflow.operators.accounts import resolve_accounts
 from chargeflow.operators.items import assign_ids
+from chargeflow.operators.validation import ChargingRules, Rule, one_off_rules
 from chargeflow.plans.batch import BatchPlan, RunInputs
+from chargeflow.plans.rule_change import compare_rules
+from chargeflow.plans.snapshots import latest_buckets
 from chargeflow.plans.store import Warehouse
 from chargeflow.sources.state import (
     cutoffs_from_source, one_off_errors_from_source, recurring_errors_from_source, subscriptions_from_source,
@@ -230,3 +233,55 @@ def test_a_valid_message_without_end_is_audited_and_recorded(inputs, spark, scra
     kept = store.read("quarantined").select("kind", "txn_id", "missing", "batch_code").collect()
     assert [tuple(r) for r in kept if r.txn_id == "T20" and r.kind == "message"] == [("message", "T20", "valid_to", "RUN0002")]
     assert [r.txn_id for r in store.read("subscription_audit").collect()] == ["T20"]
+
+
+def own_rules() -> ChargingRules:
+    flagged = Rule("RESERVED", F.concat(F.lit("case "), "case_id"), F.col("case_id").isNotNull())
+    return ChargingRules(one_off=[*one_off_rules(), flagged], amount=F.col("price") * 3)
+
+
+def test_one_more_rule_and_another_price(inputs):
+    plan = BatchPlan(inputs, CTX, rules=own_rules())
+    errors = {r.txn_id: (r.code, r.reason, r.retry_count) for r in plan.one_off_error_rows().collect()}
+    assert errors["T5"] == ("RESERVED", "case C9", 999) and errors["T3"][0] == "ACCOUNT_NOT_FOUND"
+    assert {(r.txn_id, r.amount) for r in plan.one_off_items.collect()} == {("T0", Decimal("3.02")), ("T1", Decimal("3.02"))}
+
+
+def test_a_change_is_compared_with_the_run_as_it_stands(inputs):
+    found = {r.kind: tuple(r)[3:] for r in compare_rules(BatchPlan(inputs, CTX), own_rules()).collect()}
+    assert found["one_off"] == (4, Decimal("8.04"), 3, Decimal("9.06"))
+    same = compare_rules(BatchPlan(inputs, CTX), ChargingRules(one_off=one_off_rules())).collect()
+    assert same and all((r["items"], r["amount"]) == (r["new_items"], r["new_amount"]) for r in same)
+
+
+def test_a_run_rewrites_only_the_subscriptions_that_its_messages_touch(inputs, spark, scratch):
+    store = Warehouse(spark, os.path.join(scratch, "bucket-store"))
+    many = inputs.subscriptions.withColumn("n", F.expr("explode(sequence(0, 99))")).withColumns({
+        "source_id": F.expr("CASE n WHEN 0 THEN source_id ELSE concat('X', n) END"), "subscription_id": F.expr("concat(subscription_id, n)")})
+    BatchPlan(RunInputs(**{**inputs.__dict__, "subscriptions": many.drop("n")}), CTX).execute(store)
+    before = latest_buckets(store)
+    assert len(set(before)) > 20 and set(before.values()) == {("RUN0002", 1)}
+
+    def files():
+        return {os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+                for folder, _, names in os.walk(store.path("subscriptions")) for name in names if "snapshot_batch=RUN0002" in folder}
+
+    written, next_run = files(), CTX.next_day("RUN0003")
+    message = staged("T30", sa_type_cd="RECR", recr_idfr="X7", recr_rate=money("3"), bill_period_cd="BPDY",
+                     end_dt=ts("2100-01-01 00:00:00"), ilm_dt=ts("2026-09-30 12:00:00"))
+    again = {"staging": table(spark, "charge_staging", [message]), "buckets": before, "runs": store.read("runs"),
+             "subscriptions": inputs.subscriptions.limit(0)}
+    result = BatchPlan(RunInputs(**{**inputs.__dict__, **again}), next_run).execute(store)
+    after = latest_buckets(store)
+    assert files() == written and sum(after[b] != before[b] for b in after) == 1
+    snapshot = {r.source_id: (r.price, r.txn_id) for r in result.table("subscriptions").collect()}
+    assert len(snapshot) == 100 and snapshot["X7"] == (Decimal("3"), "T30") and snapshot["X8"][1] == snapshot["X9"][1] != "T30"
+
+
+def test_recorded_metrics_count_what_was_stored(inputs, spark, scratch):
+    result = BatchPlan(inputs, CTX).execute(Warehouse(spark, os.path.join(scratch, "metrics-store")))
+    counted = BatchPlan(inputs, CTX).run_metrics().first().asDict()
+    assert {name: result.metrics[name] for name in counted} == counted
+    assert result.table("items").count() == counted["items"] > 0 and result.table("cutoffs").count() == counted["cutoffs"]
+    lines = {tuple(r) for r in result.table("lines").select("line_id", "item_id", "line_type", "amount", "price").collect()}
+    assert lines == {tuple(r) for r in BatchPlan(inputs, CTX).lines.select("line_id", "item_id", "line_type", "amount", "price").collect()}
