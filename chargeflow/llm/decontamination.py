@@ -59,8 +59,14 @@ def longest_overlap(text: np.ndarray, item: np.ndarray, shift: int, penalty: int
     return a + start, stop - start, int(same[start:stop].sum())
 
 
+def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for the hashes whose top bits ``table`` (see :func:`bit_map`) has."""
+    slot = hashes >> np.uint64(64 - MAP_BITS)
+    return table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
 def bit_map(hashes: DataFrame) -> np.ndarray:
-    """Which of the 2^24 values of their top bits the hashes (one bigint column) have.
+    """Which of the 2^24 values of their top bits the hashes (one bigint column) have, a bit for each.
 
     At most 2^18 rows reach the driver, however many hashes there are.
     """
@@ -69,7 +75,7 @@ def bit_map(hashes: DataFrame) -> np.ndarray:
              .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).collect())
     table = np.zeros(1 << MAP_BITS - 6, np.int64)
     table[[w.word for w in words]] = [w.bits for w in words]
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+    return table.view(np.uint8)
 
 
 def _benchmark_seeds(benchmark: DataFrame, item: str, text: str, masks: tuple[str, ...]) -> DataFrame:
@@ -106,14 +112,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     shared = context.broadcast(bit_map(known.select("seed")))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, slot = WordHasher(NOT_WORD), shared.value
+        hasher, table = WordHasher(NOT_WORD), shared.value
         for batch in batches:
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             for first, hashes, counts in hasher.groups(batch.column("text")):
                 ends = np.cumsum(counts)
                 for mask in masks:
                     found = seeds(hashes, mask)
-                    at = np.flatnonzero(slot[found >> np.uint64(64 - MAP_BITS)])
+                    at = np.flatnonzero(marked(table, found))
                     owner = np.searchsorted(ends, at, "right")
                     keep = at + len(mask) <= ends[owner]
                     at, owner = at[keep], owner[keep]
@@ -149,7 +155,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     def with_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column("hash").to_numpy().view(np.uint64)
-            yield batch.filter(pa.array(wanted.value[hashes >> np.uint64(64 - MAP_BITS)]))
+            yield batch.filter(pa.array(marked(wanted.value, hashes)))
 
     texts = texts.withColumn("hash", F.xxhash64("id")).mapInArrow(with_hits, "id bigint, text string, hash bigint")
     found = texts.join(shifts, "id").select("id", comparable(F.col("text")).alias("text"), "item", "words", "shifts").mapInArrow(

@@ -15,13 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tokens import word_encoder
+from chargeflow.llm.tokens import WordEncoder, word_encoder
 from chargeflow.llm.topics import by_topic
 
 PIECE = ("id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
          "offset bigint, tokens array<int>")
 
 
+#: A term in more than this share of a shard's documents is scored by a matrix product, others by their lists.
+COMMON = 1 / 8
+#: Scores that are worked out at once.
+SCORES = 1 << 22
+
+
 class Index:
     """BM25 scores of a shard's documents for the terms of any of them."""
 
@@ -34,16 +40,26 @@ class Index:
         self.first, self.held = first, held
         rarity = np.log(1 + (len(docs) - held + 0.5) / (held + 0.5))
         self.weight = (rarity[number] * times * (k1 + 1) / (times + k1 * (1 - b + b * sizes[self.doc] / sizes.mean()))).astype(np.float32)
-        order = np.argsort(self.doc, kind="stable")
-        self.terms, self.ends = number[order], np.cumsum(np.bincount(self.doc, minlength=len(docs)))
-        self.size = len(docs)
+        common = held > len(docs) * COMMON
+        self.common = np.zeros((len(docs), int(common.sum())), np.float32)
+        dense = common[number]
+        self.common[self.doc[dense], (np.cumsum(common) - 1)[number[dense]]] = self.weight[dense]
+        rare = np.flatnonzero(~dense)
+        rare = rare[np.argsort(self.doc[rare], kind="stable")]
+        self.terms, self.ends = number[rare], np.cumsum(np.bincount(self.doc[rare], minlength=len(docs)))
+        self.size, self.step = len(docs), max(1, SCORES // len(docs))
+        self.at, self.block = -1, np.empty(0)
 
     def scores(self, doc: int) -> np.ndarray:
         """How well each document matches the terms of ``doc``."""
         terms = self.terms[self.ends[doc - 1] if doc else 0:self.ends[doc]]
         held = self.held[terms]
         at = np.arange(held.sum()) + np.repeat(self.first[terms] - np.cumsum(held) + held, held)
-        return np.bincount(self.doc[at], self.weight[at], self.size)
+        if self.at != doc // self.step:
+            # Seeds come in order, so the next ones will need the rest of the block.
+            self.at = doc // self.step
+            self.block = (self.common[self.at * self.step:(self.at + 1) * self.step] > 0).astype(np.float32) @ self.common.T
+        return np.bincount(self.doc[at], self.weight[at], self.size) + self.block[doc % self.step]
 
 
 def fill(sizes: np.ndarray, neighbours, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -79,25 +95,25 @@ def fill(sizes: np.ndarray, neighbours, window: int) -> Iterator[list[tuple[int,
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, id: str = "doc_id", text: str = "text",
-         shard_tokens: int = 1_000_000, tokens: bool = True, remember: int = 350_000) -> DataFrame:
+         shard_tokens: int = 1_000_000, tokens: bool = True, keep: bool = True) -> DataFrame:
     """Pieces of documents in sequences of at most ``window`` ids, each document ended by ``end_id``.
 
     One row per piece: id, start, length, ids_crc32, doc_tokens, sequence_id, offset and, if
     ``tokens``, its ids. Null text is an empty document. A shard holds related documents
-    of about ``shard_tokens`` ids; only its last sequence may be short. ``remember`` bounds the
-    words whose ids a worker keeps in memory; it changes nothing but speed.
+    of about ``shard_tokens`` ids; only its last sequence may be short. Documents with equal ids
+    are packed each for itself. With ``keep``, a worker keeps the tokenizer and the words it has
+    met for its next task, about 130 MB; it changes nothing but speed.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, number = word_encoder(tokenizer, end_id, remember), TaskContext.get().partitionId() << 32
+        encoder, number = (word_encoder if keep else WordEncoder)(tokenizer, end_id), TaskContext.get().partitionId() << 32
         ids, shard, held = [], [], 0
 
         def packed() -> pa.RecordBatch:
             nonlocal number
             sizes, rows = np.array([len(d) for d in shard]), []
-            rests = [d[len(d) // window * window:] if len(d) % window else d[:1] for d in shard]
-            for sequence in fill(sizes, Index(rests).scores, window):
+            for sequence in fill(sizes, Index(shard).scores, window):
                 offset = 0
                 for doc, start, length in sequence:
                     piece = shard[doc][start:start + length]

@@ -26,7 +26,7 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "opaque")
 SPAN = "kind int, start int, stop int, value bigint"
-FOUND = f"id bigint, repository string, owner string, spans array<struct<{SPAN.replace(' ', ':').replace(',:', ',')}>>"
+FOUND = f"id bigint, text_hash bigint, repository string, owner string, spans array<struct<{SPAN.replace(' ', ':').replace(',:', ',')}>>"
 
 
 def looks_random(value: str, bits: float = 3.5) -> bool:
@@ -54,7 +54,7 @@ def spans_of(text: str) -> list[tuple[int, int, int, str]]:
 
 def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", repository: str = "source",
                  owner: str = "source", max_owners: int = 3) -> DataFrame:
-    """One row per row of ``docs``: id, and spans by start, then kind.
+    """One row per row of ``docs``: id, text_hash (of its text) and spans by start, then kind.
 
     A span has kind, start, stop (code points, end exclusive), repositories and owners (how
     many different ones hold its value) and live (at most ``max_owners`` owners). Opaque
@@ -68,11 +68,10 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", reposi
             spans = [[{"kind": k, "start": a, "stop": b, "value": int.from_bytes(
                 hashlib.sha256(v.encode()).digest()[:8], "big", signed=True)} for k, a, b, v in spans_of(t or "")]
                 for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("repository"), batch.column("owner"),
-                                              pa.array(spans, pa.list_(kinds))],
-                                             names=["id", "repository", "owner", "spans"])
+            kept = ["id", "text_hash", "repository", "owner"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(spans, pa.list_(kinds))], names=[*kept, "spans"])
 
-    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"),
+    texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"),
                         F.coalesce(F.col(repository), F.lit("")).alias("repository"),
                         F.coalesce(F.col(owner), F.lit("")).alias("owner"))
     found = stored(texts.mapInArrow(scan, FOUND).withColumn("row", F.monotonically_increasing_id()), "secrets")
@@ -88,17 +87,18 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", reposi
     named = F.transform("spans", lambda s: F.struct(
         kind(s).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
         s["repositories"].alias("repositories"), s["owners"].alias("owners"), s["live"].alias("live")))
-    return (found.select("row", "id").join(per_row, "row", "left")
-            .select(F.col("id").alias(id), F.coalesce(named, F.array()).alias("spans")))
+    return (found.select("row", "id", "text_hash").join(per_row, "row", "left")
+            .select(F.col("id").alias(id), "text_hash", F.coalesce(named, F.array()).alias("spans")))
 
 
 def redact(docs: DataFrame, secrets: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with each live-looking secret of ``find_secrets`` replaced by ``[kind]``.
 
-    Other text, all other columns and all rows stay as they are.
+    Other text, all other columns and all rows stay as they are. Of rows with one id, each is
+    masked by what was found in its own text.
     """
-    live = secrets.select(F.col(id).alias("_id"), F.filter("spans", lambda s: s["live"]).alias("_spans"))
-    live = live.where(F.size("_spans") > 0).dropDuplicates(["_id"]).hint("merge")
+    live = secrets.select(F.col(id).alias("_id"), F.col("text_hash").alias("_hash"), F.filter("spans", lambda s: s["live"]).alias("_spans"))
+    live = live.where(F.size("_spans") > 0).dropDuplicates(["_id", "_hash"]).hint("merge")
     # Text before each span that starts past the end of those before it, then the kind's mark.
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
     step = lambda acc, s: F.when(s["start"] >= acc["at"], F.struct(
@@ -107,6 +107,6 @@ def redact(docs: DataFrame, secrets: DataFrame, id: str = "doc_id", text: str =
         F.struct(acc["done"].alias("done"), F.greatest(acc["at"], s["stop"]).alias("at")))
     masked = F.aggregate("_spans", start, step, lambda acc: F.concat(
         acc["done"], F.col(text).substr(acc["at"] + 1, F.length(text))))
-    return (docs.join(live, docs[id] == F.col("_id"), "left")
+    return (docs.join(live, (docs[id] == F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash")), "left")
             .withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked))
             .select(*docs.columns))

@@ -29,7 +29,8 @@ class WordEncoder(dict):
     Both supported kinds of file (byte-level with a space kept in front of a word, and words
     with white space dropped) split a text before every single space, so the ids of a text
     are those of its space-separated parts. Texts where that doesn't hold, with spaces next
-    to other white space or at an end, are encoded as a whole. ``remember`` bounds the words
+    to other white space or at an end or with what may be one of the file's special tokens, are
+    encoded as a whole. ``remember`` bounds the words
     held in memory; it changes nothing but speed.
     """
 
@@ -41,7 +42,8 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: How the special tokens begin.
+        self.marks = {str(token)[:2] for token in self.tokenizer.get_added_tokens_decoder().values()}
         self.model = self.tokenizer.model
         self.space = " " if self.ids_of(" ") else ""
         self.lower = self.ids_of("A") == self.ids_of("a")
@@ -85,7 +87,7 @@ class WordEncoder(dict):
                 self.older = dict(self)
                 self.clear()
                 self.inner.clear()
-            if self.odd.search(text):
+            if self.odd.search(text) or any(mark in text for mark in self.marks):
                 ids = self.ids_of(text)
             elif self.space:
                 first, *words = text.split(" ")

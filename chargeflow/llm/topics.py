@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeflow.llm.shared import stored
 from chargeflow.llm.words import NOT_WORD, WordHasher
 
 SLOT_BITS = 20
@@ -78,4 +79,6 @@ def by_topic(docs: DataFrame, least: int = 1000) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([*keys, np.empty(0, np.int64)]))], names=["id", "text", "topic"])
 
     order = [F.col("topic"), F.xxhash64("id")]
-    return docs.mapInArrow(keyed, "id bigint, text string, topic bigint").repartitionByRange(*order).sortWithinPartitions(*order).drop("topic")
+    # Stored, so that finding the ranges reads two numbers a text.
+    texts = stored(docs.mapInArrow(keyed, "id bigint, text string, topic bigint"), "topics")
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("topic")

@@ -4,14 +4,17 @@ Unit vectors at a cosine of ``c`` or more have a squared distance of at most 2 -
 rotation that spreads it over all dimensions, the dimensions are split into blocks; by the
 pigeonhole principle, a linked pair stays within its share of that distance in one block at
 least. Each block is joined by ranges of its first dimension. A pair is counted in the first
-block that finds it; tasks return sums and spanning links, never pairs.
+block that finds it, and decided by the vectors as they were before the rotation; tasks return
+sums and spanning links, never pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ from chargeflow.llm.shared import stored
 TILE = 1024
 
 
+@lru_cache(4)
 def rotation(size: int) -> np.ndarray:
     """A fixed random rotation of ``size`` dimensions."""
     return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
@@ -39,9 +43,12 @@ def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def link_tiles(home: np.ndarray, guests: np.ndarray, block: int, blocks: int,
+def link_tiles(home_units: np.ndarray, guest_units: np.ndarray, block: int, blocks: int,
                cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Linked pairs (home, guest) that ``block`` is the first to find, tile by tile."""
+    turn = rotation(home_units.shape[1])
+    # Row by row, so that a vector is the same to the last bit in every task.
+    home, guests = (np.stack([unit @ turn for unit in units]) for units in (home_units, guest_units))
     budget = (2 - 2 * cosine) / blocks + 1e-9
     cuts = np.linspace(0, home.shape[1], blocks + 1).astype(int)
     own = slice(cuts[block], cuts[block + 1])
@@ -54,7 +61,7 @@ def link_tiles(home: np.ndarray, guests: np.ndarray, block: int, blocks: int,
         x, y = x + i, y + j
         found = near(home[x], guests[y], own)
         x, y = x[found], y[found]
-        found = np.einsum("ij,ij->i", home[x], guests[y]) >= cosine
+        found = np.einsum("ij,ij->i", home_units[x], guest_units[y]) >= cosine
         x, y = x[found], y[found]
         for before in range(block):
             if len(x):
@@ -64,15 +71,41 @@ def link_tiles(home: np.ndarray, guests: np.ndarray, block: int, blocks: int,
             yield x, y
 
 
+Cell = tuple[int, int, int]
+
+
+class Deal:
+    """Which tasks get a vector, given how many vectors each cell holds.
+
+    The vectors at home in a cell meet its guests: those at home there or in the next cell.
+    Both are cut into chunks of about ``chunk``, and each task gets one chunk of either.
+    """
+
+    def __init__(self, held: dict[Cell, int], chunk: int) -> None:
+        parts = lambda count: -(-count // chunk)
+        self.homes = {cell: parts(count) for cell, count in held.items()}
+        self.guests = {(*at, cell): parts(count + held.get((*at, cell + 1), 0)) for (*at, cell), count in held.items()}
+
+    def tasks(self, cell: Cell, node: int) -> Iterator[tuple[int, int, int, int, int, int]]:
+        """(dimensions, block, cell, chunk at home, chunk of guests, role): 0 at home, 1 guest, 2 guest from the next cell."""
+        for other in range(self.guests[cell]):
+            yield *cell, node % self.homes[cell], other, 0
+        for role, place in ((1, cell), (2, (*cell[:2], cell[2] - 1))):
+            for other in range(self.homes.get(place, 0)):
+                yield *place, other, node % self.guests[place], role
+
+
 def linked_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", cosine: float = 0.9,
                    blocks: int = 4, chunk: int = 100_000) -> DataFrame:
-    """One row per row of ``vectors``: id, n_links, component_id.
+    """One row per id of ``vectors``: id, n_links, component_id.
 
     ``n_links`` counts the other rows at a cosine of ``cosine`` or more, ``component_id`` is
     the smallest id that links reach. Vectors that are null, empty, zero or hold null or
     non-finite components link with nothing, nor do vectors of different lengths. Equal
-    vectors are compared once. Cells are dealt out in pairs of chunks, so that a task holds
-    at most about two chunks of ``chunk`` rows however full a cell is.
+    vectors are compared once. Of rows with one id, a single vector that can link counts, the
+    same in each run.
+    Vectors are counted by cell first. A cell of up to ``chunk`` vectors is one task's; a fuller
+    one is dealt out in pairs of chunks, so that a task holds at most about two of them.
     """
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,28 +119,35 @@ def linked_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedd
                                              names=["id", "digest", "unit"])
 
     rows = stored(vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).alias("vector"))
-                  .mapInArrow(digests, "id bigint, digest binary, unit binary"), "vectors")
+                  .mapInArrow(digests, "id bigint, digest binary, unit binary")
+                  .groupBy("id").agg(F.max(F.struct("digest", "unit")).alias("vector")).select("id", "vector.*"), "vectors")
     classes = rows.where("digest is not null").groupBy("digest").agg(F.min("id").alias("class"), F.count("*").alias("copies"))
     classes = stored(classes, "classes")
-    chunks = -(-classes.count() // chunk)
+
+    def cells(unit: bytes) -> Iterator[Cell]:
+        """(dimensions, block, cell) of a vector in each block."""
+        row = np.frombuffer(unit)
+        size, parts = len(row), min(blocks, len(row))
+        width = ((2 - 2 * cosine) / parts) ** 0.5 * (1 + 1e-6) + 1e-9
+        for block, first in enumerate(np.linspace(0, size, parts + 1).astype(int)[:-1]):
+            yield size, block, int(np.floor(row @ rotation(size)[:, first] / width))
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counter(cell for batch in batches for unit in batch.column("unit").to_pylist() for cell in cells(unit))
+        columns = zip(*((*cell, n) for cell, n in held.items()), strict=True) if held else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["size", "block", "cell", "held"])
+
+    unique = stored(rows.join(classes, "digest").where("id = class").select("class", "copies", "unit"), "units")
+    # A few cells for each block and length of vector, however many vectors there are.
+    counted = (unique.select("unit").mapInArrow(count_cells, "size bigint, block bigint, cell bigint, held bigint")
+               .groupBy("size", "block", "cell").agg(F.sum("held").alias("held")).collect())
+    plan = Deal({(c.size, c.block, c.cell): c.held for c in counted}, chunk)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = {}
         for batch in batches:
-            out = []
-            for node, copies, unit in zip(*(batch.column(c).to_pylist() for c in ("class", "copies", "unit")), strict=True):
-                row = np.frombuffer(unit)
-                if len(row) not in turn:
-                    turn[len(row)] = rotation(len(row))
-                row, size, mine = row @ turn[len(row)], len(row), node % chunks
-                parts = min(blocks, size)
-                width = ((2 - 2 * cosine) / parts) ** 0.5 * (1 + 1e-6) + 1e-9
-                for block, first in enumerate(np.linspace(0, size, parts + 1).astype(int)[:-1]):
-                    cell, data = int(np.floor(row[first] / width)), row.tobytes()
-                    for other in range(chunks):
-                        out.append((size, block, cell, mine, other, 0, node, copies, data))
-                        out.append((size, block, cell, other, mine, 1, node, copies, data))
-                        out.append((size, block, cell - 1, other, mine, 2, node, copies, data))
+            out = [(*task, node, copies, unit)
+                   for node, copies, unit in zip(*(batch.column(c).to_pylist() for c in ("class", "copies", "unit")), strict=True)
+                   for cell in cells(unit) for task in plan.tasks(cell, node)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)] if out else
                                              [pa.array([], pa.int64())] * 8 + [pa.array([], pa.binary())], names=names)
 
@@ -134,7 +174,6 @@ def linked_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedd
         yield pa.RecordBatch.from_arrays([pa.array(names_[some]), pa.array(links[some]), pa.array(names_[root[some]])],
                                          names=["node", "links", "root"])
 
-    unique = rows.join(classes, "digest").where("id = class").dropDuplicates(["id"]).select("class", "copies", "unit")
     found = stored(unique.mapInArrow(deal, ", ".join(f"{c} bigint" for c in names[:-1]) + ", unit binary")
                    .groupBy(*names[:5]).applyInArrow(compare, "node bigint, links bigint, root bigint"), "vector-links")
     joined = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

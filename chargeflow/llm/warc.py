@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.shared import file_system, shared_folder, stored
@@ -25,18 +25,21 @@ READ_BYTES = 1 << 18
 BATCH_BYTES = 1 << 24
 
 
+def payload_digest() -> Column:
+    return F.sha2(F.encode(F.coalesce("html", F.lit("")), "UTF-8"), 256)
+
+
 def payload_revisits(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """(page_id, refers_to) of each page whose payload a page with a smaller id has too.
+    """(page_id, digest, refers_to) of each page whose payload a page with a smaller id has too.
 
     Payloads under ``min_bytes`` are never shared. Only digests are shuffled.
     """
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    digests = pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("n"))
+    digests = pages.select("page_id", payload_digest().alias("digest"), F.octet_length("html").alias("n"))
     digests = digests.where((F.col("n") >= min_bytes) & F.col("page_id").isNotNull()).drop("n")
     firsts = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
               .where("copies > 1").drop("copies"))
     return (digests.join(firsts, "digest").where("page_id > refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "digest", "refers_to").distinct())
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -63,10 +66,12 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_bytes: int =
 
     The manifest (path, records, bytes) lists the finished files; a retried task writes a
     new file, and only the file of the attempt that succeeded is listed. Null html is an
-    empty payload. Columns besides the three are ignored; no pages give no files.
+    empty payload. Columns besides the three are ignored; no pages give no files. Rows with
+    equal page ids have a record each, and each payload is stored whatever its page's id is.
     """
     folder = folder or shared_folder(pages.sparkSession, "archives")
-    rows = pages.select("page_id", "url", "html").join(payload_revisits(pages, min_bytes), "page_id", "left")
+    rows = pages.select("page_id", "url", "html", payload_digest().alias("digest"))
+    rows = rows.join(payload_revisits(pages, min_bytes), ["page_id", "digest"], "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path, out, records = None, "", None, 0

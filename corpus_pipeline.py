@@ -25,8 +25,21 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= MIN_SCORE)).select("row.*")
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each id and text. Only rows whose id and text repeat are shuffled whole."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    # Stored, so that its size is known before the join is planned: mostly it is empty.
+    repeated = stored(keyed.groupBy("_key").count().where("count > 1").select("_key"), "repeats")
+    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(repeated, "_key", "left_anti").unionByName(once).select(*docs.columns)
+
+
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Of rows with one id, one for each different text is looked at.
+    """
+    docs = without_repeats(docs)
     found = ngram_join.near_duplicates(docs)
     return docs.join(found.where("doc_id <> component_id").select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -44,8 +57,7 @@ def redacted(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as pieces of training sequences, with their token ids."""
-    # Workers keep these words after the stage, beside what later work needs.
-    return packing.pack(docs, tokenizer("byte_bpe_50k.json"), remember=100_000)
+    return packing.pack(docs, tokenizer("byte_bpe_50k.json"), keep=False)
 
 
 STAGES = [("language", identified), ("near copies", deduplicated), ("benchmarks", decontaminated),

@@ -31,5 +31,12 @@ def test_only_live_secrets_are_masked(spark):
     assert found[10] == f"see {COPIED}, API_KEY=example1"
 
 
+def test_rows_with_one_id_are_masked_each_by_its_own_secrets(spark):
+    key = "AKIA" + "R" * 16
+    table = spark.createDataFrame([(1, f"{key} here", "a"), (1, f"and a longer way to {key}", "b"), (1, "none", "c")],
+                                  "doc_id long, text string, source string")
+    assert sorted(r.text for r in redact(table, find_secrets(table)).collect()) == ["[access] here", "and a longer way to [access]", "none"]
+
+
 def test_no_rows(spark):
     assert find_secrets(docs(spark).limit(0)).collect() == []

@@ -14,7 +14,7 @@ from chargeflow.llm.token_files import pack_block, read_token_files, unpack_bloc
 from chargeflow.llm.tokens import WordEncoder
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-TEXTS = ["", None, " ", "a", "Hello,  world!\n\nAgain ", "naïve ÉCOLE's\u00a0 x", "a\x1cb \tc", "<|endoftext|> x", "日本 語 1234"]
+TEXTS = ["", None, " ", "a", "Hello,  world!\n\nAgain ", "naïve ÉCOLE's\u00a0 x", "a\x1cb \tc", "<|endoftext|> x", "a <|endoftext|>b", "日本 語 1234"]
 
 
 def path(name: str) -> str:
@@ -23,14 +23,13 @@ def path(name: str) -> str:
 
 def plain(name: str, end: int):
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_word_by_word_equals_whole_texts(name):
     pick = random.Random(1)
-    parts = [*"ab A.1'\n\t,", "  ", "'s", "\u0301", "é", "ß", "\u00a0", "the", " of", "-", "\x1c"]
+    parts = ["<|", "endoftext|>", "<|startoftext|>", *"ab A.1'\n\t,", "  ", "'s", "\u0301", "é", "ß", "\u00a0", "the", " of", "-", "\x1c"]
     texts = TEXTS + ["".join(pick.choices(parts, k=pick.randint(0, 15))) for _ in range(3000)]
     encode = plain(name, 7)
     encoder = WordEncoder(path(name), end_id=7, remember=200)

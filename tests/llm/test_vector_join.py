@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chargeflow.llm.vector_join import linked_vectors
+from chargeflow.llm.vector_join import Deal, linked_vectors
 
 
 @pytest.mark.parametrize("chunk", [100_000, 90])
@@ -26,3 +26,29 @@ def test_same_as_all_cosines(spark, chunk):
     found = sorted(map(tuple, linked_vectors(table, chunk=chunk).collect()))
     assert found == [(i, int(near[i].sum()), int(group[i])) for i in range(len(data))] + [(1000 + i, 0, 1000 + i) for i in range(len(odd))]
     assert linked_vectors(table.limit(0)).count() == 0
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(0, [1.0] + [0.0] * 23)]
+    for i in range(1, 40):
+        # Of length 10, so that its first component is its cosine with the first vector.
+        other = [9.0] + [0.0] * 23
+        for place, size in zip((1 + i % 23, 1 + (i + 5) % 23, 1 + (i + 11) % 23), (3.0, -3.0, 1.0) if i < 24 else (1.0, 3.0, 3.0)):
+            other[place] = size
+        rows.append((i, other))
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.where("vec_id = 0").first()["n_links"] == 39
+
+
+def test_only_full_cells_are_split():
+    tasks = lambda held, cell: len(list(Deal(held, 100).tasks(cell, 7)))
+    small, large = ({(8, 0, cell): 40 for cell in range(n)} for n in (10, 1000))
+    assert tasks(small, (8, 0, 5)) == tasks(large, (8, 0, 5)) == 3
+    full = large | {(8, 0, 5): 1000}
+    assert tasks(full, (8, 0, 5)) == 11 + 10 + 1 and tasks(full, (8, 0, 900)) == 3
+
+
+def test_rows_with_one_id_count_once(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]

@@ -26,6 +26,15 @@ def test_round_trip_with_revisits(spark):
         assert record.payload is None if record.record_type == "revisit" else bytes(record.payload) == payload
 
 
+def test_pages_with_one_id_keep_their_payloads(spark):
+    other = LONG.replace("ü", "ä")
+    pages = spark.createDataFrame([(1, "a", LONG), (2, "b", LONG), (2, "c", other), (2, "d", LONG), (3, "e", other), (3, "f", "")],
+                                  "page_id long, url string, html string")
+    found = {r.url: (r.record_type, r.refers_to, r.payload and r.payload.decode()) for r in read_archives(write_archives(pages)).collect()}
+    assert found == {"a": ("response", None, LONG), "b": ("revisit", 1, None), "c": ("response", None, other),
+                     "d": ("revisit", 1, None), "e": ("revisit", 2, None), "f": ("response", None, b"")}
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages)).collect() == []
