@@ -54,4 +54,4 @@ def test_retries_read_only_the_ingest_days_of_their_charges(spark, tmp_path):
     assert sorted(map(tuple, retried.collect()), key=str) == sorted(map(tuple, jobs.retry_charges(spark, folder).collect()), key=str)
     listed = next(line for line in plan_text(retried).splitlines() if line.startswith("PartitionFilters") and "ingest_date" in line)
     read = {day for day in store.read("staging").select("ingest_date").distinct().toPandas()["ingest_date"] if str(day) in listed}
-    assert days and read <= days and len(days) < 40
+    assert read == days and days
