@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.shared import stored
+from chargeflow.llm.shared import stored, tidy
 from chargeflow.llm.words import NOT_WORD, STEP, WordHasher, mixed
 
 #: Words that count (1) and words that are ignored (0) in a window.
@@ -111,6 +111,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(bit_map(known.select("seed")))
 
+    @tidy
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, table = WordHasher(NOT_WORD), shared.value
         for batch in batches:
@@ -134,6 +135,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     shifts = stored(shifts.join(items.select("entry", "item", "words"), "entry")
                     .groupBy("id", "entry", "item", "words").agg(F.collect_set("shift").alias("shifts")), "seed-hits")
 
+    @tidy
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_WORD)
         for batch in batches:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeflow.llm.shared import tidy
 from chargeflow.llm.words import NOT_WORD, WordHasher, pieces
 
 #: Longest piece that is used, and where longer words are cut, in bytes.
@@ -24,7 +25,8 @@ PIECE_BYTES, WORD_BYTES = 12, 40
 SLOT_BITS = 20
 #: Words scored at once.
 WORDS = 20_000
-LETTER = re.compile(r"[^\W\d_]")
+#: A word character of any script; whether it is a letter is for ``str.isalpha`` to say.
+WORD = re.compile(r"[^\W\d_]")
 
 
 def vocabulary(path: str) -> list[bytes]:
@@ -132,6 +134,7 @@ def train(labelled: DataFrame, vocabulary_file: str, text: str = "text", lang: s
     if not languages:
         return [], np.zeros((len(words), 0))
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter, total = Segmenter(words), np.zeros((len(words), len(languages)))
         for batch in batches:
@@ -162,6 +165,7 @@ def identify(docs: DataFrame, languages: list[str], chances: np.ndarray, vocabul
     words = vocabulary(vocabulary_file)
     model = docs.sparkSession.sparkContext.broadcast(chances)
 
+    @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(words)
         for batch in batches:
@@ -172,7 +176,7 @@ def identify(docs: DataFrame, languages: list[str], chances: np.ndarray, vocabul
                 for k in range(len(languages)):
                     likely[first:first + len(ends) - 1, k] += np.bincount(owner, logs[word, k], len(ends) - 1)
             likely = np.exp(likely - likely.max(1, keepdims=True)) if languages else likely
-            letters = np.array([bool(languages and LETTER.search(t.as_py())) for t in texts], bool)
+            letters = np.array([bool(languages) and any(m[0].isalpha() for m in WORD.finditer(t.as_py())) for t in texts], bool)
             best = likely.argmax(1) if languages else np.zeros(batch.num_rows, int)
             sure = likely.max(1) / likely.sum(1) if languages else np.zeros(batch.num_rows)
             yield pa.RecordBatch.from_arrays(

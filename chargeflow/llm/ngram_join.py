@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.llm.graph import components
-from chargeflow.llm.shared import stored
+from chargeflow.llm.shared import stored, tidy
 from chargeflow.llm.words import WordHasher, shingle_sets
 
 #: Bytes kept of an n-gram's hash: two of a text's n-grams agree by chance once in 10^14 pairs.
@@ -47,6 +47,7 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+@tidy
 def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: int) -> Iterator[pa.RecordBatch]:
     """Cut the shingles of each batch of texts into a block for each fragment.
 
@@ -101,6 +102,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], parts: int, words: int) -> Iterat
                 heads, grams, owners, seen, held = [], [], [], {}, 0
 
 
+@tidy
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the texts of each n-gram over all blocks of a fragment; return each block's shared ones."""
     blocks = []
@@ -177,6 +179,7 @@ def shared_grams(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
+    @tidy
     def gather(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sets(blocks, percent)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeflow.llm.shared import tidy
 from chargeflow.llm.tokens import WordEncoder, word_encoder
 from chargeflow.llm.topics import by_topic
 
@@ -102,8 +103,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024, i
     ``tokens``, its ids. Null text is an empty document. A shard holds related documents
     of about ``shard_tokens`` ids; only its last sequence may be short. Documents with equal ids
     are packed each for itself. With ``keep``, a worker keeps the tokenizer and the words it has
-    met for its next task, about 130 MB; it changes nothing but speed.
+    met for its next task, about 250 MB; it changes nothing but speed.
     """
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 

@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
+def tidy(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``task``, after which its Python worker gives unused memory back to the system.
+
+    Workers live on from stage to stage, and what they hold back adds up over a pipeline.
+    """
+    @functools.wraps(task)
+    def run(*args) -> Iterator[pa.RecordBatch]:
+        yield from task(*args)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+            trim(0)
+
+    return run
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under ``spark.checkpoint.dir``.
 

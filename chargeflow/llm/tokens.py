@@ -36,7 +36,7 @@ class WordEncoder(dict):
 
     LETTERS = byte_letters()
 
-    def __init__(self, path: str, end_id: int | None = None, remember: int = 350_000):
+    def __init__(self, path: str, end_id: int | None = None, remember: int = 800_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -49,7 +49,8 @@ class WordEncoder(dict):
         self.lower = self.ids_of("A") == self.ids_of("a")
         self.end = b"" if end_id is None else np.uint32(end_id).tobytes()
         self.remember, self.older, self.inner = remember, {}, {}
-        self.odd = re.compile(r"\s \s| $|^ ") if self.space else re.compile(r"(?!)")
+        # Begins with a space, for which texts are searched fastest.
+        self.odd = re.compile(r" (?:(?<=\s )(?=\s)|(?<=\A )|\n?\Z)") if self.space else re.compile(r"(?!)")
 
     def ids_of(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
@@ -98,6 +99,6 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str, end_id: int, remember: int = 350_000) -> WordEncoder:
+def word_encoder(path: str, end_id: int, remember: int = 800_000) -> WordEncoder:
     """The encoder that successive tasks of a Python worker share, with the words that it has met."""
     return WordEncoder(path, end_id, remember)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.llm.shared import stored
+from chargeflow.llm.shared import stored, tidy
 from chargeflow.llm.words import NOT_WORD, WordHasher
 
 SLOT_BITS = 20
@@ -53,6 +53,7 @@ def by_topic(docs: DataFrame, least: int = 1000) -> DataFrame:
     small and would lie among unrelated texts. Texts with equal words are told apart by id, so
     that no range must hold all of them.
     """
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, texts, words = WordHasher(NOT_WORD), np.zeros(1 << SLOT_BITS, np.int64), 0, 0
         for batch in batches:
@@ -72,6 +73,7 @@ def by_topic(docs: DataFrame, least: int = 1000) -> DataFrame:
     rarity[slots[shared]] = np.log(1 + (texts - held[shared] + 0.5) / (held[shared] + 0.5))
     table, mean = docs.sparkSession.sparkContext.broadcast(rarity), max(1, words) / max(1, texts)
 
+    @tidy
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NOT_WORD)
         for batch in batches:
