@@ -438,8 +438,8 @@ CTES["advanced"] = """SELECT source_id, frequency, max(cutoff) AS cutoff FROM (
 WHERE source_id IS NOT NULL AND cutoff IS NOT NULL GROUP BY source_id, frequency"""
 CTES["failures"] = """SELECT 'one_off' AS kind, retry_count, given_first FROM one_off_errors_now
 UNION ALL SELECT 'recurring', retry_count, given_first FROM recurring_errors_now"""
-CTES["billed"] = f"""SELECT 'one_off' AS kind, {ITEM_COLS} FROM one_off_items_all WHERE missing IS NULL
-UNION ALL SELECT 'occurrence', {ITEM_COLS} FROM recurring_items_all_m"""
+CTES["billed"] = f"""SELECT 'one_off' AS kind, {ITEM_COLS}, exact_amount AS line_price FROM one_off_items_all WHERE missing IS NULL
+UNION ALL SELECT 'occurrence', {ITEM_COLS}, unit_price FROM recurring_items_all_m"""
 CTES["run_counts"] = f"""SELECT (SELECT count(*) FROM latest) AS subscriptions_merged, (SELECT count(*) FROM audited) AS audited,
   (SELECT count(*) FROM failures WHERE kind = 'recurring' AND retry_count <> 999) AS recurring_failures,
   (SELECT count(*) FROM failures WHERE kind = 'one_off' AND retry_count <> 999) AS one_off_failures,
@@ -506,3 +506,99 @@ RULE_CHANGE_DRY_RUN_SQL = _sql("""SELECT kind, product_id, currency, count(*) FI
 FROM (SELECT kind, product_id, currency, amount, false AS new FROM billed
       UNION ALL SELECT kind, product_id, currency, amount, true FROM discounted)
 GROUP BY ALL HAVING count(*) FILTER (NOT new) > 0""", "billed", "discounted")
+
+# -- published tables, without the ids that each run derives from content --------------
+CTES["stored"] = f"""SELECT b.* REPLACE ({", ".join(f"coalesce({c}, 'N') AS {c}" for c in (
+    "adhoc_flag", "fast_payment_flag", "individual_flag", "release_reserve_flag", "release_waf_flag", "narrative", "case_flag"))},
+  coalesce(amount, 0) AS amount), amount AS line_amount, CASE kind WHEN 'one_off' THEN 'PI_MBA' ELSE 'PI_RECUR' END AS line_type,
+  coalesce(quantity, 1) AS line_quantity, CAST(CAST(accrued_at AS DATE) AS TIMESTAMP) AS accrual_day FROM billed b"""
+ORDER = list(CTES)
+
+
+def _plain(expr: str) -> str:
+    """Decimal text without trailing fractional zeros or a zero before the point."""
+    text = f"regexp_replace(CAST(CAST({expr} AS DECIMAL(38,18)) AS VARCHAR), '\\.?0+$', '')"
+    return f"regexp_replace({text}, '^(-?)0\\.', '\\1.')"
+
+
+ASSIGN_IDS_SQL = _sql("SELECT txn_id, source_id, cutoff FROM billed", "billed")
+ITEM_LINES_SQL = _sql("SELECT line_type, line_amount AS amount, line_price AS price, currency, quantity FROM stored", "stored")
+STAMP_OUTPUTS_SQL = _sql(f"""SELECT {ITEM_COLS}, {BATCH} AS batch_code, {ATTEMPT} AS attempt, {STARTED} AS ingested_at,
+  {STARTED} AS created_at, 'Y' AS archive_flag FROM stored""", "stored")
+PUBLISH_HEADERS_SQL = _sql(f"""SELECT sub_account_id, accrual_day AS start_date, accrual_day AS end_date, accrual_day AS bill_after,
+  'Miscellaneous charge' AS description, CASE status WHEN 'ACTIVE' THEN '10' ELSE '20' END AS status,
+  coalesce(frequency, ' ') AS frequency, product_id, adhoc_flag,
+  CASE adhoc_flag WHEN 'Y' THEN 'ADHOCGRP0001' ELSE ' ' END AS group_reference, {STARTED} AS created_at, {STARTED} AS ingested_at
+FROM stored""", "stored")
+PUBLISH_ATTRIBUTES_SQL = _sql(f"""SELECT product_id, quantity, amount, adhoc_flag, fast_payment_flag, individual_flag,
+  release_reserve_flag, release_waf_flag, narrative, event_id, debt_date, source_type, source_id, case_flag AS case_identifier,
+  CASE WHEN adhoc_flag = 'N' AND coalesce({_c('narrative')}, 'N') = 'N' AND release_reserve_flag = 'N' AND release_waf_flag = 'N'
+    AND fast_payment_flag = 'N' AND case_flag = 'N' THEN 0 ELSE CAST(('0x' || substr(md5(hash_string), 1, 8)) AS BIGINT) END AS group_hash
+FROM stored WHERE source_type IS DISTINCT FROM 'REC_CHG'""", "stored")
+PUBLISH_LINES_SQL = _sql(f"""SELECT '1' AS line_seq, line_amount AS amount, line_amount AS precise_amount, currency,
+  'Miscellaneous charge' AS description, {STARTED} AS ingested_at FROM stored""", "stored")
+PUBLISH_CHARGE_TRAITS_SQL = _sql(f"""SELECT 'NON_ZERO' AS char_type, accrual_day AS effective_date,
+  strftime(accrual_day, '%Y-%m-%d') AS char_value FROM stored
+WHERE product_id IN (SELECT {_c('priceitem_cd')} FROM product_attrs WHERE {_c('char_type_cd')} = 'NON_ZERO')""", "stored")
+PUBLISH_LINE_TRAITS_SQL = _sql(f"""SELECT 'BCL-TYPE' AS char_type, line_type AS char_val, ' ' AS adhoc_char_val FROM stored
+UNION ALL SELECT 'DNTRERT', 'Y', ' ' FROM stored
+UNION ALL SELECT CASE line_type WHEN 'PI_MBA' THEN 'TXN_VOL' ELSE 'NUMBER' END, ' ', {_plain('line_quantity')} FROM stored
+UNION ALL SELECT 'RECRRATE', ' ', {_plain('line_price')} FROM stored WHERE line_type = 'PI_RECUR'""", "stored")
+ITEM_ATTRIBUTES_SQL = _sql("""SELECT product_id, quantity, adhoc_flag, fast_payment_flag, individual_flag, release_reserve_flag,
+  release_waf_flag, narrative, case_id, event_id, debt_date, source_type, source_id, line_amount AS amount FROM stored""", "stored")
+STREAM_STAGED_CHARGES_SQL = _sql("SELECT * FROM normalized WHERE status = 'UPLD'", "normalized")
+
+# -- checks of charges, items, accounts and subscriptions ------------------------------
+CTES["done"] = """SELECT h.batch_code, h.attempt, watermark_low AS low, watermark_high AS high FROM batch_history h
+JOIN committed c ON h.batch_code = c.batch_code AND h.attempt = c.attempt WHERE state = 'COMPLETED'"""
+CTES["expected"] = """SELECT txn_id, sub_account_type, list(DISTINCT CASE coalesce(places, 2)
+    WHEN 0 THEN CAST(round(price * quantity, 0) AS DECIMAL(22,2)) WHEN 1 THEN CAST(round(price * quantity, 1) AS DECIMAL(22,2))
+    ELSE CAST(round(price * quantity, 2) AS DECIMAL(22,2)) END) AS amounts
+FROM normalized LEFT JOIN places ON currency = place_currency
+WHERE recurring_id IS NULL AND price IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL"""
+CTES["applied_messages"] = f"""SELECT * FROM (SELECT n.*, {_c('char_val')} AS lcp, d.batch_code AS batch, d.high
+  FROM normalized n JOIN done d ON ingested_at > low AND ingested_at <= high
+  LEFT JOIN division_attrs ON {_c('cis_division')} = division AND {_c('char_type_cd')} = 'BOLE'
+  WHERE status = 'UPLD' AND recurring_id IS NOT NULL)
+WHERE len({MESSAGE_RULES}) = 0 AND txn_id IS NOT NULL AND party_id IS NOT NULL AND division IS NOT NULL
+  AND valid_from IS NOT NULL AND valid_to IS NOT NULL"""
+CTES["applied"] = f"""SELECT recurring_id AS source_id, batch AS batch_code, txn_id, recurring_rate AS price, quantity, valid_from,
+  vt AS valid_to, CASE WHEN valid_from > vt OR upper(coalesce(cancel_flag, '')) = 'Y' THEN 'INACTIVE' ELSE 'ACTIVE' END AS status,
+  high, ingested_at FROM (SELECT *, {OPEN_END} AS vt FROM applied_messages)"""
+_ALIKE = "PARTITION BY party_id, division, sub_account_type, currency, product_id, price, quantity ORDER BY ingested_at"
+CTES["alike_marked"] = f"""SELECT *, coalesce(ingested_at > lag(ingested_at) OVER ({_ALIKE}) + INTERVAL 24 HOUR, true) AS new
+FROM normalized WHERE status = 'UPLD' AND recurring_id IS NULL AND party_id IS NOT NULL AND product_id IS NOT NULL
+  AND price IS NOT NULL AND quantity IS NOT NULL"""
+CTES["alike_numbered"] = f"SELECT *, sum(new::INT) OVER ({_ALIKE}) AS number FROM alike_marked"
+CTES["several_accounts"] = """SELECT party_id, division, currency, sub_account_type, count(*) AS matches,
+  list_sort(list(DISTINCT sub_account_id)) AS sub_account_ids FROM accounts
+WHERE party_id IS NOT NULL AND division IS NOT NULL AND currency IS NOT NULL AND sub_account_type IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1"""
+ORDER = list(CTES)
+MISPRICED_ITEMS_SQL = _sql(f"""SELECT item_id, i.batch_code, txn_id, sub_account_type, {_c('i.currency_cd')} AS currency, amount,
+  list_sort(amounts) AS expected
+FROM billed_items i JOIN committed c ON i.batch_code = c.batch_code AND i.batch_attempt = c.attempt
+JOIN expected e ON txn_id = {_c('txn_header_id')} AND sub_account_type = {_t('sub_acct_type')}
+WHERE source_type IS DISTINCT FROM 'REC_CHG' AND NOT list_contains(amounts, amount)""", "committed", "expected")
+REPEATED_SUBMISSIONS_SQL = _sql("""SELECT party_id, division, sub_account_type, currency, product_id, price, quantity,
+  min(ingested_at) AS first_at, max(ingested_at) AS last_at, count(*) AS submissions,
+  coalesce(list_sort(list(DISTINCT txn_id) FILTER (txn_id IS NOT NULL)), []) AS txn_ids
+FROM alike_numbered GROUP BY party_id, division, sub_account_type, currency, product_id, price, quantity, number
+HAVING count(*) > 1""", "alike_numbered")
+AMBIGUOUS_ACCOUNTS_SQL = _sql("""SELECT s.party_id, s.division, s.currency, s.sub_account_type, sub_account_ids,
+  count(b.kind) AS items, CAST(coalesce(sum(amount), 0) AS DECIMAL(32,2)) AS amount,
+  CAST(coalesce(sum(amount), 0) - round(coalesce(sum(amount), 0)::DOUBLE / matches, 2) AS DECIMAL(32,2)) AS excess
+FROM several_accounts s LEFT JOIN billed b ON s.party_id = b.party_id AND s.division = b.division AND s.currency = b.currency
+  AND s.sub_account_type = b.sub_account_type
+GROUP BY s.party_id, s.division, s.currency, s.sub_account_type, sub_account_ids, matches""", "several_accounts", "billed")
+SUBSCRIPTION_VERSIONS_SQL = _sql("""SELECT source_id, batch_code, txn_id, price, quantity, valid_from, valid_to, status,
+  high AS in_force_from, lead(high) OVER (PARTITION BY source_id ORDER BY high, batch_code) AS in_force_to
+FROM (SELECT * FROM applied QUALIFY row_number() OVER (PARTITION BY source_id, batch_code ORDER BY txn_id DESC, ingested_at DESC,
+  price DESC, quantity DESC NULLS LAST, valid_from DESC, valid_to DESC, status DESC) = 1)""", "applied")
+RECURRING_FORECAST_SQL = _sql("""SELECT CAST(date_trunc('month', cutoff) AS DATE) AS month, frequency, currency,
+  count(DISTINCT subscription_id) AS subscriptions, count(*) AS periods, CAST(sum(CASE coalesce(places, 2)
+    WHEN 0 THEN CAST(round(price * quantity, 0) AS DECIMAL(22,2)) WHEN 1 THEN CAST(round(price * quantity, 1) AS DECIMAL(22,2))
+    ELSE CAST(round(price * quantity, 2) AS DECIMAL(22,2)) END) AS DECIMAL(32,2)) AS amount
+FROM subs JOIN windows USING (frequency) LEFT JOIN places ON currency = place_currency
+WHERE status = 'ACTIVE' AND cutoff > TIMESTAMP '2026-06-30' AND cutoff <= TIMESTAMP '2026-12-31'
+  AND cutoff >= CAST(valid_from AS DATE) AND cutoff <= valid_to GROUP BY ALL""", "subs", "windows", "places")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
@@ -22,6 +23,16 @@ def test_review_matches_sql(spark, name, scale):
     assert got and got == want, (list((want - got).items())[:2], list((got - want).items())[:2])
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["mispriced_items", "repeated_submissions", "ambiguous_accounts", "subscription_versions", "recurring_forecast"])
+def test_check_matches_sql(spark, name, scale):
+    if not os.path.isdir(sf_dir(scale)):
+        pytest.skip("no such tables")
+    got = Counter(rows_of_spark(getattr(reviews, name)(spark, sf_dir(scale))))
+    want = Counter(rows_of_duckdb(getattr(duckdb_sql, f"{name.upper()}_SQL"), sf_dir(scale)))
+    assert got and got == want, (len(got), len(want), list((want - got).items())[:2], list((got - want).items())[:2])
+
+
 def test_run_from_ingested_tables_bills_the_same_items(spark):
     got = Counter(rows_of_spark(jobs.bill_ingested_charges(spark, sf_dir("sf0.001"))))
     assert got == Counter(rows_of_duckdb(duckdb_sql.BILL_ITEMS_SQL, sf_dir("sf0.001")))
