@@ -179,7 +179,6 @@ def shared_grams(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    @tidy
     def gather(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sets(blocks, percent)
 
