@@ -364,6 +364,25 @@ class BatchPlan:
             self.use_subscriptions(snapshot)
         return snapshot
 
+    def store_items(self, store: Warehouse) -> dict[str, int]:
+        """Write this run's items, and their lines from the stored items."""
+        run = self.ctx.batch_code, self.ctx.attempt
+        built = self.items_with_ids.withColumn("line_amount", F.col("amount"))
+        billed = store.write_run(items.stamp_outputs(built, self.ctx), "items", *run)
+        store.write_run(items.lines_of_stored(store.read_run("items", *run)), "lines", *run)
+        return billed
+
+    def execute_one_offs(self, store: Warehouse) -> "RunResult":
+        """Bill the pending one-off charges alone, as a run of its own; subscriptions stay as they are."""
+        ctx = self.ctx
+        _append_run(store, ctx, STARTED, ctx.started_at, None)
+        self.share("one_off_validated")
+        self.bill_items = self.one_off_items
+        counts = {"items": self.store_items(store)["rows"]}
+        counts["errors"] = store.write_run(self.one_off_error_rows(), "one_off_errors", ctx.batch_code, ctx.attempt)["rows"]
+        _append_run(store, ctx, COMPLETED, ctx.started_at + dt.timedelta(seconds=1), json.dumps(counts))
+        return RunResult(store, ctx, counts, COMPLETED, self.bill_items)
+
     def execute(self, store: Warehouse, record_completion: bool = True) -> "RunResult":
         """Run the batch into ``store`` and record it in the store's run log.
 
@@ -385,9 +404,7 @@ class BatchPlan:
         self.share("latest_subscriptions")
         self.store_subscriptions(store)
         self.share("one_off_validated", "occurrences_validated")
-        built = self.items_with_ids.withColumn("line_amount", F.col("amount"))
-        billed = store.write_run(items.stamp_outputs(built, ctx), "items", *run)
-        store.write_run(items.lines_of_stored(store.read_run("items", *run)), "lines", *run)
+        billed = self.store_items(store)
         failures = {"ignored": F.count_if(F.col("retry_count") == validation.IGNORED_RETRY_COUNT),
                     # A stored first failure is the failing row's own, or D when it had none.
                     "first": F.count_if(F.col("first_failure") == date_lit(ctx.logical_date))}

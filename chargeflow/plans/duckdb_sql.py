@@ -92,6 +92,16 @@ def _errors(*rules: tuple[str, str]) -> str:
 
 ACCOUNT_NOT_FOUND = _err("ACCOUNT_NOT_FOUND", "'Could not determine account'")
 
+ONE_OFF_RULES = _errors(
+    (f"NOT {_membership('product_id', 'PRICEITEM')}",
+     _invalid("INVALID_PRODUCT_IDENTIFIER", "invalid productIdentifier", "product_id")),
+    (f"NOT {_membership('sub_account_type', 'SA_TYPE')}",
+     _invalid("INVALID_SUBACCOUNT_TYPE", "invalid subAccountType", "sub_account_type")),
+    (f"NOT {_membership('currency', 'CURRENCY')}", _invalid("INVALID_CURRENCY", "invalid currency", "currency")),
+    ("price IS NULL", _err("NULL", "'Unexpected null field `PRICE`'")),
+    ("lcp IS NULL", _err("NULL", "'Unexpected null field `LEGALCOUNTERPARTY`'")),
+)
+
 CTES: dict[str, str] = {
     "normalized": _normalized(_t("sa_type_cd")),
     "new_charges": f"SELECT * FROM normalized WHERE ingested_at > {LOW} AND ingested_at <= {HIGH} AND status = 'UPLD'",
@@ -118,15 +128,7 @@ WHERE {_c('char_type_cd')} = 'CLASS' AND {_c('priceitem_cd')} IS NOT NULL GROUP
 LEFT JOIN accounts a ON w.party_id = a.party_id AND w.currency = a.currency
   AND w.sub_account_type = a.sub_account_type AND w.division = a.division
 WHERE w.recurring_id IS NULL""",
-    "one_off_field_checked": "SELECT *, " + _errors(
-        (f"NOT {_membership('product_id', 'PRICEITEM')}",
-         _invalid("INVALID_PRODUCT_IDENTIFIER", "invalid productIdentifier", "product_id")),
-        (f"NOT {_membership('sub_account_type', 'SA_TYPE')}",
-         _invalid("INVALID_SUBACCOUNT_TYPE", "invalid subAccountType", "sub_account_type")),
-        (f"NOT {_membership('currency', 'CURRENCY')}", _invalid("INVALID_CURRENCY", "invalid currency", "currency")),
-        ("price IS NULL", _err("NULL", "'Unexpected null field `PRICE`'")),
-        ("lcp IS NULL", _err("NULL", "'Unexpected null field `LEGALCOUNTERPARTY`'")),
-    ) + " AS field_errors FROM one_off_resolved",
+    "one_off_field_checked": f"SELECT *, {ONE_OFF_RULES} AS field_errors FROM one_off_resolved",
     "one_off_validated": f"""SELECT * EXCLUDE (field_errors),
   CASE WHEN len(field_errors) > 0 THEN field_errors
        WHEN account_id IS NULL OR sub_account_id IS NULL THEN [{ACCOUNT_NOT_FOUND}]
@@ -602,3 +604,31 @@ RECURRING_FORECAST_SQL = _sql("""SELECT CAST(date_trunc('month', cutoff) AS DATE
 FROM subs JOIN windows USING (frequency) LEFT JOIN places ON currency = place_currency
 WHERE status = 'ACTIVE' AND cutoff > TIMESTAMP '2026-06-30' AND cutoff <= TIMESTAMP '2026-12-31'
   AND cutoff >= CAST(valid_from AS DATE) AND cutoff <= valid_to GROUP BY ALL""", "subs", "windows", "places")
+
+CTES["incoming"] = f"""SELECT date_trunc('hour', ingested_at) AS hour, division,
+  CASE WHEN recurring_id IS NULL THEN {ONE_OFF_RULES} ELSE {MESSAGE_RULES} END AS errors
+FROM (SELECT n.*, (SELECT min({_c('char_val')}) FROM division_attrs WHERE {_c('cis_division')} = division
+  AND {_c('char_type_cd')} = 'BOLE') AS lcp FROM normalized n WHERE status = 'UPLD')"""
+CTES["missed"] = f"""SELECT n.* FROM normalized n WHERE status = 'UPLD' AND recurring_id IS NULL AND ingested_at <= {LOW}
+  AND NOT EXISTS (SELECT 1 FROM done WHERE ingested_at > low AND ingested_at <= high)
+  AND NOT EXISTS (SELECT 1 FROM billed_items i JOIN committed c ON i.batch_code = c.batch_code AND i.batch_attempt = c.attempt
+    WHERE source_type IS DISTINCT FROM 'REC_CHG' AND {_c('txn_header_id')} = txn_id AND {_t('sub_acct_type')} = sub_account_type)
+  AND NOT EXISTS (SELECT 1 FROM charge_errors i JOIN committed c ON i.batch_code = c.batch_code AND i.batch_attempt = c.attempt
+    WHERE {_c('txn_header_id')} = txn_id AND {_t('sa_type_cd')} = sub_account_type)"""
+CTES["attempts"] = """SELECT h.batch_code, h.attempt, max(c.attempt) AS committed, bool_or(state = 'FAILED') AS failed,
+  (h.batch_code, h.attempt) = (SELECT (batch_code, attempt) FROM batch_history WHERE state = 'COMPLETED'
+    ORDER BY created_at DESC, batch_code DESC, attempt DESC LIMIT 1) AS latest
+FROM batch_history h LEFT JOIN committed c ON h.batch_code = c.batch_code GROUP BY ALL"""
+ORDER = list(CTES)
+WATCH_INCOMING_CHARGES_SQL = _sql("""SELECT hour, division, count(*) AS charges, count(*) FILTER (len(errors) > 0) AS failed,
+  list_sort(list_distinct(flatten(list(list_transform(errors, lambda e: e.code))))) AS codes,
+  count(*) FILTER (len(errors) > 0) * 10 > count(*) AS breached
+FROM incoming GROUP BY hour, division""", "incoming")
+MISSED_CHARGES_SQL = _sql("SELECT txn_id, sub_account_type FROM missed", "missed")
+PURGE_FAILED_ATTEMPTS_SQL = _sql("\nUNION ALL ".join(f"""SELECT '{table}' AS table_name, count(*) FILTER (NOT dead) AS kept,
+  count(*) FILTER (dead) AS removed
+FROM (SELECT NOT coalesce(latest, false) AND coalesce(t.batch_attempt <> committed, true)
+    AND (coalesce(t.batch_attempt < committed, t.batch_attempt < (SELECT attempt FROM committed c WHERE c.batch_code = t.batch_code), false)
+      OR coalesce(failed, false)) AS dead
+  FROM {table} t LEFT JOIN attempts a ON t.batch_code = a.batch_code AND t.batch_attempt = a.attempt)"""
+    for table in ("billed_items", "billed_lines", "charge_errors", "recurring_errors", "recurring_cutoffs")), "attempts", "committed")

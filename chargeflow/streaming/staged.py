@@ -85,16 +85,19 @@ def read_new_work(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(T.StructType(fields)).parquet(output_dir).select(*CHARGE_COLUMNS)
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """(folder, pattern) of a table's files: a table is one file or a folder of part files."""
+    table = table_path(tables_dir, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table, "*.parquet") if files.getFileStatus(path).isDirectory() else (os.path.dirname(table), os.path.basename(table))
+
+
 def stream_staged_charges_job(spark: SparkSession, tables_dir: str, store: Warehouse | None = None) -> DataFrame:
     """Drain the staged charge files of ``tables_dir`` through the stream; the new-work table."""
     store = store or Warehouse.fresh(spark, "stream")
     out = store.path("new_work")
-    table = table_path(tables_dir, "charge_staging")
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    # A table is one file or a folder of part files.
-    folder, pattern = ((table, "*.parquet") if files.getFileStatus(path).isDirectory()
-                       else (os.path.dirname(table), os.path.basename(table)))
+    folder, pattern = table_files(spark, tables_dir, "charge_staging")
     run_staged_stream(spark, folder, out, store.path("_checkpoints/new_work"), pattern=pattern)
     return read_new_work(spark, out)
 
