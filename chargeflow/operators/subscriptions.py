@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.context import RunContext
-from chargeflow.functions.columns import clean_sql, is_yes, name_ref, name_uuid_sql, sql_text, ts
+from chargeflow.functions.columns import clean_sql, is_yes, name_ref, name_uuid_sql, sql_text
 from chargeflow.sources.state import SUBSCRIPTION_COLUMNS
 
 ACTIVE = "ACTIVE"

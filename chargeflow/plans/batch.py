@@ -325,10 +325,6 @@ class BatchPlan:
     def lines(self) -> DataFrame:
         return items.item_lines(self.items_with_ids)
 
-    @cached_property
-    def stored_items(self) -> DataFrame:
-        return items.stamp_outputs(self.items_with_ids, self.ctx)
-
     @cached_property
     def quarantined(self) -> DataFrame:
         """Every quarantined row: one-offs, occurrences and messages."""

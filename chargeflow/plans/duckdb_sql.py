@@ -287,25 +287,23 @@ CTES["catch_up_due"] = _due("subs", _ts(CATCH_UP_RUN.logical_date))
 _occurrence_chain("subs", "", D)
 _occurrence_chain("merged", "_m", D)
 
-# Dependency order of the common table expressions.
-ORDER = list(CTES)
 
 
 def _sql(final: str, *needs: str) -> str:
-    """A statement defining the needed CTEs (and what they depend on) before ``final``."""
+    """A statement defining the needed CTEs (and what they depend on) before ``final``; those defined first come first."""
     wanted = set()
 
     def add(name: str) -> None:
         if name in wanted:
             return
         wanted.add(name)
-        for other in ORDER:
+        for other in CTES:
             if other != name and other in CTES[name] and _mentions(CTES[name], other):
                 add(other)
 
     for n in needs:
         add(n)
-    ctes = ",\n".join(f"{n} AS (\n{CTES[n]}\n)" for n in ORDER if n in wanted)
+    ctes = ",\n".join(f"{n} AS (\n{CTES[n]}\n)" for n in CTES if n in wanted)
     return f"WITH {ctes}\n{final}"
 
 
@@ -448,7 +446,6 @@ CTES["run_counts"] = f"""SELECT (SELECT count(*) FROM latest) AS subscriptions_m
   (SELECT count(*) FROM billed) AS items, (SELECT count(*) FROM advanced) AS cutoffs,
   (SELECT count(*) FROM failures WHERE given_first IS NULL OR given_first = {DDATE}) AS first_failures,
   (SELECT count(*) FROM failures WHERE retry_count = 999) AS ignored"""
-ORDER = list(CTES)
 RECURRING_ERROR_ROWS_SQL = _sql("SELECT * EXCLUDE (given_first) FROM recurring_errors_now", "recurring_errors_now")
 WRITE_ERRORS_SQL = _sql("SELECT (SELECT count(*) FROM one_off_errors_now) AS one_off, (SELECT count(*) FROM recurring_errors_now) AS recurring",
                         "one_off_errors_now", "recurring_errors_now")
@@ -496,7 +493,6 @@ FROM (SELECT *, CAST(price * (quantity + least(quantity, 1000)) AS DECIMAL(37,18
   SELECT 'one_off' AS kind, product_id, currency, price, quantity FROM one_off_ok WHERE missing IS NULL
   UNION ALL SELECT 'occurrence', product_id, currency, price, quantity FROM occurrences_ok_m) WHERE coalesce(price >= 0, true))
 LEFT JOIN places ON currency = place_currency"""
-ORDER = list(CTES)
 BILLING_HIERARCHY_SQL = _sql("SELECT * FROM hierarchy", "hierarchy")
 PARENT_STATEMENTS_SQL = _sql("""SELECT coalesce(h.parent_sub_account_id, b.sub_account_id) AS payer_sub_account_id,
   min(coalesce(h.parent_account_id, b.account_id)) AS payer_account_id, b.currency, count(*) AS items,
@@ -514,7 +510,6 @@ CTES["stored"] = f"""SELECT b.* REPLACE ({", ".join(f"coalesce({c}, 'N') AS {c}"
     "adhoc_flag", "fast_payment_flag", "individual_flag", "release_reserve_flag", "release_waf_flag", "narrative", "case_flag"))},
   coalesce(amount, 0) AS amount), amount AS line_amount, CASE kind WHEN 'one_off' THEN 'PI_MBA' ELSE 'PI_RECUR' END AS line_type,
   coalesce(quantity, 1) AS line_quantity, CAST(CAST(accrued_at AS DATE) AS TIMESTAMP) AS accrual_day FROM billed b"""
-ORDER = list(CTES)
 
 
 def _plain(expr: str) -> str:
@@ -576,7 +571,6 @@ CTES["several_accounts"] = """SELECT party_id, division, currency, sub_account_t
   list_sort(list(DISTINCT sub_account_id)) AS sub_account_ids FROM accounts
 WHERE party_id IS NOT NULL AND division IS NOT NULL AND currency IS NOT NULL AND sub_account_type IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1"""
-ORDER = list(CTES)
 MISPRICED_ITEMS_SQL = _sql(f"""SELECT item_id, i.batch_code, txn_id, sub_account_type, {_c('i.currency_cd')} AS currency, amount,
   list_sort(amounts) AS expected
 FROM billed_items i JOIN committed c ON i.batch_code = c.batch_code AND i.batch_attempt = c.attempt
@@ -619,7 +613,6 @@ CTES["attempts"] = """SELECT h.batch_code, h.attempt, max(c.attempt) AS committe
   (h.batch_code, h.attempt) = (SELECT (batch_code, attempt) FROM batch_history WHERE state = 'COMPLETED'
     ORDER BY created_at DESC, batch_code DESC, attempt DESC LIMIT 1) AS latest
 FROM batch_history h LEFT JOIN committed c ON h.batch_code = c.batch_code GROUP BY ALL"""
-ORDER = list(CTES)
 WATCH_INCOMING_CHARGES_SQL = _sql("""SELECT hour, division, count(*) AS charges, count(*) FILTER (len(errors) > 0) AS failed,
   list_sort(list_distinct(flatten(list(list_transform(errors, lambda e: e.code))))) AS codes,
   count(*) FILTER (len(errors) > 0) * 10 > count(*) AS breached

@@ -7,7 +7,6 @@ the same way whether it was loaded from the source system or written by an earli
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeflow.functions.columns import clean_sql, name_ref
