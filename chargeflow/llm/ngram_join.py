@@ -212,7 +212,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     Two texts link when their sets of distinct ``words``-word shingles have at least
     ``percent`` percent of their union in common. ``component_id`` is the smallest id that
     links reach, its own included. Texts without words, null among them, link with nothing;
-    shorter ones have their whole word sequence as the only shingle.
+    shorter ones have their whole word sequence as the only shingle. Ids are expected to be
+    unique: of different texts with one id, only one is compared with others.
     """
     found = shared_grams(docs, id, text, words, percent)
     alike = found.where("grams > 0").groupBy("digest").agg(F.min("id").alias("class"))

@@ -37,7 +37,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies.
 
-    Of rows with one id, one for each different text is looked at.
+    Of rows with one id and text, one stays. Different texts are expected to have different ids:
+    where one of them is a near copy, all rows of its id go.
     """
     docs = without_repeats(docs)
     found = ngram_join.near_duplicates(docs)
