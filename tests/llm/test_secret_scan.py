@@ -1,5 +1,10 @@
 """Credentials (all made up for these tests) are found, judged by their spread, and masked."""
 
+import hashlib
+import random
+import string
+
+from chargeflow.llm.queries import document_secrets
 from chargeflow.llm.secret_scan import find_secrets, redact
 
 OWN = "Zk3vQ9xLm2Wp8RtYb5Nc7Hd4"
@@ -38,5 +43,57 @@ def test_rows_with_one_id_are_masked_each_by_its_own_secrets(spark):
     assert sorted(r.text for r in redact(table, find_secrets(table)).collect()) == ["[access] here", "and a longer way to [access]", "none"]
 
 
+def plain_spans(text):
+    """Start, kind and end of each base span, found by walking through the text character by character."""
+    found, letters = [], set(string.ascii_letters + string.digits)
+    names = ("password", "passwd", "secret", "token", "api_key", "apikey")
+    at = 0
+    while at < len(text):
+        if name := next((n for n in names if text[at:at + len(n)].lower() == n), None):
+            i = at + len(name)
+            i += text[i:i + 1] in ("'", '"')
+            while text[i:i + 1] == " ":
+                i += 1
+            if text[i:i + 1] in (":", "="):
+                i += 1
+                while text[i:i + 1] == " ":
+                    i += 1
+                i += text[i:i + 1] in ("'", '"')
+                stop = i
+                while stop < len(text) and text[stop] in letters | set("+/_.=-"):
+                    stop += 1
+                if stop > i:
+                    found += [(at, 0, stop)] * (stop - i >= 6)
+                    at = stop
+                    continue
+        at += 1
+    for kind, first, rest, least in ((1, "AKIA", string.ascii_uppercase + string.digits, 20), (2, "", "0123456789abcdef", 24)):
+        at = 0
+        while at < len(text):
+            stop = at + len(first) if text.startswith(first, at) else at
+            while (stop > at or not first) and stop < len(text) and text[stop] in rest:
+                stop += 1
+            found += [(at, kind, stop)] * (stop - at >= least)
+            at = max(stop, at + 1)
+    return sorted(found)
+
+
+def test_listed_spans_equal_a_plain_search(spark, tmp_path):
+    # Made-up credentials, whole and broken.
+    parts = ["password", "Api_Key", "apikey", "TOKEN", "secret", '"', "'", " ", ":", "=", "hunter22", "abc", "AKIA", "Q1" * 8, "AKIAQ",
+             "deadbeef" * 3, "0f", "é", "\n", "😀", "-", "x."]
+    pick = random.Random(5)
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 25))) for _ in range(800)] + [None, "", "token=" + "a1" * 100_000]
+    spark.createDataFrame([(i, t, "s", None) for i, t in enumerate(texts)], "doc_id long, text string, source string, spans int").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in document_secrets(spark, str(tmp_path)).collect()}
+    kinds = ("assign", "access", "hex")
+    for i, text in enumerate(texts):
+        spans = plain_spans(text or "")
+        listed = ",".join(f"{kinds[kind]}:{start}:{stop}" for start, kind, stop in spans)
+        assert found[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), (text, listed, found[i].spans)
+        assert [found[i][f"n_{k}"] for k in kinds] == [sum(s[1] == n for s in spans) for n in range(3)]
+
+
 def test_no_rows(spark):
     assert find_secrets(docs(spark).limit(0)).collect() == []

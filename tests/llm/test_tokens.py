@@ -3,13 +3,14 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from chargeflow.llm.packing import pack
+from chargeflow.llm.packing import Index, pack
 from chargeflow.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
 from chargeflow.llm.tokens import WordEncoder
 
@@ -75,6 +76,19 @@ def test_sequences_hold_every_id_once(spark):
     assert sum(1024 - n for n in sequences.values()) < 0.1 * sum(sequences.values())
 
 
+def test_scores_are_those_of_plain_bm25():
+    pick = np.random.default_rng(3)
+    docs = [np.minimum(pick.zipf(1.3, pick.integers(1, 300)), 5000).astype(np.uint32) for _ in range(150)]
+    index, mean = Index(docs), np.mean([len(d) for d in docs])
+    counts = [Counter(d.tolist()) for d in docs]
+    held = Counter(term for c in counts for term in c)
+    weight = lambda term, c, size: (np.log(1 + (len(docs) - held[term] + 0.5) / (held[term] + 0.5))
+                                    * c[term] * 2.2 / (c[term] + 1.2 * (0.25 + 0.75 * size / mean)))
+    for seed in (0, 77, 149, 3):
+        plain = [sum(weight(term, c, len(d)) for term in counts[seed] if term in c) for c, d in zip(counts, docs)]
+        assert np.allclose(index.scores(seed), plain, rtol=1e-4)
+
+
 def test_neighbours_share_words(spark):
     topics = ["red green blue yellow", "dog cat horse cow"]
     docs = spark.createDataFrame([(i, (topics[i % 2] + " ") * 60) for i in range(40)], "doc_id long, text string").coalesce(1)
