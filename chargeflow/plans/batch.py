@@ -369,13 +369,17 @@ class BatchPlan:
         return billed
 
     def execute_one_offs(self, store: Warehouse) -> "RunResult":
-        """Bill the pending one-off charges alone, as a run of its own; subscriptions stay as they are."""
+        """Bill the pending one-off charges alone, as a run of its own.
+
+        Subscriptions stay as they are, and the cutoffs are carried over for the runs that follow.
+        """
         ctx = self.ctx
         _append_run(store, ctx, STARTED, ctx.started_at, None)
         self.share("one_off_validated")
         self.bill_items = self.one_off_items
         counts = {"items": self.store_items(store)["rows"]}
         counts["errors"] = store.write_run(self.one_off_error_rows(), "one_off_errors", ctx.batch_code, ctx.attempt)["rows"]
+        store.write_run(self.current_cutoffs.withColumn("ingested_at", ts(ctx.started_at)), "cutoffs", ctx.batch_code, ctx.attempt)
         _append_run(store, ctx, COMPLETED, ctx.started_at + dt.timedelta(seconds=1), json.dumps(counts))
         return RunResult(store, ctx, counts, COMPLETED, self.bill_items)
 

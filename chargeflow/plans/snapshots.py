@@ -34,10 +34,12 @@ def run_buckets(store: Warehouse, batch_code: str, attempt: int) -> Buckets:
 
 
 def latest_buckets(store: Warehouse) -> Buckets:
-    """The snapshot of the newest committed run in the store's run log; empty before any."""
+    """The snapshot of the newest committed run in the store's run log that wrote one; empty before any."""
     runs = store.read("runs")
+    wrote = store.read("subscription_buckets").select(
+        F.col("snapshot_batch").alias("batch_code"), F.col("snapshot_attempt").alias("attempt"))
     done = runs.filter(F.col("state") == COMPLETED).join(committed_attempts(runs), ["batch_code", "attempt"], "left_semi")
-    newest = done.orderBy(F.desc("created_at"), F.desc("batch_code"), F.desc("attempt")).select("batch_code", "attempt").first()
+    newest = done.join(wrote, ["batch_code", "attempt"], "left_semi").orderBy(F.desc("created_at"), F.desc("batch_code"), F.desc("attempt")).select("batch_code", "attempt").first()
     return run_buckets(store, *newest) if newest else {}
 
 

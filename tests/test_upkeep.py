@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pytest
 
 from chargeflow.context import SAMPLE_RUN
 from chargeflow.plans import duckdb_sql, upkeep
+from chargeflow.plans.batch import BatchPlan, RunInputs
 from chargeflow.plans.store import Warehouse
 from chargeflow.sources.tables import Tables
 from chargeflow.streaming import incoming
@@ -35,6 +37,17 @@ def test_missed_charges_are_billed_once(spark, tmp_path, folder):
     assert again.count() == 0 and store.read("items").count() == items.count()
 
 
+def test_a_run_after_missed_charges_goes_on_where_the_last_one_stopped(spark, tmp_path):
+    folder, store = sf_dir("sf0.001"), Warehouse(spark, str(tmp_path / "store"))
+    state = lambda: RunInputs.from_store(Tables(spark, folder), store)
+    cutoffs = lambda: sorted(map(tuple, BatchPlan(state(), SAMPLE_RUN).current_cutoffs.collect()))
+    BatchPlan(state(), SAMPLE_RUN).execute(store)
+    buckets, before = state().buckets, cutoffs()
+    later = SAMPLE_RUN.with_changes(batch_code="TESTRUN0000002", started_at=SAMPLE_RUN.started_at + dt.timedelta(hours=9))
+    upkeep.bill_missed_charges(spark, folder, later, store)
+    assert state().buckets == buckets != {} and cutoffs() == before != []
+
+
 @SCALES
 def test_purged_copies_hold_the_living_rows(spark, tmp_path, folder):
     needed(folder)
