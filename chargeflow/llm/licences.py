@@ -51,9 +51,9 @@ EQUIVALENT = (("licence", "license"), ("licenced", "licensed"), ("sub license",
               ("copyright owner", "copyright holder"), ("copyright holders", "copyright holder"), ("https", "http"), ("and or", "or"), ("per cent", "percent"))
 #: A notice names a year, a sign or a placeholder; a sentence of a licence may also wrap before "copyright".
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(copyright[ \t:,]*(\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*(copyright|\d{4}|[<\[{]))[^\n]*$"
-                  r"|^\W*all rights reserved\W*$")
+                  r"|^\W*+all rights reserved\W*$")
 #: Names of short licences, where the text itself follows.
-TITLE = (r"^((the|mit|expat|isc|0bsd|bsd|new|original|modified|revised|simplified|free|zero|two|three|[0-3]|clause|license) )+"
+TITLE = (r"^((the|mit|expat|isc|0bsd|bsd|new|original|modified|revised|simplified|free|zero|two|three|[0-3]|clause|license) )++"
          r"(?=permission (is hereby granted|to use) |redistribution and use )")
 
 
@@ -95,14 +95,16 @@ def find_licences(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: s
     """One row per row of ``docs``: id, whole_text (licence or null), notices (array, sorted).
 
     ``whole_text`` is the licence whose entire text the document is; ``notices`` are those
-    that it has as one of its lines. Null and empty texts have neither.
+    that it has as one of its lines. Null and empty texts have neither. ``known`` goes to every
+    task as one map, so each document is judged where it is read and nothing is shuffled.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).alias(id), canonical(F.col(text)).alias("lines"))
-    # The whole text's digest is taken before its lines become rows, so once for each document.
-    digests = texts.select("row", id, digest(F.col("lines")).alias("whole"),
-                           F.transform(F.split("lines", "\n"), digest).alias("lines"))
-    units = digests.select("row", id, "whole", F.explode_outer(F.array_distinct(F.array_compact(F.concat(
-        F.array("whole"), F.coalesce("lines", F.array().cast("array<string>")))))).alias("digest"))
-    return (units.join(known, "digest", "left").groupBy("row", id)
-            .agg(F.min(F.when(F.col("digest") == F.col("whole"), F.col("licence"))).alias("whole_text"),
-                 F.array_sort(F.collect_set("licence")).alias("notices")).drop("row"))
+    by_digest = known.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
+    lookup = by_digest.agg(F.map_from_entries(F.collect_list(F.struct("digest", "licences"))).alias("_known"))
+    texts = docs.select(F.col(id).alias(id), canonical(F.col(text)).alias("_lines"))
+    # The whole text's digest is taken apart from those of its lines, so once for each document.
+    digests = texts.select(id, digest(F.col("_lines")).alias("_whole"), F.transform(F.split("_lines", "\n"), digest).alias("_lines"))
+    licences = lambda key: F.try_element_at("_known", key)
+    units = F.array_distinct(F.array_compact(F.concat(F.array("_whole"), F.coalesce("_lines", F.array().cast("array<string>")))))
+    return digests.crossJoin(F.broadcast(lookup)).select(
+        id, F.array_min(licences(F.col("_whole"))).alias("whole_text"),
+        F.array_sort(F.array_distinct(F.flatten(F.array_compact(F.transform(units, licences))))).alias("notices"))

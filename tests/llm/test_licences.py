@@ -41,3 +41,17 @@ def test_long_licences_as_whole_documents(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.whole_text for r in find_licences(docs, known_licences(spark)).collect()}
     assert found == {i: name for i, (name, _) in enumerate(texts)}
+
+
+def test_long_runs_of_title_words(spark):
+    """Made-up text that repeats the words of licence titles; it must not exhaust a task's stack."""
+    title = "the free license " * 40_000
+    docs = spark.createDataFrame([(1, title), (2, title + MIT)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.whole_text) for r in find_licences(docs, known_licences(spark)).collect()) == [(1, None), (2, "MIT")]
+
+
+def test_documents_are_judged_where_they_are_read(spark, capsys):
+    docs = spark.createDataFrame([(1, MIT)], "doc_id long, text string")
+    find_licences(docs, known_licences(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
