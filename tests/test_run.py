@@ -185,6 +185,18 @@ def test_many_copies_of_an_item_keep_distinct_ids(inputs):
     assert ids.count() == ids.select("item_id").distinct().count() == ids.select("line_id").distinct().count() == 25001
 
 
+def test_only_repeated_items_are_grouped_by_their_whole_content(inputs):
+    items = BatchPlan(inputs, CTX).share("bill_items").bill_items
+    once = items.limit(1)
+    mixed = items.unionByName(once)
+    ids = assign_ids(mixed, CTX)
+    assert ids.count() == ids.select("item_id").distinct().count() == items.count() + 1
+    alone = {r.item_id for r in assign_ids(items, CTX).collect()}
+    assert alone < {r.item_id for r in ids.collect()}
+    plan = assign_ids(items, CTX)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan and "Join LeftSemi" in plan.partition("__copies")[2]
+
+
 def test_charges_without_party_match_no_account_and_stay(inputs, spark):
     charges = spark.createDataFrame([("T1", None), ("T2", None), (None, None)], "txn_id string, party_id string").selectExpr(
         "*", "'GBP' AS currency", "'CHRG' AS sub_account_type", "'00001' AS division")
