@@ -8,8 +8,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargeflow.context import SAMPLE_RUN
+from chargeflow.functions.columns import ts
 from chargeflow.plans import duckdb_sql as q
 from chargeflow.plans import jobs, publishing
 from chargeflow.plans.store import Warehouse
@@ -54,6 +56,20 @@ def test_publishing_again_replaces_a_run_and_only_committed_runs_are_exported(sp
     assert exported.where("non_zero_trait IS NOT NULL").count() == counts["published_charge_traits"]
 
 
+def test_published_tables_keep_the_files_of_the_stored_items(spark, tmp_path):
+    store, ctx = Warehouse(spark, str(tmp_path)), SAMPLE_RUN
+    known = {"item_id": F.col("id").cast("string"), "ingested_at": ts(ctx.started_at)}
+    items = spark.range(100).select(*[known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in store.schema("items")])
+    store.write_run(items.coalesce(1), "items", ctx.batch_code, ctx.attempt)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publishing.publish_run(store, ctx, Tables(spark, sf_dir("sf0.001")).product_attrs, ["published_attributes"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = store.read("published_attributes")
+    assert stored.count() == 100 and len(stored.inputFiles()) == len(store.read("items").inputFiles())
+
+
 def test_a_rerun_shows_one_clean_attempt(spark):
     folder = sf_dir("sf0.001")
     seen = jobs.restart_failed_attempt(spark, folder)
