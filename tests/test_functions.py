@@ -6,7 +6,7 @@ from decimal import Decimal, localcontext
 
 from pyspark.sql import functions as F
 
-from chargeflow.functions.columns import clean, exact_amount, plain_number, round_half_up
+from chargeflow.functions.columns import clean, clean_key_sql, exact_amount, plain_number, round_half_up
 from chargeflow.operators.subscriptions import resolve_open_end, subscription_status
 from tests.builders import ts
 
@@ -17,6 +17,15 @@ def test_clean_trims_control_characters_and_blanks(spark):
     assert got == ["ab", None, None, None, "a b"]
 
 
+def test_keys_are_trimmed_like_all_other_text(spark):
+    # Values made up for the test.
+    values = [None, "", "  ", "a", "  a b ", "\ta", "a\n", "a \x00 ", "\x01 a\x1f", "\x00 \x00", "é ", "é\x02", "!", "\x7f"]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", F.expr(clean_key_sql("v")).alias("key"), clean("v").alias("text"))
+    for row in rows.collect():
+        expected = (row.v or "").strip("".join(map(chr, range(0x21)))) or None
+        assert (row.key, row.text) == (expected, expected)
+
+
 def test_exact_amount_is_exact_and_rounds_half_away_from_zero(spark):
     rows = [
         ("0.0049999", 1, 2, "0.00"),
