@@ -45,6 +45,12 @@ def test_staging_is_read_once_for_new_and_once_for_retried_charges(spark):
     assert "charge_staging.parquet" not in plan_text(plan.run_metrics())
 
 
+def test_accounts_are_looked_up_before_periods_are_listed(spark):
+    plan = BatchPlan(RunInputs.from_tables(Tables(spark, sf_dir("sf0.001"))), SAMPLE_RUN, bill_from_merged=False)
+    steps = plan.occurrences_resolved._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < steps.index("Generate explode(sequence") < steps.index("Join LeftOuter, ((((__party")
+
+
 def test_retries_read_only_the_ingest_days_of_their_charges(spark, tmp_path):
     store, folder = Warehouse(spark, str(tmp_path / "store")), sf_dir("sf0.001")
     jobs.ingest_staging(spark, folder, store)
