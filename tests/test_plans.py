@@ -51,6 +51,12 @@ def test_accounts_are_looked_up_before_periods_are_listed(spark):
     assert 0 < steps.index("Generate explode(sequence") < steps.index("Join LeftOuter, ((((__party")
 
 
+def test_a_run_prices_its_periods_once(spark, tmp_path):
+    plan = BatchPlan(RunInputs.from_tables(Tables(spark, sf_dir("sf0.001"))), SAMPLE_RUN)
+    plan.execute(Warehouse(spark, str(tmp_path / "store")))
+    assert "floor(" not in plan_text(plan.recurring_error_rows()).lower()
+
+
 def test_retries_read_only_the_ingest_days_of_their_charges(spark, tmp_path):
     store, folder = Warehouse(spark, str(tmp_path / "store")), sf_dir("sf0.001")
     jobs.ingest_staging(spark, folder, store)
