@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from chargeflow.plans.store import Warehouse
+from chargeflow.plans.store import FILE_ROWS, Warehouse, stored
 
 
 def accounts(spark, ids):
@@ -48,3 +48,9 @@ def test_an_empty_rewrite_replaces_the_attempt(spark):
         store.write_run(rows, "cutoffs", "B 1", attempt)
     store.write_run(spark.createDataFrame([], schema), "cutoffs", "B 1", 2)
     assert [(r.batch_code, r.attempt) for r in store.read("cutoffs").collect()] == [("B 1", 1)]
+
+
+def test_many_equal_rows_are_stored_in_several_files(spark):
+    rows = FILE_ROWS * 2 + 1
+    kept = stored(spark.range(rows).selectExpr("1 AS same").coalesce(1), "equal")
+    assert kept.count() == rows and len(kept.inputFiles()) == 3
