@@ -51,6 +51,12 @@ def test_accounts_are_looked_up_before_periods_are_listed(spark):
     assert 0 < steps.index("Generate explode(sequence") < steps.index("Join LeftOuter, ((((__party")
 
 
+def test_subscriptions_are_priced_before_periods_are_listed(spark):
+    plan = BatchPlan(RunInputs.from_tables(Tables(spark, sf_dir("sf0.001"))), SAMPLE_RUN, bill_from_merged=False)
+    steps = plan.occurrences_checked._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert 0 < steps.index("generate explode(sequence") < steps.index("floor(")
+
+
 def test_a_run_prices_its_periods_once(spark, tmp_path):
     plan = BatchPlan(RunInputs.from_tables(Tables(spark, sf_dir("sf0.001"))), SAMPLE_RUN)
     plan.execute(Warehouse(spark, str(tmp_path / "store")))
